@@ -15,6 +15,7 @@ from cinelake.functions import json_values as J
 from cinelake.plans.silver import clean_items, latest_snapshot_date, resolve_date, valid_rows
 from cinelake.schemas import MIN_VOTES
 from cinelake.sources import pages as P
+from cinelake.sources.pages import CLEAN_ITEMS_SQL, LIST_PRIORITY_SQL, RAW_ITEMS_SQL, item_column_sql
 from cinelake.sources.tables import read_feed_pages
 
 KEY = ["snapshot_date", "entity", "id"]
@@ -95,3 +96,36 @@ def silver_bronze_reconcile(spark: SparkSession, source_dir: str, run_date=None)
     pages = read_feed_pages(spark, source_dir)
     run_date = run_date or latest_snapshot_date(pages)
     return reconcile(pages, run_date)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+# Every item the clean rules drop, with the first matching reason.
+ITEM_QUARANTINE_SQL = f"""WITH {RAW_ITEMS_SQL},
+q AS (SELECT snapshot_date, entity, list_name, page, position,
+             {item_column_sql('id', 64, 'raw_id')},
+             {item_column_sql('id', 32)},
+             {item_column_sql('title', 32)},
+             {item_column_sql('vote_count', 32)}
+      FROM raw_items),
+r AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date, entity, id
+                                   ORDER BY {LIST_PRIORITY_SQL}, page, position) AS rn FROM q),
+t AS (SELECT *, CASE WHEN id IS NULL THEN 'null_id' WHEN rn > 1 THEN 'duplicate'
+                     WHEN title IS NULL THEN 'null_title'
+                     WHEN vote_count IS NULL OR vote_count < {MIN_VOTES} THEN 'low_votes' END AS reason
+      FROM r)
+SELECT snapshot_date, entity, list_name, page, position, raw_id, reason FROM t WHERE reason IS NOT NULL"""
+
+# Items, dedup drops, filter drops and loaded rows per entity for the latest date.
+SILVER_BRONZE_RECONCILE_SQL = f"""WITH {CLEAN_ITEMS_SQL},
+d AS (SELECT max(snapshot_date) AS d FROM feed_pages),
+r AS (SELECT *, row_number() OVER (PARTITION BY entity, id ORDER BY {LIST_PRIORITY_SQL}, page, position) AS rn,
+             (id IS NOT NULL AND title IS NOT NULL AND vote_count IS NOT NULL
+              AND vote_count >= {MIN_VOTES}) AS ok
+      FROM clean_items WHERE snapshot_date = (SELECT d FROM d)),
+e AS (SELECT * FROM (VALUES ('movies'), ('series')) t(entity))
+SELECT e.entity, count(r.entity) AS n_items, count(*) FILTER (WHERE r.rn > 1) AS n_dedup_dropped,
+       count(*) FILTER (WHERE r.rn = 1 AND NOT r.ok) AS n_filter_dropped,
+       count(*) FILTER (WHERE r.rn = 1 AND r.ok) AS n_loaded
+FROM e LEFT JOIN r ON r.entity = e.entity GROUP BY e.entity"""

@@ -17,6 +17,7 @@ from cinelake.functions.text_dates import utc_date
 from cinelake.plans.silver import latest_snapshot_date, resolve_date
 from cinelake.schemas import PAGE_CONTRACT_KEYS, RAW_RETENTION_DAYS
 from cinelake.sources import pages as P
+from cinelake.sources.pages import CURRENT_PAGES_SQL, TYPED_ITEMS_SQL
 from cinelake.sources.tables import feed_key, read_feed_pages, read_feeds
 
 RAW_LAYER_COLUMNS = ["file_path", "snapshot_date", "entity", "list_name", "page",
@@ -128,7 +129,7 @@ def quarantine_reason(payload: Column) -> Column:
     when it has at least one item."""
     parsed = J.parse_json(payload)
     results = F.try_variant_get(parsed, "$.results", "array<variant>")
-    return (F.when(payload.rlike(r"^\s*\z"), F.lit("blank"))
+    return (F.when(payload.rlike(r"^[ \t\n\r\f\x0B]*\z"), F.lit("blank"))
             .when(parsed.isNull(), F.lit("invalid_json"))
             .when(results.isNull(), F.lit("no_results"))
             .when(F.array_size(results) == 0, F.lit("empty_results")))
@@ -286,3 +287,116 @@ def plan_page_requests(spark: SparkSession, source_dir: str, run_date=None,
     if run_date is None:
         run_date = latest_snapshot_date(read_feed_pages(spark, source_dir)) or dt.datetime.now(dt.timezone.utc).date()
     return page_requests(read_feeds(spark, source_dir), run_date, max_pages)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+# Current version of every page.
+LAND_RAW_SNAPSHOT_SQL = f"""WITH {CURRENT_PAGES_SQL}
+SELECT file_path, snapshot_date, entity, list_name, page, fetched_at, version_id, payload
+FROM current_pages"""
+
+# Typed items of every current page.
+BRONZE_ITEMS_SQL = f"""WITH {TYPED_ITEMS_SQL}
+SELECT snapshot_date, entity, list_name, page, position, id, title, original_title, overview,
+       release_date_text, vote_average, vote_count, popularity, adult, original_language, fetched_at
+FROM typed_items"""
+
+RESULTS_LENGTH_SQL = ("CASE WHEN json_type(doc, '$.results') = 'ARRAY' "
+                      "THEN json_array_length(doc, '$.results') ELSE 0 END")
+
+# Pages and items per list and date, plus a total per date.
+INGESTION_STATS_SQL = f"""WITH {CURRENT_PAGES_SQL},
+per_page AS (SELECT snapshot_date, entity || '_' || list_name AS feed_key,
+                    {RESULTS_LENGTH_SQL} AS n FROM page_docs)
+SELECT snapshot_date, feed_key, false AS is_total, count(*) AS n_pages,
+       CAST(sum(n) AS BIGINT) AS n_items
+FROM per_page GROUP BY snapshot_date, feed_key
+UNION ALL
+SELECT snapshot_date, NULL, true, count(*), CAST(sum(n) AS BIGINT) FROM per_page GROUP BY snapshot_date"""
+
+PAGE_PASSES_SQL = """COALESCE(json_type(doc, '$.results') = 'ARRAY'
+  AND json_array_length(doc, '$.results') > 0
+  AND json_type(doc, '$.results[0]') = 'OBJECT'
+  AND CASE entity
+        WHEN 'movies' THEN json_type(doc, '$.results[0].title') IS NOT NULL
+                       AND json_type(doc, '$.results[0].vote_average') IS NOT NULL
+                       AND json_type(doc, '$.results[0].popularity') IS NOT NULL
+        WHEN 'series' THEN json_type(doc, '$.results[0].name') IS NOT NULL
+        ELSE false END, false)"""
+
+# Pages failing the page contract per list and date.
+PAGE_CONTRACT_CHECK_SQL = f"""WITH {CURRENT_PAGES_SQL}
+SELECT snapshot_date, entity, list_name, count(*) AS n_pages,
+       count(*) FILTER (WHERE NOT {PAGE_PASSES_SQL}) AS n_failed
+FROM page_docs GROUP BY ALL"""
+
+UTC_DAY_SQL = "CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)"
+
+# Age and expiry of every distinct version, as of the latest snapshot date.
+RAW_RETENTION_SQL = f"""WITH v AS (SELECT DISTINCT file_path, version_id, snapshot_date, fetched_at FROM feed_pages),
+as_of_day AS (SELECT max(snapshot_date) AS d FROM feed_pages)
+SELECT file_path, version_id, snapshot_date, fetched_at,
+       CAST((SELECT d FROM as_of_day) - {UTC_DAY_SQL} AS INTEGER) AS age_days,
+       (SELECT d FROM as_of_day) - {UTC_DAY_SQL} >= {RAW_RETENTION_DAYS} AS expired
+FROM v"""
+
+# Pages with more than one version.
+PAGE_VERSIONS_REPORT_SQL = f"""WITH {CURRENT_PAGES_SQL}
+SELECT f.file_path, any_value(f.snapshot_date) AS snapshot_date, any_value(f.entity) AS entity,
+       any_value(f.list_name) AS list_name, any_value(f.page) AS page,
+       count(DISTINCT f.version_id) AS n_versions, min(f.fetched_at) AS first_fetched_at,
+       max(f.fetched_at) AS last_fetched_at, any_value(c.version_id) AS current_version_id
+FROM feed_pages f JOIN current_pages c ON f.file_path = c.file_path
+GROUP BY f.file_path HAVING count(DISTINCT f.version_id) > 1"""
+
+# Versions landed on a later UTC day than their snapshot date.
+LATE_LANDINGS_SQL = f"""WITH {CURRENT_PAGES_SQL},
+v AS (SELECT DISTINCT file_path, version_id, snapshot_date, fetched_at FROM feed_pages)
+SELECT v.file_path, v.version_id, v.snapshot_date, v.fetched_at,
+       CAST(CAST(v.fetched_at AT TIME ZONE 'UTC' AS DATE) - v.snapshot_date AS INTEGER) AS days_late,
+       v.version_id = c.version_id AS is_current
+FROM v JOIN current_pages c ON v.file_path = c.file_path
+WHERE CAST(v.fetched_at AT TIME ZONE 'UTC' AS DATE) > v.snapshot_date"""
+
+# Page numbers never landed below a list's last landed page, per date.
+MISSING_PAGES_SQL = """WITH landed AS (SELECT DISTINCT snapshot_date, entity, list_name, page FROM feed_pages),
+tops AS (SELECT snapshot_date, entity, list_name, max(page) AS top FROM landed GROUP BY ALL),
+cand AS (SELECT snapshot_date, entity, list_name, CAST(unnest(range(1, top)) AS INTEGER) AS page FROM tops)
+SELECT * FROM cand c WHERE NOT EXISTS (
+  SELECT 1 FROM landed l WHERE l.snapshot_date = c.snapshot_date AND l.entity = c.entity
+    AND l.list_name = c.list_name AND l.page = c.page)"""
+
+# Feeds with no page on a date where some list landed pages.
+MISSING_LIST_SNAPSHOTS_SQL = """WITH dates AS (SELECT DISTINCT snapshot_date FROM feed_pages),
+present AS (SELECT DISTINCT snapshot_date, entity, list_name FROM feed_pages)
+SELECT d.snapshot_date, f.feed_key, f.entity, f.list_name FROM dates d CROSS JOIN feeds f
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.snapshot_date = d.snapshot_date
+                  AND p.entity = f.entity AND p.list_name = f.list_name)"""
+
+# Current pages that yield no item, with the reason.
+CORRUPT_PAGE_QUARANTINE_SQL = f"""WITH {CURRENT_PAGES_SQL},
+r AS (SELECT *, CASE WHEN regexp_full_match(payload, '[ \\t\\n\\r\\f\\x0B]*') THEN 'blank'
+                     WHEN doc IS NULL THEN 'invalid_json'
+                     WHEN json_type(doc, '$.results') IS DISTINCT FROM 'ARRAY' THEN 'no_results'
+                     WHEN json_array_length(doc, '$.results') = 0 THEN 'empty_results' END AS reason
+      FROM page_docs)
+SELECT file_path, version_id, snapshot_date, entity, list_name, page, reason, payload
+FROM r WHERE reason IS NOT NULL"""
+
+# Each feed's latest snapshot, landing, lag and number of dates.
+FEED_FRESHNESS_SQL = """WITH per AS (SELECT entity, list_name, max(snapshot_date) AS last_snapshot_date,
+                    max(fetched_at) AS last_fetched_at, count(DISTINCT snapshot_date) AS n
+             FROM feed_pages GROUP BY ALL),
+as_of_day AS (SELECT max(snapshot_date) AS d FROM feed_pages)
+SELECT f.feed_key, p.last_snapshot_date, p.last_fetched_at,
+       CAST((SELECT d FROM as_of_day) - p.last_snapshot_date AS INTEGER) AS lag_days,
+       COALESCE(p.n, 0) AS n_snapshot_dates
+FROM feeds f LEFT JOIN per p ON f.entity = p.entity AND f.list_name = p.list_name"""
+
+# One request per feed and page for the latest snapshot date.
+PLAN_PAGE_REQUESTS_SQL = """WITH d AS (SELECT strftime(max(snapshot_date), '%Y-%m-%d') AS d FROM feed_pages)
+SELECT feed_key, CAST(p AS INTEGER) AS page, endpoint, language,
+       folder || '/' || (SELECT d FROM d) || '/page_' || CAST(p AS VARCHAR) || '.json' AS file_path
+FROM (SELECT *, unnest(range(1, max_pages + 1)) AS p FROM feeds)"""

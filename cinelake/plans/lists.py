@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.plans.profiling import list_ids, raw_items
+from cinelake.schemas import ITEMS_PER_PAGE
+from cinelake.sources.pages import TYPED_ITEMS_SQL
 
 LIST = ["entity", "list_name"]
 
@@ -107,3 +109,73 @@ def overlap(pos: DataFrame) -> DataFrame:
 
 def list_overlap_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return overlap(positions(raw_items(spark, source_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+POSITIONS_SQL = f"""{TYPED_ITEMS_SQL},
+positions AS (
+  SELECT snapshot_date, entity, list_name, id,
+         CAST(min((page - 1) * {ITEMS_PER_PAGE} + position) AS INTEGER) AS list_position,
+         count(*) AS n_occurrences
+  FROM typed_items WHERE id IS NOT NULL GROUP BY ALL
+),
+list_days AS (
+  SELECT entity, list_name, snapshot_date,
+         lag(snapshot_date) OVER (PARTITION BY entity, list_name ORDER BY snapshot_date) AS prev_snapshot_date
+  FROM (SELECT DISTINCT entity, list_name, snapshot_date FROM positions)
+)"""
+
+# Each title's best position per list and day.
+DAILY_LIST_POSITIONS_SQL = f"""WITH {POSITIONS_SQL}
+SELECT snapshot_date, entity, list_name, id, list_position, n_occurrences FROM positions"""
+
+# Position change since the list's previous date.
+RANK_MOVEMENT_SQL = f"""WITH {POSITIONS_SQL}
+SELECT p.snapshot_date, p.entity, p.list_name, p.id, p.list_position, d.prev_snapshot_date,
+       q.list_position AS prev_position, q.list_position - p.list_position AS change
+FROM positions p
+JOIN list_days d ON d.entity = p.entity AND d.list_name = p.list_name AND d.snapshot_date = p.snapshot_date
+LEFT JOIN positions q ON q.entity = p.entity AND q.list_name = p.list_name
+                     AND q.snapshot_date = d.prev_snapshot_date AND q.id = p.id"""
+
+# Days present, first and last day and best position per list and title.
+DAYS_ON_LIST_SQL = f"""WITH {POSITIONS_SQL},
+b AS (SELECT *, min(list_position) OVER (PARTITION BY entity, list_name, id) AS bp FROM positions)
+SELECT entity, list_name, id, count(*) AS n_days, min(snapshot_date) AS first_date,
+       max(snapshot_date) AS last_date, min(bp) AS best_position,
+       min(snapshot_date) FILTER (WHERE list_position = bp) AS best_position_date
+FROM b GROUP BY ALL"""
+
+# Titles entering and leaving each list between consecutive list dates.
+LIST_ENTRIES_EXITS_SQL = f"""WITH {POSITIONS_SQL},
+flags AS (
+  SELECT p.entity, p.list_name, p.snapshot_date, p.id,
+         EXISTS (SELECT 1 FROM positions q WHERE q.entity = p.entity AND q.list_name = p.list_name
+                 AND q.snapshot_date = d.prev_snapshot_date AND q.id = p.id) AS was
+  FROM positions p JOIN list_days d
+    ON d.entity = p.entity AND d.list_name = p.list_name AND d.snapshot_date = p.snapshot_date
+),
+exits AS (
+  SELECT d.entity, d.list_name, d.snapshot_date, count(*) AS n_exited
+  FROM list_days d JOIN positions q
+    ON q.entity = d.entity AND q.list_name = d.list_name AND q.snapshot_date = d.prev_snapshot_date
+  WHERE NOT EXISTS (SELECT 1 FROM positions c WHERE c.entity = d.entity AND c.list_name = d.list_name
+                    AND c.snapshot_date = d.snapshot_date AND c.id = q.id)
+  GROUP BY ALL
+)
+SELECT f.snapshot_date, f.entity, f.list_name, count(*) AS n_titles,
+       count(*) FILTER (WHERE NOT f.was) AS n_entered, COALESCE(any_value(x.n_exited), 0) AS n_exited
+FROM flags f LEFT JOIN exits x
+  ON x.entity = f.entity AND x.list_name = f.list_name AND x.snapshot_date = f.snapshot_date
+GROUP BY f.snapshot_date, f.entity, f.list_name"""
+
+# Overlap of the two lists of an entity per day.
+LIST_OVERLAP_DAILY_SQL = f"""WITH {POSITIONS_SQL},
+per AS (SELECT snapshot_date, entity, id, bool_or(list_name = 'popular') AS p,
+               bool_or(list_name = 'top_rated') AS t FROM positions GROUP BY ALL)
+SELECT snapshot_date, entity, count(*) FILTER (WHERE p) AS n_popular,
+       count(*) FILTER (WHERE t) AS n_top_rated, count(*) FILTER (WHERE p AND t) AS n_both,
+       CAST(count(*) FILTER (WHERE p AND t) AS DOUBLE) / count(*) FILTER (WHERE p OR t) AS jaccard
+FROM per GROUP BY ALL"""

@@ -114,3 +114,72 @@ def top_content_daily(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     top = top_k_per_group(rated, ["snapshot_date", "content_type"], order, k, "rank_by_type")
     return top.select("snapshot_date", "content_type", "rank_by_type", "content_id", "title",
                       "vote_average", "popularity")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+STAGED_CONTENT_SQL = f"""staged AS (
+  SELECT id AS content_id, title, 'movie' AS content_type, vote_average, vote_count, popularity,
+         release_date, original_language, ingested_at
+  FROM silver_movies WHERE id IS NOT NULL AND title IS NOT NULL AND vote_count >= 10
+  UNION ALL
+  SELECT id, title, 'series', vote_average, vote_count, popularity,
+         release_date, original_language, ingested_at
+  FROM silver_series WHERE id IS NOT NULL AND title IS NOT NULL AND vote_count >= 10
+)"""
+
+RATING_ORDER_SQL = ("vote_average DESC, popularity DESC NULLS FIRST, content_id ASC, "
+                    "ingested_at ASC NULLS FIRST, vote_count ASC NULLS FIRST, "
+                    "release_date ASC NULLS FIRST, title ASC NULLS FIRST, "
+                    "original_language ASC NULLS FIRST")
+
+
+def share_sql(part: str, total: str) -> str:
+    """Rounded-half-up percentage in integer arithmetic, as a double."""
+    return f"CAST(((20000 * {part} + {total}) // (2 * {total})) AS DOUBLE) / 100"
+
+
+# Staged titles rated 7.0 or more, numbered per content type.
+FCT_TOP_CONTENT_SQL = f"""WITH {STAGED_CONTENT_SQL}
+SELECT content_id, title, content_type, vote_average, vote_count, popularity, release_date,
+       original_language, ingested_at,
+       CAST(row_number() OVER (PARTITION BY content_type ORDER BY {RATING_ORDER_SQL}) AS BIGINT)
+         AS rank_by_type
+FROM staged WHERE vote_average >= {MIN_RATING}
+ORDER BY vote_average DESC, popularity DESC NULLS FIRST, content_type, content_id, rank_by_type"""
+
+# Staged titles per content type and language, with the rounded share.
+DIM_LANGUAGES_SQL = f"""WITH {STAGED_CONTENT_SQL},
+counts AS (SELECT original_language, content_type, count(*) AS nb_contenus
+           FROM staged GROUP BY ALL)
+SELECT original_language, content_type, nb_contenus,
+       {share_sql('nb_contenus', 'sum(nb_contenus) OVER (PARTITION BY content_type)')}
+         AS pct_du_catalogue
+FROM counts
+ORDER BY content_type, nb_contenus DESC, original_language ASC NULLS LAST"""
+
+
+def _daily_catalog_sql() -> str:
+    from cinelake.plans.history import CATALOG_SQL
+    return CATALOG_SQL
+
+
+# Language share per snapshot date and content type over the backfilled rows.
+LANGUAGE_SHARE_DAILY_SQL = f"""WITH {_daily_catalog_sql()},
+counts AS (SELECT snapshot_date, original_language, content_type, count(*) AS nb_contenus
+           FROM cat GROUP BY ALL)
+SELECT snapshot_date, original_language, content_type, nb_contenus,
+       {share_sql('nb_contenus', 'sum(nb_contenus) OVER (PARTITION BY snapshot_date, content_type)')}
+         AS pct_du_catalogue
+FROM counts"""
+
+# Top 10 titles rated 7.0 or more per snapshot date and content type.
+TOP_CONTENT_DAILY_SQL = f"""WITH {_daily_catalog_sql()},
+r AS (SELECT snapshot_date, content_type,
+             row_number() OVER (PARTITION BY snapshot_date, content_type
+                                ORDER BY vote_average DESC, popularity DESC NULLS FIRST, content_id)
+               AS rank_by_type,
+             content_id, title, vote_average, popularity
+      FROM cat WHERE vote_average >= {MIN_RATING})
+SELECT * FROM r WHERE rank_by_type <= 10"""

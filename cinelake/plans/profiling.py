@@ -15,6 +15,7 @@ from cinelake.functions import json_values as J
 from cinelake.functions.text_dates import is_strict_date
 from cinelake.schemas import DECLARED_FIELDS, ITEMS_PER_PAGE, MAX_TEXT_CHARS
 from cinelake.sources import pages as P
+from cinelake.sources.pages import RAW_ITEMS_SQL, TYPED_ITEMS_SQL, strict_date_sql, typed_value_sql
 from cinelake.sources.tables import read_feed_pages
 
 # JSON kind each declared payload field must hold (dates are plain strings here).
@@ -115,7 +116,13 @@ def long_texts(items: DataFrame, max_chars: int = MAX_TEXT_CHARS) -> DataFrame:
     rows = [F.struct(F.lit(f).alias("field"), F.col(f"{f}__n").cast("long").alias("n_items"),
                      F.col(f"{f}__over").cast("long").alias("n_over"),
                      F.col(f"{f}__max").cast("int").alias("max_length")) for f in fields]
-    return _per_entity(aggs, {"movies": rows, "series": rows}, typed)
+    found = _per_entity(aggs, {"movies": rows, "series": rows}, typed)
+    zeros = items.sparkSession.createDataFrame(
+        [(e, f) for e in ("movies", "series") for f in fields], "entity string, field string")
+    return (zeros.join(found, ["entity", "field"], "left")
+            .select("entity", "field",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
+                      for c, t in (("n_items", "long"), ("n_over", "long"), ("max_length", "int"))]))
 
 
 def long_text_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,3 +172,79 @@ def repeated_titles(items: DataFrame) -> DataFrame:
 
 def pagination_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeated_titles(raw_items(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+def _field_errors_sql() -> str:
+    parts = []
+    for entity, fields in DECLARED_FIELDS.items():
+        for f in fields:
+            jt = f"json_type(item, '$.{f}')"
+            typed = typed_value_sql(FIELD_KINDS[f], f)
+            parts.append(
+                f"SELECT '{entity}' AS entity, '{f}' AS field, count(*) AS n_items, "
+                f"count(*) FILTER (WHERE {jt} IS NULL) AS n_missing, "
+                f"count(*) FILTER (WHERE {jt} = 'NULL') AS n_null, "
+                f"count(*) FILTER (WHERE {jt} <> 'NULL' AND ({typed}) IS NULL) AS n_wrong_type "
+                f"FROM objs WHERE entity = '{entity}'")
+    return f"""WITH {RAW_ITEMS_SQL},
+objs AS (SELECT entity, item FROM raw_items WHERE json_type(item) = 'OBJECT')
+""" + "\nUNION ALL\n".join(parts)
+
+
+# Missing, null and wrongly typed declared fields per entity.
+ITEM_FIELD_ERRORS_SQL = _field_errors_sql()
+
+# Top-level item keys per entity with counts and first and last dates.
+ITEM_KEY_PROFILE_SQL = f"""WITH {RAW_ITEMS_SQL},
+keys AS (SELECT entity, snapshot_date, unnest(json_keys(item)) AS key_name
+         FROM raw_items WHERE json_type(item) = 'OBJECT')
+SELECT entity, key_name, count(*) AS n_items, min(snapshot_date) AS first_snapshot_date,
+       max(snapshot_date) AS last_snapshot_date
+FROM keys GROUP BY ALL"""
+
+# Distinct non-empty date texts failing the strict format, per entity.
+DATE_PARSE_FAILURES_SQL = f"""WITH {TYPED_ITEMS_SQL}
+SELECT entity, release_date_text AS date_text, count(*) AS n_items FROM typed_items
+WHERE release_date_text IS NOT NULL AND release_date_text <> ''
+  AND ({strict_date_sql('release_date_text')}) IS NULL
+GROUP BY ALL"""
+
+# Titles listed more than once in one list and day.
+PAGINATION_DRIFT_SQL = f"""WITH {TYPED_ITEMS_SQL}
+SELECT snapshot_date, entity, list_name, id, count(*) AS n_occurrences,
+       list_sort(list_distinct(list(page))) AS pages
+FROM typed_items WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+
+def _long_text_sql() -> str:
+    parts = []
+    for entity in ("movies", "series"):
+        for f in ("title", "original_title", "overview"):
+            parts.append(
+                f"SELECT '{entity}' AS entity, '{f}' AS field, count({f}) AS n_items, "
+                f"count(*) FILTER (WHERE length({f}) > {MAX_TEXT_CHARS}) AS n_over, "
+                f"CAST(COALESCE(max(length({f})), 0) AS INTEGER) AS max_length "
+                f"FROM typed_items WHERE entity = '{entity}'")
+    return f"WITH {TYPED_ITEMS_SQL}\n" + "\nUNION ALL\n".join(parts)
+
+
+# Text lengths against the cut, per entity and field.
+LONG_TEXT_REPORT_SQL = _long_text_sql()
+
+
+def _differs_sql(c: str) -> str:
+    return f"count(DISTINCT {c}) + CAST(count(*) > count({c}) AS INTEGER) > 1"
+
+
+# Titles whose figures disagree between their listings of one day.
+CROSS_LIST_VALUE_CONFLICTS_SQL = f"""WITH {TYPED_ITEMS_SQL}
+SELECT snapshot_date, entity, id, count(*) AS n_items,
+       min(vote_average) AS min_vote_average, max(vote_average) AS max_vote_average,
+       min(vote_count) AS min_vote_count, max(vote_count) AS max_vote_count,
+       min(popularity) AS min_popularity, max(popularity) AS max_popularity
+FROM typed_items WHERE id IS NOT NULL GROUP BY ALL
+HAVING count(*) > 1 AND ({_differs_sql('vote_average')} OR {_differs_sql('vote_count')}
+                         OR {_differs_sql('popularity')})"""

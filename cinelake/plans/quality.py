@@ -82,3 +82,49 @@ def language_code_audit(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.col("n_rows").cast("long")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+def _tests_sql() -> str:
+    parts = []
+    for table, _ in SILVER_TABLES:
+        for column in ("id", "title"):
+            parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+                         f"'not_null' AS check_name, count(*) FILTER (WHERE {column} IS NULL) AS failures "
+                         f"FROM {table}")
+        parts.append(f"SELECT '{table}', 'id', 'unique', count(*) FROM "
+                     f"(SELECT id FROM {table} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)")
+    return ("SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)")
+
+
+# The six silver tests.
+SILVER_QUALITY_TESTS_SQL = _tests_sql()
+
+# Rows per silver table.
+ROW_COUNT_AUDIT_SQL = """SELECT 'silver_movies' AS table_name, count(*) AS nb_lignes FROM silver_movies
+UNION ALL SELECT 'silver_series', count(*) FROM silver_series"""
+
+# Silver rows failing not-null on id or title, once per failed column.
+NOT_NULL_FAILING_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS failed_column, id, title, vote_count, ingested_at "
+    f"FROM {table} WHERE {column} IS NULL"
+    for table, _ in SILVER_TABLES for column in ("id", "title"))
+
+# Repeated ids per silver table with their rows and load dates.
+UNIQUE_FAILING_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, r.id, r.n_rows, d.n_distinct_rows, r.ingested_dates
+FROM (SELECT id, count(*) AS n_rows,
+             list_sort(list_distinct(list(ingested_at))) AS ingested_dates
+      FROM {table} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1) r
+JOIN (SELECT id, count(*) AS n_distinct_rows FROM (SELECT DISTINCT * FROM {table} WHERE id IS NOT NULL)
+      GROUP BY id) d ON d.id = r.id"""
+    for table, _ in SILVER_TABLES)
+
+# Language codes that are not two lower-case ASCII letters, per silver table.
+LANGUAGE_CODE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, original_language, count(*) AS n_rows FROM {table} "
+    f"WHERE original_language IS NULL OR NOT regexp_full_match(original_language, '[a-z]{{2}}') "
+    f"GROUP BY original_language"
+    for table, _ in SILVER_TABLES)

@@ -113,3 +113,25 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date=None,
     """Run the refresh for ``run_date`` (default: the latest landed date); return the
     rebuilt top-content mart."""
     return run_daily_refresh(spark, source_dir, run_date, warehouse_dir).top_content
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the refreshed top-content mart for the latest date.
+
+def _refresh_sql() -> str:
+    from cinelake.plans.silver import CLEAN_MOVIES_SQL, CLEAN_SERIES_SQL
+    return f"""WITH m AS ({CLEAN_MOVIES_SQL}), s AS ({CLEAN_SERIES_SQL}),
+staged AS (
+  SELECT id AS content_id, title, 'movie' AS content_type, vote_average, vote_count, popularity,
+         release_date, original_language, ingested_at FROM m
+  UNION ALL
+  SELECT id, title, 'series', vote_average, vote_count, popularity, release_date,
+         original_language, ingested_at FROM s
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY content_type ORDER BY vote_average DESC,
+                                  popularity DESC NULLS FIRST, content_id) AS BIGINT) AS rank_by_type
+FROM staged WHERE vote_average >= 7.0"""
+
+
+# fct_top_content over the run date's clean rows.
+DAILY_REFRESH_SQL = _refresh_sql()

@@ -27,6 +27,7 @@ from cinelake.operators.dedup import first_per_key
 from cinelake.schemas import (ENTITY_CONTENT_TYPE, MAX_TEXT_CHARS, MIN_VOTES,
                               SILVER_MOVIE_COLUMNS, SILVER_SERIES_COLUMNS)
 from cinelake.sources import pages as P
+from cinelake.sources.pages import CLEAN_ITEMS_SQL, LIST_PRIORITY_SQL, strict_date_sql
 from cinelake.sources.tables import read_feed_pages
 
 ITEM_FIELDS = ["id", "title", "original_title", "overview", "release_date_text",
@@ -181,3 +182,47 @@ def write_backfill(df: DataFrame, path: str) -> None:
     dates present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the same rules stated over the stored tables.
+
+def _silver_sql(entity: str, per_date: bool) -> str:
+    content_type = ENTITY_CONTENT_TYPE[entity]
+    adult = "CAST(adult AS INTEGER) AS adult, " if entity == "movies" else ""
+    if per_date:
+        dates = f"""complete AS (
+  SELECT snapshot_date FROM feed_pages WHERE entity = '{entity}' GROUP BY snapshot_date
+  HAVING count(DISTINCT CASE WHEN list_name IN ('popular', 'top_rated') THEN list_name END) = 2)"""
+        where = "snapshot_date IN (SELECT snapshot_date FROM complete)"
+        lead = "snapshot_date, "
+    else:
+        dates = "complete AS (SELECT max(snapshot_date) AS snapshot_date FROM feed_pages)"
+        where = "snapshot_date = (SELECT snapshot_date FROM complete)"
+        lead = ""
+    return f"""WITH {CLEAN_ITEMS_SQL},
+{dates},
+picked AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, id
+                               ORDER BY {LIST_PRIORITY_SQL}, page, position) AS rn
+  FROM clean_items WHERE entity = '{entity}' AND {where}
+)
+SELECT {lead}id, left(title, {MAX_TEXT_CHARS}) AS title,
+       left(original_title, {MAX_TEXT_CHARS}) AS original_title,
+       left(overview, {MAX_TEXT_CHARS}) AS overview,
+       {strict_date_sql('release_date_text')} AS release_date,
+       vote_average, vote_count, popularity, {adult}
+       left(original_language, {MAX_TEXT_CHARS}) AS original_language,
+       snapshot_date AS ingested_at, '{content_type}' AS content_type
+FROM picked
+WHERE rn = 1 AND id IS NOT NULL AND title IS NOT NULL AND vote_count >= {MIN_VOTES}"""
+
+
+# Clean movie rows of the latest snapshot date.
+CLEAN_MOVIES_SQL = _silver_sql("movies", per_date=False)
+# Clean series rows of the latest snapshot date.
+CLEAN_SERIES_SQL = _silver_sql("series", per_date=False)
+# Clean movie rows of every snapshot date with both movie lists.
+BACKFILL_SILVER_MOVIES_SQL = _silver_sql("movies", per_date=True)
+# Clean series rows of every snapshot date with both series lists.
+BACKFILL_SILVER_SERIES_SQL = _silver_sql("series", per_date=True)

@@ -46,3 +46,18 @@ def publish_view(df: DataFrame, name: str, namespace: str = "staging") -> str:
         # Persistent views cannot reference temporary data; fall back to a session view.
         df.createOrReplaceTempView(f"{namespace}_{name}")
         return f"{namespace}_{name}"
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+def _staging_sql(table: str, key: str) -> str:
+    cols = ", ".join(STAGING_COLUMNS)
+    return (f"SELECT id AS {key}, {cols} FROM {table} "
+            f"WHERE id IS NOT NULL AND title IS NOT NULL AND vote_count >= {MIN_VOTES}")
+
+
+# Valid stored movie rows under the staging schema.
+STG_MOVIES_SQL = _staging_sql("silver_movies", "movie_id")
+# Valid stored series rows under the staging schema.
+STG_SERIES_SQL = _staging_sql("silver_series", "series_id")

@@ -107,3 +107,87 @@ def list_priority(list_name: Column) -> Column:
     """Dedup rank of a list: popular first, then top_rated, then any other list."""
     expr = F.when(list_name == "popular", F.lit(LIST_PRIORITY["popular"]))
     return expr.when(list_name == "top_rated", F.lit(LIST_PRIORITY["top_rated"])).otherwise(F.lit(9))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same three steps, used to test the jobs above.
+# Tables are read as views named after them (feed_pages, feeds, silver_movies, ...).
+
+def typed_value_sql(kind: str, key: str) -> str:
+    """DuckDB expression reading member ``key`` of ``item`` as column kind ``kind``."""
+    path = f"'$.{key}'"
+    jt = f"json_type(item, {path})"
+    raw = f"json_extract(item, {path})"
+    if kind == "integer":
+        return (f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({raw} AS HUGEINT) "
+                f"<= 9223372036854775807 THEN TRY_CAST({raw} AS BIGINT) END")
+    if kind == "integer32":
+        return (f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({raw} AS HUGEINT) "
+                f"BETWEEN -2147483648 AND 2147483647 THEN TRY_CAST({raw} AS INTEGER) END")
+    if kind == "number":
+        return f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({raw} AS DOUBLE) END"
+    if kind == "boolean":
+        return f"CASE WHEN {jt} = 'BOOLEAN' THEN TRY_CAST({raw} AS BOOLEAN) END"
+    if kind == "string":
+        return f"CASE WHEN {jt} = 'VARCHAR' THEN json_extract_string(item, {path}) END"
+    raise ValueError(kind)
+
+
+def item_column_sql(column: str, id_bits: int, alias: str | None = None) -> str:
+    """DuckDB expression reading common item column ``column`` of the row's entity."""
+    kind = ITEM_KINDS[column]
+    if column == "id" and id_bits == 32:
+        kind = "integer32"
+    movie_key, series_key = ITEM_KEYS["movies"][column], ITEM_KEYS["series"][column]
+    movie = typed_value_sql(kind, movie_key) if movie_key else "NULL"
+    series = typed_value_sql(kind, series_key) if series_key else "NULL"
+    return (f"CASE WHEN entity = 'movies' THEN {movie} WHEN entity = 'series' THEN {series} END "
+            f"AS {alias or column}")
+
+
+def _sql_typed_items(id_bits: int) -> str:
+    cols = ",\n    ".join(item_column_sql(c, id_bits) for c in ITEM_KINDS)
+    return ("SELECT snapshot_date, entity, list_name, page, position, fetched_at,\n    "
+            f"{cols}\n  FROM raw_items")
+
+
+# Current version of every page: latest fetched_at, then greater version_id.
+CURRENT_PAGES_SQL = """current_pages AS (
+  SELECT file_path, version_id, snapshot_date, entity, list_name, page, fetched_at, payload
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_path
+                                     ORDER BY fetched_at DESC, version_id DESC) AS rn
+        FROM feed_pages)
+  WHERE rn = 1
+),
+page_docs AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM current_pages
+)"""
+
+# Entries of results of every current page, position from 1.
+RAW_ITEMS_SQL = CURRENT_PAGES_SQL + """,
+raw_items AS (
+  SELECT snapshot_date, entity, list_name, page, fetched_at,
+         unnest(arr) AS item, generate_subscripts(arr, 1) AS position
+  FROM (SELECT *, CAST(json_extract(doc, '$.results') AS JSON[]) AS arr
+        FROM page_docs WHERE json_type(doc, '$.results') = 'ARRAY')
+)"""
+
+# Typed items, ids as 64-bit integer literals.
+TYPED_ITEMS_SQL = RAW_ITEMS_SQL + f""",
+typed_items AS (
+  {_sql_typed_items(64)}
+)"""
+
+# Typed items as the clean rule reads them, ids as 32-bit integer literals.
+CLEAN_ITEMS_SQL = RAW_ITEMS_SQL + f""",
+clean_items AS (
+  {_sql_typed_items(32)}
+)"""
+
+# Strict yyyy-MM-dd calendar date of a text column, else null.
+def strict_date_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND {text} NOT LIKE '0000%' THEN TRY_CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) END")
+
+
+LIST_PRIORITY_SQL = "CASE list_name WHEN 'popular' THEN 0 WHEN 'top_rated' THEN 1 ELSE 9 END"

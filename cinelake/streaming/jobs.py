@@ -22,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.plans.bronze import RAW_LAYER_COLUMNS, contract_failure, item_count
-from cinelake.plans.history import upsert_catalog
+from cinelake.plans.bronze import (LAND_RAW_SNAPSHOT_SQL, RAW_LAYER_COLUMNS, contract_failure,
+                                   item_count)
+from cinelake.plans.history import CURRENT_CATALOG_UPSERT_SQL, upsert_catalog
 from cinelake.plans.silver import backfill_catalog
 from cinelake.session import ensure_checkpoint_dir, job_dir
 from cinelake.sources import pages as P
@@ -196,3 +197,43 @@ def stream_page_contract_alerts(spark: SparkSession, source_dir: str) -> DataFra
     return spark.read.schema(
         "file_path string, version_id string, snapshot_date date, entity string, list_name string, "
         "page int, fetched_at timestamp, reason string").parquet(f"{base}/alerts")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state of each stream.
+
+# The raw layer equals the batch raw layer once every version is consumed.
+STREAM_LAND_PAGES_SQL = LAND_RAW_SNAPSHOT_SQL
+# The streamed catalogue equals the batch upserted catalogue.
+STREAM_CLEAN_CATALOG_SQL = CURRENT_CATALOG_UPSERT_SQL
+
+# Distinct versions and items per feed and hourly window of landing time.
+STREAM_INGESTION_COUNTS_SQL = """WITH v AS (SELECT DISTINCT ON (file_path, version_id) * FROM feed_pages),
+c AS (SELECT entity || '_' || list_name AS feed_key,
+             date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS ws,
+             CASE WHEN json_valid(payload) THEN
+               CASE WHEN json_type(payload::JSON, '$.results') = 'ARRAY'
+                    THEN json_array_length(payload::JSON, '$.results') ELSE 0 END
+             ELSE 0 END AS n
+      FROM v)
+SELECT feed_key, ws AT TIME ZONE 'UTC' AS window_start,
+       (ws + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS n_versions, CAST(sum(n) AS BIGINT) AS n_items
+FROM c GROUP BY feed_key, ws"""
+
+# One alert per distinct version breaking the page contract.
+STREAM_PAGE_CONTRACT_ALERTS_SQL = """WITH v AS (SELECT DISTINCT ON (file_path, version_id) * FROM feed_pages),
+d AS (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM v),
+r AS (SELECT *, CASE
+        WHEN doc IS NULL THEN 'invalid_json'
+        WHEN json_type(doc, '$.results') IS DISTINCT FROM 'ARRAY' THEN 'no_results'
+        WHEN json_array_length(doc, '$.results') = 0 THEN 'empty_results'
+        WHEN NOT COALESCE(json_type(doc, '$.results[0]') = 'OBJECT' AND CASE entity
+               WHEN 'movies' THEN json_type(doc, '$.results[0].title') IS NOT NULL
+                              AND json_type(doc, '$.results[0].vote_average') IS NOT NULL
+                              AND json_type(doc, '$.results[0].popularity') IS NOT NULL
+               WHEN 'series' THEN json_type(doc, '$.results[0].name') IS NOT NULL
+               ELSE false END, false) THEN 'missing_keys' END AS reason
+      FROM d)
+SELECT file_path, version_id, snapshot_date, entity, list_name, page, fetched_at, reason
+FROM r WHERE reason IS NOT NULL"""
