@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.functions import json_values as J
 from cinelake.plans.silver import clean_items, latest_snapshot_date, resolve_date, valid_rows
 from cinelake.schemas import MIN_VOTES
+from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CLEAN_ITEMS_SQL, LIST_PRIORITY_SQL, RAW_ITEMS_SQL, item_column_sql
 from cinelake.sources.tables import read_feed_pages
@@ -61,8 +62,7 @@ def item_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
+    write_partitioned(rows, path, ["snapshot_date"])
 
 
 def reconcile(pages: DataFrame, run_date) -> DataFrame:

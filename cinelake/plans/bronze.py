@@ -16,6 +16,7 @@ from cinelake.functions import json_values as J
 from cinelake.functions.text_dates import utc_date
 from cinelake.plans.silver import latest_snapshot_date, resolve_date
 from cinelake.schemas import PAGE_CONTRACT_KEYS, RAW_RETENTION_DAYS
+from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CURRENT_PAGES_SQL, TYPED_ITEMS_SQL
 from cinelake.sources.tables import feed_key, read_feed_pages, read_feeds
@@ -41,8 +42,7 @@ def land_raw_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_raw_layer(raw: DataFrame, path: str) -> None:
     """Write the raw layer partitioned by (snapshot_date, entity, list_name); a run over
     one date replaces only that date's partitions."""
-    (raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date", "entity", "list_name").parquet(path))
+    write_partitioned(raw, path, ["snapshot_date", "entity", "list_name"])
 
 
 def bronze_items_of(pages: DataFrame) -> DataFrame:
@@ -61,8 +61,7 @@ def bronze_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_bronze_items(items: DataFrame, path: str) -> None:
-    (items.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
+    write_partitioned(items, path, ["snapshot_date"])
 
 
 # ---------------------------------------------------------------- page checks

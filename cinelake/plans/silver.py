@@ -26,6 +26,7 @@ from cinelake.functions.text_dates import cut_text, strict_date
 from cinelake.operators.dedup import first_per_key
 from cinelake.schemas import (ENTITY_CONTENT_TYPE, MAX_TEXT_CHARS, MIN_VOTES,
                               SILVER_MOVIE_COLUMNS, SILVER_SERIES_COLUMNS)
+from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CLEAN_ITEMS_SQL, LIST_PRIORITY_SQL, strict_date_sql
 from cinelake.sources.tables import read_feed_pages
@@ -180,8 +181,7 @@ def backfill_catalog(pages: DataFrame) -> DataFrame:
 def write_backfill(df: DataFrame, path: str) -> None:
     """Write backfilled silver rows partitioned by snapshot_date, replacing only the
     dates present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
+    write_partitioned(df, path, ["snapshot_date"])
 
 
 # ---------------------------------------------------------------------------

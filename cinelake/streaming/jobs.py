@@ -27,6 +27,7 @@ from cinelake.plans.bronze import (LAND_RAW_SNAPSHOT_SQL, RAW_LAYER_COLUMNS, con
 from cinelake.plans.history import CURRENT_CATALOG_UPSERT_SQL, upsert_catalog
 from cinelake.plans.silver import backfill_catalog
 from cinelake.session import ensure_checkpoint_dir, job_dir
+from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 from cinelake.sources.tables import feed_key, table_path
 
@@ -83,10 +84,9 @@ def merge_raw_layer(spark: SparkSession, layer_path: str, batch: DataFrame) -> D
                     .join(touched, RAW_PARTITIONS, "left_semi"))
         merged = P.current_versions(existing.unionByName(incoming), RAW_LAYER_COLUMNS) \
             .select(*RAW_LAYER_COLUMNS)
-    # Pin the merged rows before overwriting the partitions they were read from.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*RAW_PARTITIONS).parquet(layer_path))
+        # Pin the merged rows before overwriting the partitions they were read from.
+        merged = merged.checkpoint(eager=True)
+    write_partitioned(merged, layer_path, RAW_PARTITIONS)
     return incoming
 
 
@@ -133,8 +133,7 @@ def clean_catalog(spark: SparkSession, source_dir: str, base: str,
         rows = backfill_catalog(raw)
         # Versions are only ever added, so a date never loses a list: rewriting the
         # touched dates' partitions is the whole update.
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_date").parquet(dated))
+        write_partitioned(rows, dated, ["snapshot_date"])
         if not _exists(spark, dated):
             return
         all_rows = spark.read.schema(DATED_SCHEMA).parquet(dated).withColumnRenamed("id", "content_id")
