@@ -399,3 +399,32 @@ PLAN_PAGE_REQUESTS_SQL = """WITH d AS (SELECT strftime(max(snapshot_date), '%Y-%
 SELECT feed_key, CAST(p AS INTEGER) AS page, endpoint, language,
        folder || '/' || (SELECT d FROM d) || '/page_' || CAST(p AS VARCHAR) || '.json' AS file_path
 FROM (SELECT *, unnest(range(1, max_pages + 1)) AS p FROM feeds)"""
+
+
+# ---------------------------------------------------------------- lifecycle by partition
+
+def expired_partitions(pages: DataFrame, as_of, days: int = RAW_RETENTION_DAYS) -> DataFrame:
+    """Raw-layer partitions (snapshot_date, entity, list_name) whose every page version
+    has expired at ``as_of``: whole folders the lifecycle rule can drop."""
+    newest = (pages.groupBy("snapshot_date", "entity", "list_name")
+              .agg(F.count_distinct("file_path", "version_id").alias("n_versions"),
+                   F.max("fetched_at").alias("last_fetched_at")))
+    age = F.datediff(F.lit(resolve_date(as_of)), utc_date(F.col("last_fetched_at")))
+    return (newest.where(age >= days)
+            .select("snapshot_date", "entity", "list_name", F.col("n_versions").cast("long"),
+                    "last_fetched_at"))
+
+
+def raw_expired_partitions(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    pages = read_feed_pages(spark, source_dir)
+    as_of = as_of or latest_snapshot_date(pages)
+    return expired_partitions(pages, as_of)
+
+
+# Partitions whose newest version is 90 days old or more, as of the latest snapshot date.
+RAW_EXPIRED_PARTITIONS_SQL = f"""WITH as_of_day AS (SELECT max(snapshot_date) AS d FROM feed_pages),
+p AS (SELECT snapshot_date, entity, list_name,
+             count(DISTINCT (file_path, version_id)) AS n_versions, max(fetched_at) AS last_fetched_at
+      FROM feed_pages GROUP BY ALL)
+SELECT * FROM p
+WHERE (SELECT d FROM as_of_day) - CAST(last_fetched_at AT TIME ZONE 'UTC' AS DATE) >= {RAW_RETENTION_DAYS}"""

@@ -137,12 +137,12 @@ def skipped_dates(pages: DataFrame, entity: str) -> DataFrame:
 def backfill_entity(pages: DataFrame, entity: str) -> DataFrame:
     """Silver rows of one entity for every complete snapshot date at once.
 
-    The set of complete dates has one row per date (a few hundred at most over years
-    of daily runs), so it is broadcast into a semi join that prunes incomplete dates
-    before any item is parsed.
+    The set of complete dates has one row per date, so adaptive execution turns the
+    semi join that prunes incomplete dates into a broadcast join from its measured
+    size; incomplete dates are dropped before any item is parsed.
     """
     ent = entity_pages(pages, entity)
-    ent = ent.join(F.broadcast(complete_dates(pages, entity)), "snapshot_date", "left_semi")
+    ent = ent.join(complete_dates(pages, entity), "snapshot_date", "left_semi")
     return finish_silver(dedup_items(clean_items(ent)), entity, with_snapshot=True)
 
 
@@ -226,3 +226,24 @@ CLEAN_SERIES_SQL = _silver_sql("series", per_date=False)
 BACKFILL_SILVER_MOVIES_SQL = _silver_sql("movies", per_date=True)
 # Clean series rows of every snapshot date with both series lists.
 BACKFILL_SILVER_SERIES_SQL = _silver_sql("series", per_date=True)
+
+
+def skipped_backfill_dates(pages: DataFrame) -> DataFrame:
+    """Per entity, the snapshot dates the backfill skips and the list missing on each."""
+    seen = pages.select("snapshot_date", "entity").distinct()
+    lists = F.array(F.lit("popular"), F.lit("top_rated"))
+    expected = seen.select("snapshot_date", "entity", F.explode(lists).alias("list_name"))
+    present = pages.select("snapshot_date", "entity", "list_name").distinct()
+    return expected.join(present, ["snapshot_date", "entity", "list_name"], "left_anti")
+
+
+def backfill_skipped_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return skipped_backfill_dates(read_feed_pages(spark, source_dir))
+
+
+# Dates with pages of an entity where one of its lists landed nothing.
+BACKFILL_SKIPPED_DATES_SQL = """WITH seen AS (SELECT DISTINCT snapshot_date, entity FROM feed_pages),
+expected AS (SELECT snapshot_date, entity, unnest(['popular', 'top_rated']) AS list_name FROM seen)
+SELECT * FROM expected e WHERE NOT EXISTS (
+  SELECT 1 FROM feed_pages p WHERE p.snapshot_date = e.snapshot_date AND p.entity = e.entity
+    AND p.list_name = e.list_name)"""

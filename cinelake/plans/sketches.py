@@ -52,9 +52,10 @@ def approx_popularity_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 def frequent_titles(items: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     ids = P.typed_items(items, columns=["id"]).where(F.col("id").isNotNull())
     counts = ids.groupBy("entity", "id").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per entity: the entity's number of items with an id.
+    # One row per entity: the entity's number of items with an id (a tiny side that
+    # adaptive execution broadcasts from its measured size).
     totals = ids.groupBy("entity").agg(F.count(F.lit(1)).alias("_total"))
-    joined = counts.join(F.broadcast(totals), "entity")
+    joined = counts.join(totals, "entity")
     return (joined.where(F.col("_n") >= F.lit(share) * F.col("_total"))
             .select("entity", "id", F.col("_n").cast("double").alias("approx_items"),
                     (F.col("_n") / F.col("_total")).cast("double").alias("share")))
