@@ -36,25 +36,28 @@ def quarantine(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
 
     Items are joined to their key's winner. The winner table has one row per key, so
     a hot key (a promoted title on many pages) only skews the item side of the join,
-    which adaptive execution splits.
+    which adaptive execution's skew-join handling splits.
     """
     current = P.current_versions(pages)
     items = P.page_items(current, keep=("snapshot_date", "entity", "list_name", "page"))
     raw_id = J.as_integer(P.item_value(F.col("entity"), "id"), 64)
     typed = P.typed_items(items.withColumn("raw_id", raw_id), id_bits=32,
                           columns=["id", "title", "vote_count"])
-    best = winners(typed).withColumnsRenamed({k: f"_k_{k}" for k in KEY})
-    joined = typed.join(best, [typed[k].eqNullSafe(F.col(f"_k_{k}")) for k in KEY], "left")
+    cols = ["snapshot_date", "entity", "list_name", "page", "position", "raw_id"]
+    # Items without an id are all dropped for it, whoever wins their group: they skip the
+    # join instead of forming one hot null key in it.
+    null_ids = typed.where(F.col("id").isNull()).select(*cols, F.lit("null_id").alias("reason"))
+    keyed = typed.where(F.col("id").isNotNull())
+    best = winners(keyed)
+    joined = keyed.join(best, KEY, "inner")
     is_winner = ((F.col("list_name") == F.col("_w_list")) & (F.col("page") == F.col("_w_page"))
                  & (F.col("position") == F.col("_w_position")))
     votes = F.col("vote_count")
-    reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
-              .when(~is_winner, F.lit("duplicate"))
+    reason = (F.when(~is_winner, F.lit("duplicate"))
               .when(F.col("title").isNull(), F.lit("null_title"))
               .when(votes.isNull() | (votes < min_votes), F.lit("low_votes")))
-    return (joined.select("snapshot_date", "entity", "list_name", "page", "position", "raw_id",
-                          reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    dropped = joined.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return null_ids.unionByName(dropped)
 
 
 def item_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

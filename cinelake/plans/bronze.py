@@ -147,9 +147,17 @@ def corrupt_page_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- versions and landings
 
 def page_versions(pages: DataFrame) -> DataFrame:
-    """Pages landed more than once: versions, first and last landing, current version."""
-    agg = (pages.groupBy("file_path")
-           .agg(F.count_distinct("version_id").alias("n_versions"),
+    """Pages landed more than once: versions, first and last landing, current version.
+
+    Two stages: distinct (file_path, version_id) pairs are formed with a shuffle on both
+    columns, which spreads a page's versions over many tasks; the per-page aggregate
+    that follows is combined map-side. A ``count_distinct`` per page would instead send
+    every version of a page re-landed by a retry storm to a single task.
+    """
+    versions = P.distinct_versions(
+        pages, ["file_path", "version_id", "fetched_at", "snapshot_date", "entity", "list_name", "page"])
+    agg = (versions.groupBy("file_path")
+           .agg(F.count(F.lit(1)).alias("n_versions"),
                 F.min("fetched_at").alias("first_fetched_at"),
                 F.max("fetched_at").alias("last_fetched_at"),
                 F.max(F.struct("fetched_at", "version_id")).alias("_cur"),
@@ -406,8 +414,10 @@ FROM (SELECT *, unnest(range(1, max_pages + 1)) AS p FROM feeds)"""
 def expired_partitions(pages: DataFrame, as_of, days: int = RAW_RETENTION_DAYS) -> DataFrame:
     """Raw-layer partitions (snapshot_date, entity, list_name) whose every page version
     has expired at ``as_of``: whole folders the lifecycle rule can drop."""
-    newest = (pages.groupBy("snapshot_date", "entity", "list_name")
-              .agg(F.count_distinct("file_path", "version_id").alias("n_versions"),
+    versions = P.distinct_versions(
+        pages, ["file_path", "version_id", "snapshot_date", "entity", "list_name", "fetched_at"])
+    newest = (versions.groupBy("snapshot_date", "entity", "list_name")
+              .agg(F.count(F.lit(1)).alias("n_versions"),
                    F.max("fetched_at").alias("last_fetched_at")))
     age = F.datediff(F.lit(resolve_date(as_of)), utc_date(F.col("last_fetched_at")))
     return (newest.where(age >= days)

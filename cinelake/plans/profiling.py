@@ -45,28 +45,39 @@ def _per_entity(agg_cols: list, rows_by_entity: dict[str, list], items: DataFram
     return out.select("entity", "_r.*")
 
 
+def field_state(value, kind: str):
+    """missing, null, wrong_type or ok for one member of an item."""
+    return (F.when(value.isNull(), F.lit("missing"))
+            .when(J.is_json_null(value), F.lit("null"))
+            .when(~J.has_kind(value, kind), F.lit("wrong_type"))
+            .otherwise(F.lit("ok")))
+
+
 def field_errors(items: DataFrame) -> DataFrame:
-    is_object = J.json_kind(F.col("item")).startswith("OBJECT")
-    objects = items.where(is_object)
-    names = sorted({f for fields in DECLARED_FIELDS.values() for f in fields})
-    aggs = [F.count(F.lit(1)).alias("n_items")]
-    for name in names:
-        v = J.json_member(F.col("item"), name)
-        aggs += [F.count_if(v.isNull()).alias(f"{name}__missing"),
-                 F.count_if(v.isNotNull() & J.is_json_null(v)).alias(f"{name}__null"),
-                 F.count_if(v.isNotNull() & ~J.is_json_null(v)
-                            & ~J.has_kind(v, FIELD_KINDS[name])).alias(f"{name}__wrong")]
-    rows = {entity: [F.struct(F.lit(f).alias("field"), F.col("n_items").cast("long").alias("n_items"),
-                              F.col(f"{f}__missing").cast("long").alias("n_missing"),
-                              F.col(f"{f}__null").cast("long").alias("n_null"),
-                              F.col(f"{f}__wrong").cast("long").alias("n_wrong_type"))
-                     for f in fields]
-            for entity, fields in DECLARED_FIELDS.items()}
-    found = _per_entity(aggs, rows, objects)
-    # Entities with no object item at all still report every field with zeros.
-    zeros = items.sparkSession.createDataFrame(
-        [(e, f) for e, fields in DECLARED_FIELDS.items() for f in fields], "entity string, field string")
-    return (zeros.join(found, ["entity", "field"], "left")
+    """Per entity and declared field: object items, and how many lack the field, hold
+    null, or hold a value of the wrong JSON type.
+
+    Each object item is classified once per declared field of its entity into a
+    (field, state) pair; one aggregate then counts states per entity and field.
+    """
+    item = F.col("item")
+    objects = items.where(J.json_kind(item).startswith("OBJECT")).select("entity", "item")
+    per_entity = [
+        F.when(F.col("entity") == entity, F.array(*[
+            F.struct(F.lit(f).alias("field"), field_state(J.json_member(item, f), FIELD_KINDS[f]).alias("state"))
+            for f in fields]))
+        for entity, fields in DECLARED_FIELDS.items()]
+    states = objects.select("entity", F.explode(F.coalesce(*per_entity)).alias("_s"))
+    counts = (states.groupBy("entity", F.col("_s.field").alias("field"))
+              .agg(F.count(F.lit(1)).alias("n_items"),
+                   F.count_if(F.col("_s.state") == "missing").alias("n_missing"),
+                   F.count_if(F.col("_s.state") == "null").alias("n_null"),
+                   F.count_if(F.col("_s.state") == "wrong_type").alias("n_wrong_type")))
+    # Every declared field is reported, with zeros when an entity has no object item.
+    declared = items.sparkSession.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(e).alias("entity"), F.lit(f).alias("field"))
+        for e, fields in DECLARED_FIELDS.items() for f in fields])).alias("_d")).select("_d.*")
+    return (declared.join(counts, ["entity", "field"], "left")
             .select("entity", "field",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("n_items", "n_missing", "n_null", "n_wrong_type")]))

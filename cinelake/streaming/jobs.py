@@ -72,14 +72,13 @@ def _run(writer, checkpoint: str) -> None:
 # ---------------------------------------------------------------- raw layer upserts
 
 def merge_raw_layer(spark: SparkSession, layer_path: str, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of page versions into the raw layer; returns the batch's current
-    versions. Only the partitions the batch touches are read and rewritten."""
-    ensure_checkpoint_dir(spark)
+    """Upsert a batch of page versions into the raw layer; returns the snapshot dates the
+    batch touched. Only the partitions the batch touches are read and rewritten."""
     incoming = P.current_versions(batch, RAW_LAYER_COLUMNS).select(*RAW_LAYER_COLUMNS)
-    incoming = incoming.checkpoint(eager=True)
     merged = incoming
     if _exists(spark, layer_path):
-        touched = incoming.select(*RAW_PARTITIONS).distinct()
+        ensure_checkpoint_dir(spark)
+        touched = batch.select(*RAW_PARTITIONS).distinct()
         existing = (spark.read.schema(RAW_LAYER_SCHEMA).parquet(layer_path)
                     .join(touched, RAW_PARTITIONS, "left_semi"))
         merged = P.current_versions(existing.unionByName(incoming), RAW_LAYER_COLUMNS) \
@@ -87,7 +86,7 @@ def merge_raw_layer(spark: SparkSession, layer_path: str, batch: DataFrame) -> D
         # Pin the merged rows before overwriting the partitions they were read from.
         merged = merged.checkpoint(eager=True)
     write_partitioned(merged, layer_path, RAW_PARTITIONS)
-    return incoming
+    return batch.select("snapshot_date").distinct()
 
 
 def read_raw_layer(spark: SparkSession, layer_path: str) -> DataFrame:
@@ -126,8 +125,7 @@ def clean_catalog(spark: SparkSession, source_dir: str, base: str,
     layer, dated, catalog = f"{base}/raw", f"{base}/dated", f"{base}/catalog"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = merge_raw_layer(spark, layer, batch)
-        dates = incoming.select("snapshot_date").distinct()
+        dates = merge_raw_layer(spark, layer, batch)
         # Dates touched by this batch: re-clean them from the current raw layer.
         raw = read_raw_layer(spark, layer).join(dates, "snapshot_date", "left_semi")
         rows = backfill_catalog(raw)
@@ -137,7 +135,8 @@ def clean_catalog(spark: SparkSession, source_dir: str, base: str,
         if not _exists(spark, dated):
             return
         all_rows = spark.read.schema(DATED_SCHEMA).parquet(dated).withColumnRenamed("id", "content_id")
-        upsert_catalog(all_rows).checkpoint(eager=True).write.mode("overwrite").parquet(catalog)
+        # The catalogue is rebuilt from the dated rows, never read back from itself.
+        upsert_catalog(all_rows).write.mode("overwrite").parquet(catalog)
 
     _run(stream.writeStream.foreachBatch(apply), f"{base}/checkpoint")
 
