@@ -144,6 +144,11 @@ def corrupt_page_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return corrupt_pages(P.current_versions(read_feed_pages(spark, source_dir)))
 
 
+def write_page_quarantine(quarantined: DataFrame, path: str) -> None:
+    """Write quarantined pages to their own table, apart from the raw layer."""
+    write_partitioned(quarantined, path, ["snapshot_date"])
+
+
 # ---------------------------------------------------------------- versions and landings
 
 def page_versions(pages: DataFrame) -> DataFrame:
@@ -212,6 +217,13 @@ def retained_versions(pages: DataFrame, as_of, days: int = RAW_RETENTION_DAYS) -
     return pages.where(age < days)
 
 
+def write_retained_layer(pages: DataFrame, as_of, path: str, days: int = RAW_RETENTION_DAYS) -> None:
+    """Write the raw layer without its expired versions to ``path``, a new location:
+    the source layer is left in place for its owner's lifecycle rule to delete, and the
+    silver, staging and mart tables are not touched."""
+    write_partitioned(retained_versions(pages, as_of, days), path, ["snapshot_date", "entity", "list_name"])
+
+
 # ---------------------------------------------------------------- gaps
 
 def page_gaps(pages: DataFrame) -> DataFrame:

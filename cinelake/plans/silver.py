@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.text_dates import cut_text, strict_date
@@ -178,6 +178,16 @@ def backfill_catalog(pages: DataFrame) -> DataFrame:
     return movies.unionByName(series)
 
 
+def load_silver(spark: SparkSession, source_dir: str, entity: str, path: str, run_date=None) -> int:
+    """Replace the silver table of ``entity`` at ``path`` with ``run_date``'s clean rows;
+    returns the rows loaded, counted on the write itself."""
+    pages = read_feed_pages(spark, source_dir)
+    rows = clean_entity(pages, entity, run_date or latest_snapshot_date(pages))
+    obs = Observation(f"silver_{entity}")
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(obs.get["rows"])
+
+
 def write_backfill(df: DataFrame, path: str) -> None:
     """Write backfilled silver rows partitioned by snapshot_date, replacing only the
     dates present in ``df`` (dynamic partition overwrite)."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.bronze import (LAND_RAW_SNAPSHOT_SQL, RAW_LAYER_COLUMNS, contract_failure,
                                    item_count)
-from cinelake.plans.history import CURRENT_CATALOG_UPSERT_SQL, upsert_catalog
+from cinelake.plans.history import CURRENT_CATALOG_UPSERT_SQL, apply_catalog_dates
 from cinelake.plans.silver import backfill_catalog
 from cinelake.session import ensure_checkpoint_dir, job_dir
 from cinelake.sinks.tables import write_partitioned
@@ -112,11 +112,6 @@ def stream_land_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clean catalogue
 
-DATED_SCHEMA = ("snapshot_date date, id int, title string, original_title string, overview string, "
-                "release_date date, vote_average double, vote_count int, popularity double, "
-                "adult int, original_language string, ingested_at date, content_type string")
-
-
 def clean_catalog(spark: SparkSession, source_dir: str, base: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Maintain ``base``/raw, ``base``/dated (clean rows per snapshot date) and
@@ -128,15 +123,10 @@ def clean_catalog(spark: SparkSession, source_dir: str, base: str,
         dates = merge_raw_layer(spark, layer, batch)
         # Dates touched by this batch: re-clean them from the current raw layer.
         raw = read_raw_layer(spark, layer).join(dates, "snapshot_date", "left_semi")
-        rows = backfill_catalog(raw)
-        # Versions are only ever added, so a date never loses a list: rewriting the
-        # touched dates' partitions is the whole update.
-        write_partitioned(rows, dated, ["snapshot_date"])
-        if not _exists(spark, dated):
-            return
-        all_rows = spark.read.schema(DATED_SCHEMA).parquet(dated).withColumnRenamed("id", "content_id")
-        # The catalogue is rebuilt from the dated rows, never read back from itself.
-        upsert_catalog(all_rows).write.mode("overwrite").parquet(catalog)
+        rows = backfill_catalog(raw).withColumnRenamed("id", "content_id")
+        # Versions are only ever added, so a date never loses a list: replacing the
+        # touched dates' partitions and rebuilding the catalogue is the whole update.
+        apply_catalog_dates(rows, dated, catalog)
 
     _run(stream.writeStream.foreachBatch(apply), f"{base}/checkpoint")
 

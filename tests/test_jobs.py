@@ -116,3 +116,38 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     assert "payload" not in versions.split("ReadSchema:")[1].split("\n")[0]
     top = _plan(marts.fct_top_content(spark, src))
     assert "BroadcastHashJoin" in top or "BroadcastExchange" in top
+
+
+def test_hot_key_plans_combine_map_side(spark, data_root):
+    """Dedups on keys that can be hot (a re-landed page, a promoted title, null ids)
+    must aggregate partially before their shuffle and never use a window on those keys."""
+    from cinelake.plans import audit, lists, profiling
+    src = os.path.join(data_root, "sf0.01")
+    current = _plan(bronze.land_raw_snapshot(spark, src))
+    assert "partial_max" in current and "Window" not in current
+    clean = _plan(silver.clean_movies(spark, src, "2026-05-06"))
+    assert "partial_min" in clean and "Window" not in clean
+    versions = _plan(bronze.page_versions_report(spark, src))
+    assert "count(distinct" not in versions.lower()
+    for df in (profiling.pagination_drift(spark, src), lists.daily_list_positions(spark, src),
+               audit.item_quarantine(spark, src)):
+        plan = _plan(df)
+        assert "Window" not in plan
+        assert "partial_" in plan
+
+
+def test_catalog_merge_is_order_free_and_idempotent(spark, data_root, scratch_dir):
+    from cinelake.plans import history
+    src = os.path.join(data_root, "sf0.01")
+    rows = history.catalog_rows(spark, src)
+    dates = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
+    forward, backward = f"{scratch_dir}/fwd", f"{scratch_dir}/bwd"
+    for chunk in (dates[:20], dates[20:40], dates[40:]):
+        history.apply_catalog_dates(rows.where(F.col("snapshot_date").isin(chunk)),
+                                    f"{forward}/dated", f"{forward}/catalog")
+    for chunk in (dates[40:], dates[:30], dates[20:40], dates[:20]):
+        history.apply_catalog_dates(rows.where(F.col("snapshot_date").isin(chunk)),
+                                    f"{backward}/dated", f"{backward}/catalog")
+    expected = _rows(history.upsert_catalog(rows))
+    assert _rows(spark.read.parquet(f"{forward}/catalog")) == expected
+    assert _rows(spark.read.parquet(f"{backward}/catalog")) == expected
