@@ -6,7 +6,8 @@
    the source again, so a rerun after a stop resumes without fetching.
 3. Test: the six silver tests run on the written tables; any failure stops the run
    before the marts are replaced.
-4. Model: staging views and the two marts are rebuilt from the written silver.
+4. Model: staging views (namespace ``staging``) over the written silver, and the two
+   marts as tables in namespace ``mart``.
 
 Every write replaces its target, so running a date twice, or again after a stop at
 any step, leaves the same tables and returns the same rows. Row counts are taken
@@ -26,8 +27,9 @@ from cinelake.plans.bronze import ingestion_counts, raw_layer, write_raw_layer
 from cinelake.plans.marts import language_share, stack_content, top_content
 from cinelake.plans.quality import silver_tests
 from cinelake.plans.silver import clean_entity, latest_snapshot_date, resolve_date, require_both_lists
-from cinelake.plans.staging import publish_view, stage
+from cinelake.plans.staging import publish_staging_view
 from cinelake.session import shared_dir
+from cinelake.sinks.tables import save_table
 from cinelake.sources.tables import read_feed_pages
 
 log = logging.getLogger("cinelake.refresh")
@@ -91,13 +93,12 @@ def run_daily_refresh(spark: SparkSession, source_dir: str, run_date=None,
     if failed:
         raise QualityError(f"silver tests failed: {[(t.table_name, t.column_name, t.check_name) for t in failed]}")
 
-    # 4. Staging views and marts.
-    stg_m, stg_s = stage(movies, "movies"), stage(series, "series")
-    publish_view(stg_m, "stg_movies")
-    publish_view(stg_s, "stg_series")
+    # 4. Staging views over the written silver, then the marts as tables.
+    stg_m = spark.table(publish_staging_view(spark, f"{wh}/silver/silver_movies", "movies"))
+    stg_s = spark.table(publish_staging_view(spark, f"{wh}/silver/silver_series", "series"))
     content = stack_content(stg_m, stg_s)
-    top_content(content).write.mode("overwrite").parquet(f"{wh}/mart/fct_top_content")
-    language_share(content).write.mode("overwrite").parquet(f"{wh}/mart/dim_languages")
+    save_table(top_content(content), "fct_top_content", "mart", f"{wh}/mart/fct_top_content")
+    save_table(language_share(content), "dim_languages", "mart", f"{wh}/mart/dim_languages")
 
     top = spark.read.parquet(f"{wh}/mart/fct_top_content").orderBy(
         F.col("vote_average").desc(), F.col("popularity").desc_nulls_first(),

@@ -33,19 +33,19 @@ def stg_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage(read_silver(spark, source_dir, "series"), "series")
 
 
-def publish_view(df: DataFrame, name: str, namespace: str = "staging") -> str:
-    """Publish ``df`` as view ``namespace.name`` (a global temporary view when the
-    session has no persistent catalog for that namespace). Returns the qualified name."""
-    spark = df.sparkSession
-    try:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        df.createOrReplaceTempView(f"_{namespace}_{name}_src")
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM _{namespace}_{name}_src")
-        return f"{namespace}.{name}"
-    except Exception:
-        # Persistent views cannot reference temporary data; fall back to a session view.
-        df.createOrReplaceTempView(f"{namespace}_{name}")
-        return f"{namespace}_{name}"
+def publish_staging_view(spark: SparkSession, silver_path: str, entity: str,
+                         namespace: str = "staging", min_votes: int = MIN_VOTES) -> str:
+    """Publish ``<namespace>.stg_movies`` / ``stg_series`` as a view over the stored
+    silver table at ``silver_path``, in its own namespace so it never shadows the
+    silver tables. The view re-reads silver on every query. Returns its name."""
+    key = STAGING_KEY[entity]
+    name = f"{namespace}.stg_{entity}"
+    cols = ", ".join(STAGING_COLUMNS)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT id AS {key}, {cols} "
+              f"FROM parquet.`{silver_path}` "
+              f"WHERE id IS NOT NULL AND title IS NOT NULL AND vote_count >= {min_votes}")
+    return name
 
 
 # ---------------------------------------------------------------------------

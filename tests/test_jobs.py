@@ -151,3 +151,12 @@ def test_catalog_merge_is_order_free_and_idempotent(spark, data_root, scratch_di
     expected = _rows(history.upsert_catalog(rows))
     assert _rows(spark.read.parquet(f"{forward}/catalog")) == expected
     assert _rows(spark.read.parquet(f"{backward}/catalog")) == expected
+
+
+def test_refresh_publishes_views_and_marts(spark, data_root, scratch_dir):
+    src = os.path.join(data_root, "sf0.001")
+    result = refresh.run_daily_refresh(spark, src, warehouse_dir=scratch_dir)
+    assert spark.table("staging.stg_movies").count() == result.rows_loaded["silver_movies"]
+    assert spark.table("staging.stg_series").columns[0] == "series_id"
+    assert spark.table("mart.fct_top_content").count() == result.top_content.count()
+    assert spark.table("mart.dim_languages").count() > 0
