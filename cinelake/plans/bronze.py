@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinelake.functions import json_values as J
 from cinelake.functions.text_dates import utc_date
 from cinelake.plans.silver import latest_snapshot_date, resolve_date
-from cinelake.schemas import PAGE_CONTRACT_KEYS, RAW_RETENTION_DAYS
+from cinelake.schemas import BRONZE_ITEM_COLUMNS, PAGE_CONTRACT_KEYS, RAW_RETENTION_DAYS
 from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CURRENT_PAGES_SQL, TYPED_ITEMS_SQL
@@ -50,10 +50,7 @@ def bronze_items_of(pages: DataFrame) -> DataFrame:
     current = P.current_versions(pages)
     items = P.page_items(current)
     typed = P.typed_items(items, id_bits=64)
-    return typed.select("snapshot_date", "entity", "list_name", "page", "position", "id",
-                        "title", "original_title", "overview", "release_date_text",
-                        "vote_average", "vote_count", "popularity", "adult",
-                        "original_language", "fetched_at")
+    return typed.select(*BRONZE_ITEM_COLUMNS)
 
 
 def bronze_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,10 +21,6 @@ from cinelake.plans.staging import stage
 from cinelake.schemas import MIN_RATING, TOP_CONTENT_COLUMNS
 from cinelake.sources.tables import read_silver
 
-CONTENT_COLUMNS = ["content_id", "title", "content_type", "vote_average", "vote_count",
-                   "popularity", "release_date", "original_language", "ingested_at"]
-
-
 def stack_content(movies: DataFrame, series: DataFrame) -> DataFrame:
     """Staged movies and series under one schema, keyed by (content_type, content_id)."""
     def part(df, key, content_type):

@@ -128,12 +128,6 @@ def complete_dates(pages: DataFrame, entity: str) -> DataFrame:
             .where(F.col("_lists") == 2).select("snapshot_date"))
 
 
-def skipped_dates(pages: DataFrame, entity: str) -> DataFrame:
-    """Snapshot dates with pages of ``entity`` that lack one of its two lists."""
-    seen = pages.where(F.col("entity") == entity).select("snapshot_date").distinct()
-    return seen.join(complete_dates(pages, entity), "snapshot_date", "left_anti")
-
-
 def backfill_entity(pages: DataFrame, entity: str) -> DataFrame:
     """Silver rows of one entity for every complete snapshot date at once.
 

@@ -1,17 +1,8 @@
-"""Catalogue definitions: feeds, item fields, table columns and rule constants."""
+"""Catalogue definitions: item fields, table columns and rule constants."""
 
 from __future__ import annotations
 
-# The four paged lists landed by ingestion: (feed_key, entity, list_name, endpoint path).
-FEEDS = [
-    ("movies_popular", "movies", "popular", "/movie/popular"),
-    ("movies_top_rated", "movies", "top_rated", "/movie/top_rated"),
-    ("series_popular", "series", "popular", "/tv/popular"),
-    ("series_top_rated", "series", "top_rated", "/tv/top_rated"),
-]
-
 # Rule constants of the clean job and the marts.
-DEFAULT_MAX_PAGES = 3          # pages fetched per feed and run
 ITEMS_PER_PAGE = 20            # items on a full page; list position = (page - 1) * 20 + position
 MIN_VOTES = 10                 # silver keeps vote_count >= 10
 MIN_RATING = 7.0               # top content keeps vote_average >= 7.0

@@ -160,3 +160,17 @@ def test_refresh_publishes_views_and_marts(spark, data_root, scratch_dir):
     assert spark.table("staging.stg_series").columns[0] == "series_id"
     assert spark.table("mart.fct_top_content").count() == result.top_content.count()
     assert spark.table("mart.dim_languages").count() > 0
+
+
+def test_history_merge_of_new_dates(spark, data_root):
+    from cinelake.plans import history
+    src = os.path.join(data_root, "sf0.01")
+    rows = history.catalog_rows(spark, src)
+    dates = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
+    early = history.history_versions(rows.where(F.col("snapshot_date").isin(dates[:30])))
+    late = rows.where(F.col("snapshot_date").isin(dates[30:]))
+    merged = history.merge_history(early, late)
+    assert _rows(merged) == _rows(history.history_versions(rows))
+    # Merging the latest date again changes nothing.
+    again = history.merge_history(merged, rows.where(F.col("snapshot_date") == dates[-1]))
+    assert _rows(again) == _rows(merged)

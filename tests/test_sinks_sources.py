@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cinelake.plans import bronze, silver
+from cinelake.plans import silver
 from cinelake.sinks.tables import create_typed_table, load_into, save_table, write_partitioned, write_sorted
 from cinelake.sinks.warehouse import warehouse_rows
 from cinelake.sources.feed_source import ingest
