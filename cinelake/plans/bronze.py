@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinelake.functions import json_values as J
 from cinelake.functions.text_dates import utc_date
 from cinelake.plans.silver import latest_snapshot_date, resolve_date
-from cinelake.schemas import BRONZE_ITEM_COLUMNS, PAGE_CONTRACT_KEYS, RAW_RETENTION_DAYS
+from cinelake.schemas import BRONZE_ITEM_COLUMNS, ITEMS_PER_PAGE, PAGE_CONTRACT_KEYS, RAW_RETENTION_DAYS
 from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CURRENT_PAGES_SQL, TYPED_ITEMS_SQL
@@ -447,3 +447,31 @@ p AS (SELECT snapshot_date, entity, list_name,
       FROM feed_pages GROUP BY ALL)
 SELECT * FROM p
 WHERE (SELECT d FROM as_of_day) - CAST(last_fetched_at AT TIME ZONE 'UTC' AS DATE) >= {RAW_RETENTION_DAYS}"""
+
+
+# ---------------------------------------------------------------- short pages
+
+def short_page_report(current: DataFrame) -> DataFrame:
+    """Current pages holding fewer than 20 items although a later page of the same list
+    and date landed: a response cut short, since only a list's last page may be partial.
+    Pages whose body yields no results array count as 0 items."""
+    per_page = current.select("snapshot_date", "entity", "list_name", "page",
+                              item_count(F.col("payload")).alias("n_items"))
+    last = per_page.groupBy("snapshot_date", "entity", "list_name").agg(F.max("page").alias("last_page"))
+    return (per_page.join(last, ["snapshot_date", "entity", "list_name"])
+            .where((F.col("page") < F.col("last_page")) & (F.col("n_items") < ITEMS_PER_PAGE))
+            .select("snapshot_date", "entity", "list_name", "page", F.col("n_items").cast("int"),
+                    "last_page"))
+
+
+def short_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return short_page_report(P.current_versions(read_feed_pages(spark, source_dir)))
+
+
+# Current pages with fewer than 20 items below their list's last page of the day.
+SHORT_PAGES_SQL = f"""WITH {CURRENT_PAGES_SQL},
+per_page AS (SELECT snapshot_date, entity, list_name, page, {RESULTS_LENGTH_SQL} AS n_items FROM page_docs),
+last AS (SELECT snapshot_date, entity, list_name, max(page) AS last_page FROM per_page GROUP BY ALL)
+SELECT p.snapshot_date, p.entity, p.list_name, p.page, CAST(p.n_items AS INTEGER) AS n_items, l.last_page
+FROM per_page p JOIN last l USING (snapshot_date, entity, list_name)
+WHERE p.page < l.last_page AND p.n_items < {ITEMS_PER_PAGE}"""

@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (dates of instants are UTC),
-# adaptive execution (coalescing small shuffles, splitting skewed ones), Arrow for
-# the few pandas-backed steps, and no web UI.
+# adaptive execution (coalescing small shuffles, splitting skewed ones), RocksDB state
+# for streams, removal of checkpoint files once their data is no longer referenced,
+# and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

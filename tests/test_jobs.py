@@ -69,6 +69,8 @@ def test_retention_boundary(spark, tmp_path):
 
 
 def test_edge_case_pages(spark, tmp_path):
+    # Titles, ids and page bodies below are made up for the test, including the
+    # deliberately cut-off, blank and error bodies.
     long_overview = "é" * 2500
     items = [
         {**item("movies", (1, "  Padded  ", "2019-3-7", 8.0, 20, 3.0, "EN")), "overview": long_overview,
