@@ -133,8 +133,13 @@ def fetch_pages(spark: SparkSession, feeds: DataFrame, base_url: str, run_date,
 def ingest(spark: SparkSession, feeds: DataFrame, base_url: str, run_date, landing_path: str,
            max_pages: int | None = None, **options) -> DataFrame:
     """Fetch, land under (snapshot_date, entity, list_name), and return item counts per
-    feed and in total, computed from the landed pages."""
+    feed and in total, computed from the landed pages.
+
+    ``run_date`` None means today's UTC date, resolved once here and used for every
+    path and row of the run, so a run crossing midnight stays on one date."""
     from cinelake.plans.bronze import ingestion_counts, write_raw_layer
+    if run_date is None:
+        run_date = dt.datetime.now(dt.timezone.utc).date()
     fetched = fetch_pages(spark, feeds, base_url, run_date, max_pages, **options)
     write_raw_layer(fetched.select("file_path", "snapshot_date", "entity", "list_name", "page",
                                    "fetched_at", "version_id", "payload"), landing_path)

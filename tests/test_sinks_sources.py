@@ -87,3 +87,24 @@ def test_ingest_from_recorded_responses(spark, tmp_path):
     assert spark.read.parquet(landing).count() == 8
     again = spark.read.parquet(landing)
     assert json.loads(again.where("page = 1").first().payload)["page"] == 1
+
+
+def test_read_landed_page_files(spark, tmp_path):
+    """A landing folder of page files reads as page versions, one snapshot at a time."""
+    from cinelake.sources.page_files import read_page_files
+    from fixtures import GOLDEN
+    root = tmp_path / "landing"
+    for (entity, list_name), rows in GOLDEN.items():
+        for day in ("2026-05-05", "2026-05-06"):
+            folder = root / "raw" / entity / list_name / day
+            folder.mkdir(parents=True)
+            body = page_payload([item(entity, r, adult=(entity == "movies" and r[0] == 2)) for r in rows])
+            (folder / "page_1.json").write_text(body, encoding="utf-8")
+    pages = read_page_files(spark, str(root), RUN_DATE)
+    assert pages.count() == 4
+    row = pages.where("entity = 'movies' AND list_name = 'popular'").first()
+    assert row.file_path == "raw/movies/popular/2026-05-06/page_1.json" and row.page == 1
+    assert row.snapshot_date == RUN_DATE and row.fetched_at is not None
+    movies = silver.clean_entity(pages, "movies", RUN_DATE)
+    assert sorted(r.id for r in movies.collect()) == [1, 2, 3, 7, 8, 9, 10]
+    assert read_page_files(spark, str(root)).count() == 8
