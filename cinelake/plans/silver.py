@@ -164,12 +164,39 @@ def backfill_silver_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill_entity(read_feed_pages(spark, source_dir), "series")
 
 
+def complete_entity_dates(pages: DataFrame) -> DataFrame:
+    """(snapshot_date, entity) pairs on which both lists of the entity landed a page."""
+    return (pages.groupBy("snapshot_date", "entity")
+            .agg(F.count_distinct(F.when(F.col("list_name").isin("popular", "top_rated"),
+                                         F.col("list_name"))).alias("_lists"))
+            .where(F.col("_lists") == 2).select("snapshot_date", "entity"))
+
+
 def backfill_catalog(pages: DataFrame) -> DataFrame:
     """Both entities' backfilled rows stacked under the common schema, with
-    ``content_type`` 'movie' or 'series' and ``adult`` null for series."""
-    movies = backfill_entity(pages, "movies")
-    series = backfill_entity(pages, "series").withColumn("adult", F.lit(None).cast("int"))
-    return movies.unionByName(series)
+    ``content_type`` 'movie' or 'series' and ``adult`` null for series.
+
+    One pass for both entities: the dedup key already holds the entity, so pages are
+    scanned, versioned, parsed and deduplicated once, and the entity only decides the
+    tags at the end.
+    """
+    known = pages.where(F.col("entity").isin(*ENTITY_CONTENT_TYPE))
+    kept = dedup_items(clean_items(known.join(complete_entity_dates(pages),
+                                              ["snapshot_date", "entity"], "left_semi")))
+    rows = kept.where(valid_rows())
+    is_movie = F.col("entity") == "movies"
+    content_type = F.when(is_movie, F.lit(ENTITY_CONTENT_TYPE["movies"])).otherwise(
+        F.lit(ENTITY_CONTENT_TYPE["series"]))
+    return rows.select(
+        "snapshot_date", F.col("id").cast("int").alias("id"),
+        cut_text(F.col("title"), MAX_TEXT_CHARS).alias("title"),
+        cut_text(F.col("original_title"), MAX_TEXT_CHARS).alias("original_title"),
+        cut_text(F.col("overview"), MAX_TEXT_CHARS).alias("overview"),
+        strict_date(F.col("release_date_text")).alias("release_date"),
+        "vote_average", "vote_count", "popularity",
+        F.when(is_movie, F.col("adult").cast("int")).alias("adult"),
+        cut_text(F.col("original_language"), MAX_TEXT_CHARS).alias("original_language"),
+        F.col("snapshot_date").alias("ingested_at"), content_type.alias("content_type"))
 
 
 def load_silver(spark: SparkSession, source_dir: str, entity: str, path: str, run_date=None) -> int:
