@@ -89,3 +89,14 @@ def test_single_item_page(spark, tmp_path):
     contract = {r.list_name: r.n_failed for r in bronze.page_contract_check(spark, folder).collect()}
     assert contract == {"popular": 1, "top_rated": 0}
     assert [r.id for r in silver.clean_movies(spark, folder, RUN_DATE).collect()] == [5]
+
+
+def test_ratings_are_exact_doubles_and_entities_never_merge(spark, golden_dir):
+    series = {r.id: r for r in silver.clean_series(spark, golden_dir, RUN_DATE).collect()}
+    movies = {r.id: r for r in silver.clean_movies(spark, golden_dir, RUN_DATE).collect()}
+    # 7.3 as a 32-bit float would read back as 7.300000190734863.
+    assert series[3].vote_average == 7.3
+    # Movie 1 and series 1 share an id but are different titles.
+    assert movies[1].title == "Alpha" and series[1].title == "Uno"
+    top = {(r.content_type, r.content_id) for r in marts.fct_top_content(spark, golden_dir).collect()}
+    assert ("movie", 1) in top and ("series", 1) in top

@@ -108,3 +108,15 @@ def test_read_landed_page_files(spark, tmp_path):
     movies = silver.clean_entity(pages, "movies", RUN_DATE)
     assert sorted(r.id for r in movies.collect()) == [1, 2, 3, 7, 8, 9, 10]
     assert read_page_files(spark, str(root)).count() == 8
+
+
+def test_fetch_errors_never_show_the_api_key(monkeypatch):
+    """The key travels only in the request; a failed fetch reports endpoint and page."""
+    import pytest
+    from cinelake.sources.feed_source import fetch_page
+    secret = "made-up-key-for-the-test-0123456789"
+    monkeypatch.setenv("CATALOG_API_KEY", secret)
+    with pytest.raises(RuntimeError) as err:
+        fetch_page("http://catalog.invalid", "/movie/popular", "fr-FR", 1, "CATALOG_API_KEY",
+                   timeout=2, retries=0)
+    assert secret not in str(err.value) and "/movie/popular" in str(err.value)
