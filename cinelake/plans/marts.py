@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.text_dates import rounded_share
 from cinelake.operators.ranking import number_rows, top_k_per_group
+from cinelake.plans.history import CATALOG_SQL
+from cinelake.plans.silver import backfill_catalog
 from cinelake.plans.staging import stage
 from cinelake.schemas import MIN_RATING, TOP_CONTENT_COLUMNS
-from cinelake.sources.tables import read_silver
+from cinelake.sources.tables import read_feed_pages, read_silver
 
 def stack_content(movies: DataFrame, series: DataFrame) -> DataFrame:
     """Staged movies and series under one schema, keyed by (content_type, content_id)."""
@@ -89,8 +91,6 @@ def daily_content(backfill: DataFrame) -> DataFrame:
 
 def language_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language share per snapshot date and content type, from the backfilled clean rows."""
-    from cinelake.plans.silver import backfill_catalog
-    from cinelake.sources.tables import read_feed_pages
     content = daily_content(backfill_catalog(read_feed_pages(spark, source_dir)))
     return language_share(content, by=["snapshot_date"])
 
@@ -101,8 +101,6 @@ def top_content_daily(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     Many (date, type) groups and a small k: Spark limits each group inside every map
     task before the shuffle, so no group is ever moved whole.
     """
-    from cinelake.plans.silver import backfill_catalog
-    from cinelake.sources.tables import read_feed_pages
     content = daily_content(backfill_catalog(read_feed_pages(spark, source_dir)))
     rated = content.where(F.col("vote_average") >= MIN_RATING)
     order = [F.col("vote_average").desc(), F.col("popularity").desc_nulls_first(),
@@ -156,13 +154,8 @@ FROM counts
 ORDER BY content_type, nb_contenus DESC, original_language ASC NULLS LAST"""
 
 
-def _daily_catalog_sql() -> str:
-    from cinelake.plans.history import CATALOG_SQL
-    return CATALOG_SQL
-
-
 # Language share per snapshot date and content type over the backfilled rows.
-LANGUAGE_SHARE_DAILY_SQL = f"""WITH {_daily_catalog_sql()},
+LANGUAGE_SHARE_DAILY_SQL = f"""WITH {CATALOG_SQL},
 counts AS (SELECT snapshot_date, original_language, content_type, count(*) AS nb_contenus
            FROM cat GROUP BY ALL)
 SELECT snapshot_date, original_language, content_type, nb_contenus,
@@ -171,7 +164,7 @@ SELECT snapshot_date, original_language, content_type, nb_contenus,
 FROM counts"""
 
 # Top 10 titles rated 7.0 or more per snapshot date and content type.
-TOP_CONTENT_DAILY_SQL = f"""WITH {_daily_catalog_sql()},
+TOP_CONTENT_DAILY_SQL = f"""WITH {CATALOG_SQL},
 r AS (SELECT snapshot_date, content_type,
              row_number() OVER (PARTITION BY snapshot_date, content_type
                                 ORDER BY vote_average DESC, popularity DESC NULLS FIRST, content_id)

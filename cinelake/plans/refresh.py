@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from cinelake.plans.bronze import ingestion_counts, raw_layer, write_raw_layer
 from cinelake.plans.marts import language_share, stack_content, top_content
 from cinelake.plans.quality import silver_tests
-from cinelake.plans.silver import clean_entity, latest_snapshot_date, resolve_date, require_both_lists
+from cinelake.plans.silver import (CLEAN_MOVIES_SQL, CLEAN_SERIES_SQL, clean_entity,
+                                   latest_snapshot_date, require_both_lists, resolve_date)
 from cinelake.plans.staging import publish_staging_view
 from cinelake.session import shared_dir
 from cinelake.sinks.tables import save_table
@@ -120,7 +121,6 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date=None,
 # Reference SQL (DuckDB): the refreshed top-content mart for the latest date.
 
 def _refresh_sql() -> str:
-    from cinelake.plans.silver import CLEAN_MOVIES_SQL, CLEAN_SERIES_SQL
     return f"""WITH m AS ({CLEAN_MOVIES_SQL}), s AS ({CLEAN_SERIES_SQL}),
 staged AS (
   SELECT id AS content_id, title, 'movie' AS content_type, vote_average, vote_count, popularity,
