@@ -102,7 +102,7 @@ def silver_bronze_reconcile(spark: SparkSession, source_dir: str, run_date=None)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results, used to test the jobs above.
 
 # Every item the clean rules drop, with the first matching reason.
 ITEM_QUARANTINE_SQL = f"""WITH {RAW_ITEMS_SQL},

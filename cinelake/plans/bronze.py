@@ -306,7 +306,7 @@ def plan_page_requests(spark: SparkSession, source_dir: str, run_date=None,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results, used to test the jobs above.
 
 # Current version of every page.
 LAND_RAW_SNAPSHOT_SQL = f"""WITH {CURRENT_PAGES_SQL}

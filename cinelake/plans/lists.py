@@ -112,7 +112,7 @@ def list_overlap_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results, used to test the jobs above.
 
 POSITIONS_SQL = f"""{TYPED_ITEMS_SQL},
 positions AS (

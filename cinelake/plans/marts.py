@@ -111,7 +111,7 @@ def top_content_daily(spark: SparkSession, source_dir: str, k: int = 10) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results, used to test the jobs above.
 
 STAGED_CONTENT_SQL = f"""staged AS (
   SELECT id AS content_id, title, 'movie' AS content_type, vote_average, vote_count, popularity,

@@ -186,7 +186,7 @@ def pagination_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results, used to test the jobs above.
 
 def _field_errors_sql() -> str:
     parts = []

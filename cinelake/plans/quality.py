@@ -85,7 +85,7 @@ def language_code_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results, used to test the jobs above.
 
 def _tests_sql() -> str:
     parts = []

@@ -118,7 +118,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date=None,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the refreshed top-content mart for the latest date.
+# DuckDB SQL: the refreshed top-content mart for the latest date.
 
 def _refresh_sql() -> str:
     return f"""WITH m AS ({CLEAN_MOVIES_SQL}), s AS ({CLEAN_SERIES_SQL}),

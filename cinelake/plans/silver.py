@@ -216,7 +216,7 @@ def write_backfill(df: DataFrame, path: str) -> None:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the same rules stated over the stored tables.
+# DuckDB SQL: the same rules stated independently over the stored tables.
 
 def _silver_sql(entity: str, per_date: bool) -> str:
     content_type = ENTITY_CONTENT_TYPE[entity]

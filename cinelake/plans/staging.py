@@ -49,7 +49,7 @@ def publish_staging_view(spark: SparkSession, silver_path: str, entity: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results, used to test the jobs above.
 
 def _staging_sql(table: str, key: str) -> str:
     cols = ", ".join(STAGING_COLUMNS)

@@ -110,7 +110,7 @@ def list_priority(list_name: Column) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the same three steps, used to test the jobs above.
+# DuckDB SQL for the same three steps, an independent statement used to test the jobs above.
 # Tables are read as views named after them (feed_pages, feeds, silver_movies, ...).
 
 def typed_value_sql(kind: str, key: str) -> str:

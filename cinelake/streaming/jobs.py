@@ -188,7 +188,7 @@ def stream_page_contract_alerts(spark: SparkSession, source_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final state of each stream.
+# DuckDB SQL for the final state of each stream.
 
 # The raw layer equals the batch raw layer once every version is consumed.
 STREAM_LAND_PAGES_SQL = LAND_RAW_SNAPSHOT_SQL
