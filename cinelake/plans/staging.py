@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.silver import valid_rows
 from cinelake.schemas import MIN_VOTES, STAGING_COLUMNS
-from cinelake.sources.tables import read_silver
+from cinelake.sources.tables import read_silver, table_path
 
 STAGING_KEY = {"movies": "movie_id", "series": "series_id"}
 
@@ -48,6 +48,12 @@ def publish_staging_view(spark: SparkSession, silver_path: str, entity: str,
     return name
 
 
+def publish_staging(spark: SparkSession, source_dir: str, namespace: str = "staging") -> list[str]:
+    """Publish both staging views over the stored silver tables of ``source_dir``."""
+    return [publish_staging_view(spark, table_path(source_dir, f"silver_{entity}"), entity, namespace)
+            for entity in ("movies", "series")]
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results, used to test the jobs above.
 

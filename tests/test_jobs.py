@@ -176,3 +176,12 @@ def test_history_merge_of_new_dates(spark, data_root):
     # Merging the latest date again changes nothing.
     again = history.merge_history(merged, rows.where(F.col("snapshot_date") == dates[-1]))
     assert _rows(again) == _rows(merged)
+
+
+def test_staging_views_over_stored_silver(spark, data_root):
+    from cinelake.plans import staging
+    src = os.path.join(data_root, "odd")
+    names = staging.publish_staging(spark, src, namespace="staging_odd")
+    assert names == ["staging_odd.stg_movies", "staging_odd.stg_series"]
+    assert _rows(spark.table(names[0])) == _rows(staging.stg_movies(spark, src))
+    assert _rows(spark.table(names[1])) == _rows(staging.stg_series(spark, src))
