@@ -21,6 +21,7 @@ from cinelake.plans.history import CATALOG_SQL
 from cinelake.plans.silver import backfill_catalog
 from cinelake.plans.staging import stage
 from cinelake.schemas import MIN_RATING, TOP_CONTENT_COLUMNS
+from cinelake.sinks.tables import save_table
 from cinelake.sources.tables import read_feed_pages, read_silver
 
 def stack_content(movies: DataFrame, series: DataFrame) -> DataFrame:
@@ -82,6 +83,16 @@ def dim_languages(spark: SparkSession, source_dir: str) -> DataFrame:
                        F.col("original_language").asc_nulls_last())
 
 
+def publish_marts(spark: SparkSession, source_dir: str, location: str,
+                  namespace: str = "mart") -> list[str]:
+    """Rebuild both marts from the stored silver tables as tables ``<namespace>.fct_top_content``
+    and ``<namespace>.dim_languages`` under ``location`` (a full refresh of each)."""
+    return [save_table(fct_top_content(spark, source_dir), "fct_top_content", namespace,
+                       f"{location}/fct_top_content"),
+            save_table(dim_languages(spark, source_dir), "dim_languages", namespace,
+                       f"{location}/dim_languages")]
+
+
 def daily_content(backfill: DataFrame) -> DataFrame:
     """Backfilled silver rows as content rows keyed by (snapshot_date, content_type, content_id)."""
     return backfill.select("snapshot_date", F.col("id").alias("content_id"), "title",

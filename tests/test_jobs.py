@@ -185,3 +185,10 @@ def test_staging_views_over_stored_silver(spark, data_root):
     assert names == ["staging_odd.stg_movies", "staging_odd.stg_series"]
     assert _rows(spark.table(names[0])) == _rows(staging.stg_movies(spark, src))
     assert _rows(spark.table(names[1])) == _rows(staging.stg_series(spark, src))
+
+
+def test_marts_published_as_tables(spark, data_root, scratch_dir):
+    src = os.path.join(data_root, "odd")
+    names = marts.publish_marts(spark, src, scratch_dir, namespace="mart_odd")
+    assert _rows(spark.table(names[0])) == _rows(marts.fct_top_content(spark, src))
+    assert _rows(spark.table(names[1])) == _rows(marts.dim_languages(spark, src))
