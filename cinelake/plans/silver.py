@@ -58,9 +58,10 @@ def entity_pages(pages: DataFrame, entity: str, run_date=None) -> DataFrame:
     return out
 
 
-def clean_items(pages: DataFrame) -> DataFrame:
-    """Items of the current page versions, typed for the clean rule (32-bit ids)."""
-    current = P.current_versions(pages)
+def clean_items(pages: DataFrame, current: bool = False) -> DataFrame:
+    """Items of the current page versions, typed for the clean rule (32-bit ids).
+    ``current=True`` says ``pages`` already holds one version per page (a raw layer)."""
+    current = pages if current else P.current_versions(pages)
     items = P.page_items(current, keep=("snapshot_date", "entity", "list_name", "page"))
     return P.typed_items(items, id_bits=32, columns=ITEM_FIELDS)
 
@@ -172,17 +173,17 @@ def complete_entity_dates(pages: DataFrame) -> DataFrame:
             .where(F.col("_lists") == 2).select("snapshot_date", "entity"))
 
 
-def backfill_catalog(pages: DataFrame) -> DataFrame:
+def backfill_catalog(pages: DataFrame, current: bool = False) -> DataFrame:
     """Both entities' backfilled rows stacked under the common schema, with
     ``content_type`` 'movie' or 'series' and ``adult`` null for series.
 
     One pass for both entities: the dedup key already holds the entity, so pages are
     scanned, versioned, parsed and deduplicated once, and the entity only decides the
-    tags at the end.
+    tags at the end. ``current=True`` skips versioning for a raw layer.
     """
     known = pages.where(F.col("entity").isin(*ENTITY_CONTENT_TYPE))
     kept = dedup_items(clean_items(known.join(complete_entity_dates(pages),
-                                              ["snapshot_date", "entity"], "left_semi")))
+                                              ["snapshot_date", "entity"], "left_semi"), current))
     rows = kept.where(valid_rows())
     is_movie = F.col("entity") == "movies"
     content_type = F.when(is_movie, F.lit(ENTITY_CONTENT_TYPE["movies"])).otherwise(

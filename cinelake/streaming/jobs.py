@@ -123,7 +123,7 @@ def clean_catalog(spark: SparkSession, source_dir: str, base: str,
         dates = merge_raw_layer(spark, layer, batch)
         # Dates touched by this batch: re-clean them from the current raw layer.
         raw = read_raw_layer(spark, layer).join(dates, "snapshot_date", "left_semi")
-        rows = backfill_catalog(raw).withColumnRenamed("id", "content_id")
+        rows = backfill_catalog(raw, current=True).withColumnRenamed("id", "content_id")
         # Versions are only ever added, so a date never loses a list: replacing the
         # touched dates' partitions and rebuilding the catalogue is the whole update.
         apply_catalog_dates(rows, dated, catalog)
