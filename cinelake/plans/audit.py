@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import json_values as J
 from cinelake.plans.silver import clean_items, latest_snapshot_date, resolve_date, valid_rows
+from cinelake.operators.skew import attach_key_summary
 from cinelake.schemas import MIN_VOTES
 from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
@@ -23,20 +24,21 @@ KEY = ["snapshot_date", "entity", "id"]
 
 
 def winners(items: DataFrame) -> DataFrame:
-    """Per (snapshot_date, entity, id), the (list, page, position) of the kept item."""
+    """Per (snapshot_date, entity, id): the (list, page, position) of the kept item and
+    the number of items of the key."""
     prio = F.struct(P.list_priority(F.col("list_name")).alias("_l"), F.col("page").alias("_pg"),
                     F.col("position").alias("_ps"), "list_name")
-    return (items.groupBy(*KEY).agg(F.min(prio).alias("_w"))
+    return (items.groupBy(*KEY).agg(F.min(prio).alias("_w"), F.count(F.lit(1)).alias("_n"))
             .select(*KEY, F.col("_w.list_name").alias("_w_list"), F.col("_w._pg").alias("_w_page"),
-                    F.col("_w._ps").alias("_w_position")))
+                    F.col("_w._ps").alias("_w_position"), "_n"))
 
 
 def quarantine(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """Every item dropped by the clean rules, with the first matching reason.
 
-    Items are joined to their key's winner. The winner table has one row per key, so
-    a hot key (a promoted title on many pages) only skews the item side of the join,
-    which adaptive execution's skew-join handling splits.
+    Items are joined to their key's winner with ``attach_key_summary``: a title promoted
+    onto many pages is looked up from a broadcast table and its items are spread over
+    many tasks, while ordinary keys take a shuffle join.
     """
     current = P.current_versions(pages)
     items = P.page_items(current, keep=("snapshot_date", "entity", "list_name", "page"))
@@ -48,8 +50,8 @@ def quarantine(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     # join instead of forming one hot null key in it.
     null_ids = typed.where(F.col("id").isNull()).select(*cols, F.lit("null_id").alias("reason"))
     keyed = typed.where(F.col("id").isNotNull())
-    best = winners(keyed)
-    joined = keyed.join(best, KEY, "inner")
+    joined = attach_key_summary(keyed, winners(keyed), KEY, "_n",
+                                spread_cols=["list_name", "page", "position"])
     is_winner = ((F.col("list_name") == F.col("_w_list")) & (F.col("page") == F.col("_w_page"))
                  & (F.col("position") == F.col("_w_position")))
     votes = F.col("vote_count")

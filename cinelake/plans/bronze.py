@@ -16,6 +16,7 @@ from cinelake.functions import json_values as J
 from cinelake.functions.text_dates import utc_date
 from cinelake.plans.silver import latest_snapshot_date, resolve_date
 from cinelake.schemas import BRONZE_ITEM_COLUMNS, ITEMS_PER_PAGE, PAGE_CONTRACT_KEYS, RAW_RETENTION_DAYS
+from cinelake.operators.skew import attach_key_summary
 from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CURRENT_PAGES_SQL, TYPED_ITEMS_SQL
@@ -176,16 +177,21 @@ def page_versions_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_versions(pages: DataFrame) -> DataFrame:
-    """Versions landed on a UTC day after their snapshot date, flagged when current."""
+    """Versions landed on a UTC day after their snapshot date, flagged when current.
+
+    Late versions meet their page's current version through ``attach_key_summary``, so a
+    page re-landed many times after its date does not put all its versions in one task.
+    """
     meta = pages.select("file_path", "version_id", "snapshot_date", "fetched_at")
     days = F.datediff(utc_date(F.col("fetched_at")), F.col("snapshot_date"))
     late = P.distinct_versions(meta.where(days >= 1), ["file_path", "version_id", "snapshot_date", "fetched_at"])
     current = P.current_versions(meta, ["file_path", "fetched_at", "version_id"]).select(
         "file_path", F.col("version_id").alias("_cur_version"))
-    return (late.join(current, "file_path", "left")
-            .select("file_path", "version_id", "snapshot_date", "fetched_at",
-                    F.datediff(utc_date(F.col("fetched_at")), F.col("snapshot_date")).alias("days_late"),
-                    (F.col("version_id") == F.col("_cur_version")).alias("is_current")))
+    per_page = late.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n")).join(current, "file_path")
+    joined = attach_key_summary(late, per_page, ["file_path"], "_n", spread_cols=["version_id"])
+    return joined.select("file_path", "version_id", "snapshot_date", "fetched_at",
+                         F.datediff(utc_date(F.col("fetched_at")), F.col("snapshot_date")).alias("days_late"),
+                         (F.col("version_id") == F.col("_cur_version")).alias("is_current"))
 
 
 def late_landings(spark: SparkSession, source_dir: str) -> DataFrame:

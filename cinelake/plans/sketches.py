@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.history import daily_values
 from cinelake.plans.profiling import raw_items
+from cinelake.schemas import ENTITY_CONTENT_TYPE
 from cinelake.sources import pages as P
 
 DISTINCT_RSD = 0.01
@@ -50,12 +51,12 @@ def approx_popularity_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def frequent_titles(items: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
-    ids = P.typed_items(items, columns=["id"]).where(F.col("id").isNotNull())
+    ids = P.typed_items(items, columns=["id"]).where(
+        F.col("id").isNotNull() & F.col("entity").isin(*ENTITY_CONTENT_TYPE))
     counts = ids.groupBy("entity", "id").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per entity: the entity's number of items with an id (a tiny side that
-    # adaptive execution broadcasts from its measured size).
+    # One row per known entity, so at most two rows: safe to broadcast.
     totals = ids.groupBy("entity").agg(F.count(F.lit(1)).alias("_total"))
-    joined = counts.join(totals, "entity")
+    joined = counts.join(F.broadcast(totals), "entity")
     return (joined.where(F.col("_n") >= F.lit(share) * F.col("_total"))
             .select("entity", "id", F.col("_n").cast("double").alias("approx_items"),
                     (F.col("_n") / F.col("_total")).cast("double").alias("share")))

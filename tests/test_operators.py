@@ -82,3 +82,16 @@ def test_current_versions_hot_page(spark):
     assert got["raw/movies/popular/2026-04-20/page_1.json"] == (latest[1], latest[7])
     # Same landing time: the greater version id wins.
     assert got["raw/movies/popular/2026-04-20/page_2.json"] == ("b", "y")
+
+
+def test_attach_key_summary_matches_a_plain_join(spark):
+    from cinelake.operators.skew import attach_key_summary
+    rnd = random.Random(11)
+    # Key 19 holds a third of the rows; the others hold one to three each.
+    rows = [(19 if i % 3 == 0 else rnd.randint(100, 1500), i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k long, i long")
+    summary = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("i").alias("first_i"))
+    got = attach_key_summary(df, summary, ["k"], "n", spread_cols=["i"], max_hot_keys=50)
+    want = df.join(summary, "k")
+    assert sorted(map(tuple, got.select("k", "i", "n", "first_i").collect())) == \
+        sorted(map(tuple, want.select("k", "i", "n", "first_i").collect()))
