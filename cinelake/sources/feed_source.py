@@ -1,9 +1,10 @@
 """Ingestion: fetch the paged lists of the catalogue service and land them whole.
 
-``CatalogFeedSource`` is a Python Data Source. Its reader turns each planned page
-request (feed and page number) into one input partition, so pages are fetched in
-parallel on executors rather than in a loop on the driver; partitions can be capped
-to respect the service's rate limit. Each page body is kept exactly as received.
+``CatalogFeedSource`` is a Python Data Source. Its reader groups the planned page
+requests (feed and page number) into input partitions (``pages_per_partition``), so
+pages are fetched in parallel on executors rather than in a loop on the driver;
+``max_partitions`` caps the concurrent fetches to respect the service's rate limit.
+Each page body is kept exactly as received.
 
 Transports:
 
@@ -39,9 +40,11 @@ FEED_PAGE_SCHEMA = ("file_path string, version_id string, snapshot_date date, en
                     "list_name string, page int, fetched_at timestamp, payload string")
 
 
-class PageRequest(InputPartition):
-    def __init__(self, request: dict):
-        self.request = request
+class PageRequests(InputPartition):
+    """A group of page requests fetched one after another by one task."""
+
+    def __init__(self, requests: list[dict]):
+        self.requests = requests
 
 
 def fetch_page(base_url: str, endpoint: str, language: str, page: int, api_key_env: str,
@@ -74,17 +77,24 @@ class CatalogFeedReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        return [PageRequest(r) for r in json.loads(self.options["requests"])]
-
-    def read(self, partition: PageRequest):
-        r = partition.request
-        body = fetch_page(self.options["base_url"], r["endpoint"], r["language"], int(r["page"]),
-                          self.options.get("api_key_env", "CATALOG_API_KEY"),
-                          float(self.options.get("timeout", "30")),
-                          int(self.options.get("retries", "3")))
-        fetched = dt.datetime.now(dt.timezone.utc)
-        yield (r["file_path"], uuid.uuid4().hex, dt.date.fromisoformat(r["run_date"]), r["entity"],
-               r["list_name"], int(r["page"]), fetched, body)
+        """Requests grouped ``pages_per_partition`` at a time; ``max_partitions`` caps the
+        number of groups, and so the number of concurrent fetches."""
+        requests = json.loads(self.options["requests"])
+        size = max(1, int(self.options.get("pages_per_partition", "1")))
+        cap = int(self.options.get("max_partitions", "0"))
+        if cap > 0:
+            size = max(size, -(-len(requests) // cap))
+        return [PageRequests(requests[i:i + size]) for i in range(0, len(requests), size)]
+
+    def read(self, partition: PageRequests):
+        for r in partition.requests:
+            body = fetch_page(self.options["base_url"], r["endpoint"], r["language"], int(r["page"]),
+                              self.options.get("api_key_env", "CATALOG_API_KEY"),
+                              float(self.options.get("timeout", "30")),
+                              int(self.options.get("retries", "3")))
+            fetched = dt.datetime.now(dt.timezone.utc)
+            yield (r["file_path"], uuid.uuid4().hex, dt.date.fromisoformat(r["run_date"]), r["entity"],
+                   r["list_name"], int(r["page"]), fetched, body)
 
 
 class CatalogFeedSource(DataSource):

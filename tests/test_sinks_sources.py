@@ -120,3 +120,18 @@ def test_fetch_errors_never_show_the_api_key(monkeypatch):
         fetch_page("http://catalog.invalid", "/movie/popular", "fr-FR", 1, "CATALOG_API_KEY",
                    timeout=2, retries=0)
     assert secret not in str(err.value) and "/movie/popular" in str(err.value)
+
+
+def test_ingest_groups_requests(spark, tmp_path):
+    """Grouping pages per partition and capping partitions fetch the same pages."""
+    from cinelake.sources.feed_source import fetch_pages
+    service = tmp_path / "service"
+    for _, entity, _, endpoint, _, _, _ in FEEDS_ROWS:
+        os.makedirs(f"{service}{endpoint}", exist_ok=True)
+        for page in (1, 2, 3):
+            (service / endpoint.lstrip("/") / f"page_{page}.json").write_text(page_payload([], page))
+    feeds = spark.createDataFrame(FEEDS_ROWS, FEEDS_SCHEMA)
+    one = fetch_pages(spark, feeds, f"file://{service}", RUN_DATE)
+    grouped = fetch_pages(spark, feeds, f"file://{service}", RUN_DATE, max_partitions=5)
+    assert grouped.rdd.getNumPartitions() <= 5 and one.rdd.getNumPartitions() == 12
+    assert sorted(r.file_path for r in one.collect()) == sorted(r.file_path for r in grouped.collect())
