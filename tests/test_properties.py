@@ -99,3 +99,33 @@ def test_language_counts_add_up_to_staged_rows(spark, data_root):
     ranks = {r.content_type: (r.lo, r.hi, r.n) for r in top.groupBy("content_type").agg(
         F.min("rank_by_type").alias("lo"), F.max("rank_by_type").alias("hi"), F.count(F.lit(1)).alias("n")).collect()}
     assert all(lo == 1 and hi == n for lo, hi, n in ranks.values())
+
+
+DATE_TEXT = st.one_of(
+    st.builds(lambda y, m, d: f"{y:04d}-{m:02d}-{d:02d}", st.integers(0, 9999), st.integers(0, 13),
+              st.integers(0, 32)),
+    st.builds(lambda y, m, d: f"{y}-{m}-{d}", st.integers(1, 2100), st.integers(1, 12), st.integers(1, 31)),
+    st.builds(lambda y, m, d, s: f"{y:04d}-{m:02d}-{d:02d}{s}", st.integers(1900, 2100), st.integers(1, 12),
+              st.integers(1, 28), st.sampled_from([" ", "T10:00:00", " 10:00:00", "\n", "Z"])),
+    st.text(max_size=12),
+)
+
+
+def _python_strict_date(text: str):
+    import datetime as dt
+    import re
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text) or text.startswith("0000"):
+        return None
+    try:
+        return dt.date(int(text[:4]), int(text[5:7]), int(text[8:10]))
+    except ValueError:
+        return None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(DATE_TEXT, min_size=1, max_size=60))
+def test_strict_dates_match_the_calendar(spark, texts):
+    from cinelake.functions.text_dates import strict_date
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", strict_date(F.col("t")).alias("d")).collect()}
+    assert got == {i: _python_strict_date(t) for i, t in enumerate(texts)}
