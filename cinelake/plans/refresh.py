@@ -27,7 +27,7 @@ from cinelake.plans.bronze import ingestion_counts, raw_layer, write_raw_layer
 from cinelake.plans.marts import language_share, stack_content, top_content
 from cinelake.plans.quality import silver_tests
 from cinelake.plans.silver import (CLEAN_MOVIES_SQL, CLEAN_SERIES_SQL, clean_entity,
-                                   latest_snapshot_date, require_both_lists, resolve_date)
+                                   latest_snapshot_date, resolve_date)
 from cinelake.plans.staging import publish_staging_view
 from cinelake.session import shared_dir
 from cinelake.sinks.tables import save_table
@@ -79,9 +79,13 @@ def run_daily_refresh(spark: SparkSession, source_dir: str, run_date=None,
     log.info("items per list on %s: %s", day, items_per_list)
 
     # 2. Clean from the landed pages.
+    present = {(r.entity, r.list_name) for r in landed.select("entity", "list_name").distinct().collect()}
+    missing = [(e, ln) for e in ("movies", "series") for ln in ("popular", "top_rated")
+               if (e, ln) not in present]
+    if missing:
+        raise ValueError(f"no pages for {missing} on {day}")
     rows_loaded = {}
     for entity, table in (("movies", "silver_movies"), ("series", "silver_series")):
-        require_both_lists(landed, entity, day)
         silver = clean_entity(landed, entity, day, check=False)
         rows_loaded[table] = _write_counted(silver, f"{wh}/silver/{table}", table)
     log.info("rows loaded: %s", rows_loaded)
