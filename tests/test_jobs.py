@@ -192,3 +192,11 @@ def test_marts_published_as_tables(spark, data_root, scratch_dir):
     names = marts.publish_marts(spark, src, scratch_dir, namespace="mart_odd")
     assert _rows(spark.table(names[0])) == _rows(marts.fct_top_content(spark, src))
     assert _rows(spark.table(names[1])) == _rows(marts.dim_languages(spark, src))
+
+
+def test_refresh_stops_when_a_list_is_missing(spark, tmp_path, scratch_dir):
+    pages = [p for p in golden_pages() if not (p[3] == "series" and p[4] == "top_rated")]
+    folder = write_tables(spark, str(tmp_path), pages)
+    with pytest.raises(ValueError, match="series"):
+        refresh.run_daily_refresh(spark, folder, RUN_DATE, warehouse_dir=scratch_dir)
+    assert not os.path.exists(f"{scratch_dir}/silver/silver_movies")
