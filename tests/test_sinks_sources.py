@@ -135,3 +135,37 @@ def test_ingest_groups_requests(spark, tmp_path):
     grouped = fetch_pages(spark, feeds, f"file://{service}", RUN_DATE, max_partitions=5)
     assert grouped.rdd.getNumPartitions() <= 5 and one.rdd.getNumPartitions() == 12
     assert sorted(r.file_path for r in one.collect()) == sorted(r.file_path for r in grouped.collect())
+
+
+def test_job_writers_round_trip(spark, data_root, scratch_dir):
+    from cinelake.plans import audit, bronze
+    src = os.path.join(data_root, "sf0.001")
+    pages = spark.read.parquet(f"{src}/feed_pages.parquet")
+
+    items = bronze.bronze_items(spark, src)
+    bronze.write_bronze_items(items, f"{scratch_dir}/items")
+    assert spark.read.parquet(f"{scratch_dir}/items").count() == items.count()
+
+    corrupt = bronze.corrupt_page_quarantine(spark, src)
+    bronze.write_page_quarantine(corrupt, f"{scratch_dir}/corrupt")
+    # No page may be corrupt: an empty partitioned table has no file to infer a schema from.
+    assert spark.read.schema(corrupt.schema).parquet(f"{scratch_dir}/corrupt").count() == corrupt.count()
+
+    dropped = audit.item_quarantine(spark, src)
+    audit.write_quarantine(dropped, f"{scratch_dir}/dropped")
+    assert spark.read.schema(dropped.schema).parquet(f"{scratch_dir}/dropped").count() == dropped.count()
+
+    backfill = silver.backfill_silver_movies(spark, src)
+    silver.write_backfill(backfill, f"{scratch_dir}/backfill")
+    assert spark.read.parquet(f"{scratch_dir}/backfill").count() == backfill.count()
+
+    loaded = silver.load_silver(spark, src, "movies", f"{scratch_dir}/silver_movies")
+    assert loaded == spark.read.parquet(f"{scratch_dir}/silver_movies").count() == \
+        silver.clean_movies(spark, src).count()
+
+    as_of = pages.agg(F.max("snapshot_date")).first()[0]
+    bronze.write_retained_layer(pages, as_of, f"{scratch_dir}/retained")
+    kept = spark.read.parquet(f"{scratch_dir}/retained")
+    expired = bronze.raw_retention(spark, src, as_of).where("expired")
+    assert kept.count() == pages.count() - pages.join(expired.select("file_path", "version_id"),
+                                                      ["file_path", "version_id"], "left_semi").count()
