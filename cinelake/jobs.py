@@ -43,6 +43,7 @@ JOBS = {
     "popularity_trend": history.popularity_trend,
     "vote_growth": history.vote_growth,
     "vote_count_drops": history.vote_count_drops,
+    "language_changes": history.language_changes,
     "daily_list_positions": lists.daily_list_positions,
     "rank_movement": lists.rank_movement,
     "days_on_list": lists.days_on_list,
