@@ -200,3 +200,20 @@ def test_refresh_stops_when_a_list_is_missing(spark, tmp_path, scratch_dir):
     with pytest.raises(ValueError, match="series"):
         refresh.run_daily_refresh(spark, folder, RUN_DATE, warehouse_dir=scratch_dir)
     assert not os.path.exists(f"{scratch_dir}/silver/silver_movies")
+
+
+def test_short_pages(spark, tmp_path):
+    # Made-up pages: page 1 of movies/popular came back with 5 items, page 2 is full,
+    # page 3 (the last) is partial; movies/top_rated page 1 is a cut-off body.
+    def items(n, base):
+        return [item("movies", (base + i, f"T{base + i}", "2020-01-01", 7.0, 20, 1.0, "en")) for i in range(n)]
+    pages = [
+        page_row("movies", "popular", page_payload(items(5, 0), 1), page=1),
+        page_row("movies", "popular", page_payload(items(20, 100), 2), page=2),
+        page_row("movies", "popular", page_payload(items(3, 200), 3), page=3),
+        page_row("movies", "top_rated", '{"page": 1, "results": [', page=1),
+        page_row("movies", "top_rated", page_payload(items(20, 300), 2), page=2),
+    ]
+    folder = write_tables(spark, str(tmp_path), pages)
+    got = sorted((r.list_name, r.page, r.n_items, r.last_page) for r in bronze.short_pages(spark, folder).collect())
+    assert got == [("popular", 1, 5, 3), ("top_rated", 1, 0, 2)]
