@@ -217,3 +217,15 @@ def test_short_pages(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), pages)
     got = sorted((r.list_name, r.page, r.n_items, r.last_page) for r in bronze.short_pages(spark, folder).collect())
     assert got == [("popular", 1, 5, 3), ("top_rated", 1, 0, 2)]
+
+
+def test_missing_pages(spark, tmp_path):
+    # Made-up landings: pages 1, 3 and 6 of one list (page 3 twice, page 6 broken).
+    pages = [page_row("movies", "popular", page_payload([], p), page=p) for p in (1, 3, 6)]
+    pages.append(page_row("movies", "popular", page_payload([], 3), page=3, version="v2",
+                          fetched=dt.datetime(2026, 5, 6, 9, 0)))
+    pages[2] = page_row("movies", "popular", "", page=6)
+    pages.append(page_row("series", "popular", page_payload([], 1), page=1))
+    folder = write_tables(spark, str(tmp_path), pages)
+    got = sorted((r.entity, r.page) for r in bronze.missing_pages(spark, folder).collect())
+    assert got == [("movies", 2), ("movies", 4), ("movies", 5)]
