@@ -139,6 +139,50 @@ def _round_thresholds(flips: DataFrame, tilts: DataFrame, targets: DataFrame) ->
     return state.select("source", F.col("low").alias("threshold"))
 
 
+def _appears(k: int, id: Column, size: Column, mean: Column, max_copies: int) -> Column:
+    """The tilt from which a document is taken at least ``k`` times: where its rate passes
+    ``k - u``, with ``u`` uniform by the hash of the id."""
+    spread = F.pmod(F.xxhash64(F.coalesce(id.cast("string"), F.lit("")), F.lit("mix")), F.lit(1 << 40))
+    part = (k - (spread + 0.5) / float(1 << 40)) / float(max_copies)
+    return F.log(part / (1 - part)) * mean / size
+
+
+def plan_mix(sizes: DataFrame, weights: list[float], share: float, max_copies: int) -> DataFrame:
+    """One row per source: ``source``, ``source_size``, ``target``, ``mean``, ``threshold``.
+
+    ``sizes`` has ``id``, ``source`` and ``size``. Newton steps read counts per (source,
+    size), so a source that holds a third of all rows costs no more than its number of sizes.
+    """
+    counts = stored(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), "mixing_counts")
+    targets = stored(source_targets(
+        counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
+        weights, share, max_copies), "mixing_targets")
+    tilts = stored(solve_tilts(counts.where("size > 0"), targets, max_copies), "mixing_tilts")
+    means = tilts.select(F.col("source").alias("s"), "mean")
+    flips = (sizes.where("size > 0").join(means, F.col("source").eqNullSafe(F.col("s")))
+             .select("source", "size", F.explode(F.array(*[
+                 _appears(k, F.col("id"), F.col("size"), F.col("mean"), max_copies)
+                 for k in range(1, max_copies + 1)])).alias("at")))
+    thresholds = _round_thresholds(flips, tilts, targets).withColumnRenamed("source", "t")
+    found = (means.join(thresholds, F.col("s").eqNullSafe(F.col("t"))))
+    # Targets at the bound take every copy.
+    threshold = F.when(F.col("target") >= F.col("source_size") * max_copies, F.lit(math.inf)).otherwise(F.col("threshold"))
+    return stored(targets.join(found, F.col("source").eqNullSafe(F.col("s")), "left")
+                  .select("source", "source_size", "target", "mean", threshold.alias("threshold")), "mixing_plan")
+
+
+def _copies(plan_row: str, id: Column, size: Column, max_copies: int) -> Column:
+    mean, threshold = F.col(f"{plan_row}.mean"), F.col(f"{plan_row}.threshold")
+    taken = sum((F.when(_appears(k, id, size, mean, max_copies) <= threshold, 1).otherwise(0)
+                 for k in range(1, max_copies + 1)), F.lit(0))
+    return F.when(size > 0, taken).otherwise(0).cast("int")
+
+
+def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    plan = plan.select(F.col("source").alias("s"), F.struct("source_size", "target", "mean", "threshold").alias("plan"))
+    return docs.join(plan, F.col("source").eqNullSafe(F.col("s")))
+
+
 def mix_sources(docs: DataFrame, weights: list[float], share: float, max_copies: int = 2,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How many copies of each document a mix with the given source weights takes.
@@ -149,40 +193,25 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, max_copies:
     per source is then set so that the words taken come within about one document of the
     target. A source of empty texts has size and target 0 and its documents 0 copies. Null
     texts are empty, a null source is a source of its own, rows that repeat an id share
-    its rounding, and other columns are ignored.
-
-    Only narrow columns are shuffled. Newton steps read counts per (source, size), so a
-    source that holds a third of all rows costs no more than its number of sizes.
+    its rounding, and other columns are ignored. Only narrow columns are shuffled.
     """
-    docs = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                              word_count(F.col(text_col)).alias("size")), "mixing_sizes")
-    counts = stored(docs.groupBy("source", "size").agg(F.count("*").alias("n")), "mixing_counts")
-    targets = stored(source_targets(
-        counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
-        weights, share, max_copies), "mixing_targets")
-    tilts = solve_tilts(counts.where("size > 0"), targets, max_copies)
-
-    # A copy k appears once the rate passes k - u, with u uniform by the id's hash.
-    u = (F.pmod(F.xxhash64(F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit("mix")), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-
-    def appears(k: int) -> Column:
-        part = (F.lit(float(k)) - u) / float(max_copies)
-        return F.log(part / (1 - part)) * F.col("mean") / F.col("size")
-
-    sized = docs.where("size > 0").join(tilts.select(F.col("source").alias("s"), "mean"),
-                                        F.col("source").eqNullSafe(F.col("s")))
-    flips = sized.select("source", "size", F.explode(F.array(*[appears(k) for k in range(1, max_copies + 1)])).alias("at"))
-    thresholds = _round_thresholds(flips, tilts, targets)
-    plan = stored(targets.join(tilts.join(thresholds.select(F.col("source").alias("s"), "threshold"),
-                                          F.col("source").eqNullSafe(F.col("s")))
-                               .select(F.col("source").alias("s"), "mean", "threshold"),
-                               F.col("source").eqNullSafe(F.col("s")), "left")
-                  .select(F.col("source").alias("s"), "source_size", "target", "mean",
-                          # Targets at the bound take every copy.
-                          F.when(F.col("target") >= F.col("source_size") * max_copies, F.lit(math.inf))
-                          .otherwise(F.col("threshold")).alias("threshold")), "mixing_plan")
-    copies = sum((F.when(appears(k) <= F.col("threshold"), 1).otherwise(0) for k in range(1, max_copies + 1)), F.lit(0))
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("s")))
-            .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int"))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies",
+    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                               word_count(F.col(text_col)).alias("size")), "mixing_sizes")
+    mixed = _with_plan(sizes, plan_mix(sizes, weights, share, max_copies))
+    return (mixed.withColumn("copies", _copies("plan", F.col("id"), F.col("size"), max_copies))
+            .select(F.col("id").alias(id_col), "size", "plan.source_size", "plan.target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def repeat_documents(docs: DataFrame, weights: list[float], share: float, max_copies: int = 2,
+                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it.
+
+    All columns stay. Rows only meet the small plan per source, so texts stay where they are.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                       word_count(F.col(text_col)).alias("size"))
+    plan = plan_mix(stored(rows.select("id", "source", "size"), "mixing_sizes"), weights, share, max_copies)
+    copies = _copies("plan", F.col("id"), F.col("size"), max_copies)
+    return (_with_plan(rows, plan).select("row", F.explode(F.array_repeat(F.lit(0), copies)).alias("copy"))
+            .select("row.*"))

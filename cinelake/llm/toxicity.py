@@ -248,3 +248,16 @@ def score_toxicity(docs: DataFrame, model: dict, id_col: str = "doc_id", text_co
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(id_col, text_col).mapInArrow(run, f"id {id_type}, score double, evidence array<long>")
             .withColumnRenamed("id", id_col))
+
+
+def drop_toxic(docs: DataFrame, model: dict, threshold: float, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more; all columns stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = ToxicityModel(**shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array([fitted.score(text.as_py() or "")[0] < threshold for text in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
