@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 
 
 def parse_json(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; blank, cut-off or otherwise invalid text gives null."""
-    return F.try_parse_json(text)
+    """Parse text that is exactly one JSON value into a VARIANT, else null.
+
+    ``try_parse_json`` stops after the first value and ignores what follows. Parsed as the
+    first of two array elements, the second a hash of the text, a text with anything before
+    or after its value gives another array. An object that repeats a key keeps the last
+    value where the session allows repeated keys, as ``read_feed_pages`` sees to.
+    """
+    mark = F.xxhash64(text)
+    parts = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))),
+                              "$", "array<variant>")
+    # The lambda names the parsed array, so that the text is parsed once.
+    return F.get(F.transform(F.array(parts), lambda p: F.when(
+        (F.size(p) == 2) & (F.try_variant_get(F.get(p, 1), "$", "bigint") == mark), F.get(p, 0))), 0)
 
 
 def json_member(value: Column, key: str) -> Column:

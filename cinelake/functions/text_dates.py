@@ -46,10 +46,9 @@ def rounded_share(part: Column, total: Column) -> Column:
     """``part * 100 / total`` rounded half up to 2 decimals, as a double.
 
     Computed in exact integer arithmetic, floor((20000 * part + total) / (2 * total))
-    hundredths, so shares such as 102/320 round to 31.88 however large the counts.
+    hundredths, so shares such as 102/320 round to 31.88 for up to 4e14 rows.
     """
     num = F.lit(20000).cast("long") * part.cast("long") + total.cast("long")
     den = F.lit(2).cast("long") * total.cast("long")
-    # num - pmod(num, den) is a multiple of den, so this quotient is an exact integer.
-    hundredths = ((num - F.pmod(num, den)) / den).cast("long")
+    hundredths = F.call_function("div", num, den)
     return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("double")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cinelake.plans import (audit, bronze, history, lists, marts, profiling, quality, refresh,
                             silver, sketches, staging)
+from cinelake.sinks import warehouse
 from cinelake.streaming import jobs as streams
 
 JOBS = {
@@ -63,6 +64,7 @@ JOBS = {
     "not_null_failing_rows": quality.not_null_failing_rows,
     "unique_failing_rows": quality.unique_failing_rows,
     "language_code_audit": quality.language_code_audit,
+    "warehouse_load_prepared": warehouse.warehouse_load_prepared,
     # sketches
     "approx_distinct_titles_daily": sketches.approx_distinct_titles_daily,
     "approx_popularity_quantiles": sketches.approx_popularity_quantiles,

@@ -8,6 +8,9 @@ with silver by construction.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +69,9 @@ def item_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine(read_feed_pages(spark, source_dir))
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    write_partitioned(rows, path, ["snapshot_date"])
+def write_quarantine(rows: DataFrame, path: str, dates: Iterable[dt.date] = ()) -> None:
+    """Replace the quarantine of the dates in ``rows``; other ``dates`` are cleared."""
+    write_partitioned(rows, path, ["snapshot_date"], dates=dates)
 
 
 def reconcile(pages: DataFrame, run_date) -> DataFrame:

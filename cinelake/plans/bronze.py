@@ -8,6 +8,7 @@ read a few narrow columns; jobs that parse payloads parse each current page once
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +26,6 @@ from cinelake.sources.tables import feed_key, read_feed_pages, read_feeds
 RAW_LAYER_COLUMNS = ["file_path", "snapshot_date", "entity", "list_name", "page",
                      "fetched_at", "version_id", "payload"]
 
-# Bound on the feeds table, which is inlined into plans as a literal.
-MAX_FEEDS = 10_000
-
 
 # ---------------------------------------------------------------- raw layer
 
@@ -70,9 +68,13 @@ def item_count(payload: Column) -> Column:
 
 
 def ingestion_counts(current: DataFrame) -> DataFrame:
-    """Pages and items per (snapshot_date, feed_key), plus a total row per date."""
+    """Pages and items per (snapshot_date, feed_key), plus a total row per date.
+
+    ``current`` holds current page versions with their ``payload`` or ``n_items``.
+    """
+    n_items = F.col("n_items") if "n_items" in current.columns else item_count(F.col("payload"))
     per_page = current.select("snapshot_date", feed_key(F.col("entity"), F.col("list_name")).alias("feed_key"),
-                              item_count(F.col("payload")).alias("_n"))
+                              n_items.alias("_n"))
     rolled = (per_page.rollup("snapshot_date", "feed_key")
               .agg(F.count(F.lit(1)).alias("n_pages"), F.sum("_n").alias("n_items"),
                    F.grouping("snapshot_date").alias("_gd"), F.grouping("feed_key").alias("_gf")))
@@ -82,7 +84,7 @@ def ingestion_counts(current: DataFrame) -> DataFrame:
 
 
 def ingestion_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingestion_counts(P.current_versions(read_feed_pages(spark, source_dir)))
+    return ingestion_counts(P.current_facts(read_feed_pages(spark, source_dir), n_items=item_count(F.col("payload"))))
 
 
 def contract_failure(payload: Column, entity: Column) -> Column:
@@ -110,15 +112,16 @@ def contract_failure(payload: Column, entity: Column) -> Column:
 
 
 def page_contract(current: DataFrame) -> DataFrame:
-    failed = contract_failure(F.col("payload"), F.col("entity")).isNotNull()
+    """Pages per list and date, and how many have ``failed`` the page contract."""
     return (current.groupBy("snapshot_date", "entity", "list_name")
-            .agg(F.count(F.lit(1)).alias("n_pages"), F.count_if(failed).alias("n_failed"))
+            .agg(F.count(F.lit(1)).alias("n_pages"), F.count_if("failed").alias("n_failed"))
             .select("snapshot_date", "entity", "list_name", F.col("n_pages").cast("long"),
                     F.col("n_failed").cast("long")))
 
 
 def page_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return page_contract(P.current_versions(read_feed_pages(spark, source_dir)))
+    failed = contract_failure(F.col("payload"), F.col("entity")).isNotNull()
+    return page_contract(P.current_facts(read_feed_pages(spark, source_dir), failed=failed))
 
 
 def quarantine_reason(payload: Column) -> Column:
@@ -142,9 +145,10 @@ def corrupt_page_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return corrupt_pages(P.current_versions(read_feed_pages(spark, source_dir)))
 
 
-def write_page_quarantine(quarantined: DataFrame, path: str) -> None:
-    """Write quarantined pages to their own table, apart from the raw layer."""
-    write_partitioned(quarantined, path, ["snapshot_date"])
+def write_page_quarantine(quarantined: DataFrame, path: str, dates: Iterable[dt.date] = ()) -> None:
+    """Write quarantined pages to their own table, apart from the raw layer. ``dates`` that
+    were checked and have none are cleared."""
+    write_partitioned(quarantined, path, ["snapshot_date"], dates=dates)
 
 
 # ---------------------------------------------------------------- versions and landings
@@ -249,25 +253,18 @@ def missing_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_gaps(read_feed_pages(spark, source_dir))
 
 
-def feed_rows(feeds: DataFrame) -> list:
-    """The feed definitions as driver-side rows; the table is a small fixed config."""
-    rows = feeds.select("feed_key", "entity", "list_name").limit(MAX_FEEDS + 1).collect()
-    if len(rows) > MAX_FEEDS:
-        raise ValueError(f"feeds holds more than {MAX_FEEDS} rows")
-    return rows
-
-
 def missing_lists(pages: DataFrame, feeds: DataFrame) -> DataFrame:
-    """(date, feed) pairs where some list landed that date but this feed landed nothing."""
-    rows = feed_rows(feeds)
-    dates = pages.select("snapshot_date").distinct()
-    literal = F.array(*[F.struct(F.lit(r.feed_key).alias("feed_key"), F.lit(r.entity).alias("entity"),
-                                 F.lit(r.list_name).alias("list_name")) for r in rows])
-    expected = dates.select("snapshot_date", F.explode(literal).alias("_f")).select(
-        "snapshot_date", "_f.feed_key", "_f.entity", "_f.list_name")
-    present = pages.select("snapshot_date", "entity", "list_name").distinct()
-    return expected.join(present, ["snapshot_date", "entity", "list_name"], "left_anti").select(
-        "snapshot_date", "feed_key", "entity", "list_name")
+    """(date, feed) pairs where some list landed that date but this feed landed nothing.
+
+    Each feed compares its own dates with the set of all dates. Both sets grow with the
+    calendar, not with the data.
+    """
+    landed = pages.groupBy("entity", "list_name").agg(F.collect_set("snapshot_date").alias("_own"))
+    dates = landed.agg(F.array_distinct(F.flatten(F.collect_list("_own"))).alias("_all"), F.lit(1).alias("_one"))
+    expected = (feeds.select("feed_key", "entity", "list_name", F.lit(1).alias("_one"))
+                .join(landed, ["entity", "list_name"], "left").join(dates, "_one"))
+    missing = F.array_except("_all", F.coalesce("_own", F.array().cast("array<date>")))
+    return expected.select(F.explode(missing).alias("snapshot_date"), "feed_key", "entity", "list_name")
 
 
 def missing_list_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -461,8 +458,7 @@ def short_page_report(current: DataFrame) -> DataFrame:
     """Current pages holding fewer than 20 items although a later page of the same list
     and date landed: a response cut short, since only a list's last page may be partial.
     Pages whose body yields no results array count as 0 items."""
-    per_page = current.select("snapshot_date", "entity", "list_name", "page",
-                              item_count(F.col("payload")).alias("n_items"))
+    per_page = current.select("snapshot_date", "entity", "list_name", "page", "n_items")
     last = per_page.groupBy("snapshot_date", "entity", "list_name").agg(F.max("page").alias("last_page"))
     return (per_page.join(last, ["snapshot_date", "entity", "list_name"])
             .where((F.col("page") < F.col("last_page")) & (F.col("n_items") < ITEMS_PER_PAGE))
@@ -471,7 +467,7 @@ def short_page_report(current: DataFrame) -> DataFrame:
 
 
 def short_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return short_page_report(P.current_versions(read_feed_pages(spark, source_dir)))
+    return short_page_report(P.current_facts(read_feed_pages(spark, source_dir), n_items=item_count(F.col("payload"))))
 
 
 # Current pages with fewer than 20 items below their list's last page of the day.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.plans.profiling import list_ids, raw_items
+from cinelake.plans.profiling import item_ids, list_ids
 from cinelake.schemas import ITEMS_PER_PAGE
 from cinelake.sources.pages import TYPED_ITEMS_SQL
 
@@ -27,7 +27,7 @@ def positions(items: DataFrame) -> DataFrame:
 
 
 def daily_list_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return positions(raw_items(spark, source_dir))
+    return positions(item_ids(spark, source_dir))
 
 
 def list_dates(pos: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def movement(pos: DataFrame) -> DataFrame:
 
 
 def rank_movement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return movement(positions(raw_items(spark, source_dir)))
+    return movement(positions(item_ids(spark, source_dir)))
 
 
 def life_on_list(pos: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def life_on_list(pos: DataFrame) -> DataFrame:
 
 
 def days_on_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    return life_on_list(positions(raw_items(spark, source_dir)))
+    return life_on_list(positions(item_ids(spark, source_dir)))
 
 
 def entries_exits(pos: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def entries_exits(pos: DataFrame) -> DataFrame:
 
 
 def list_entries_exits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return entries_exits(positions(raw_items(spark, source_dir)))
+    return entries_exits(positions(item_ids(spark, source_dir)))
 
 
 def overlap(pos: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def overlap(pos: DataFrame) -> DataFrame:
 
 
 def list_overlap_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return overlap(positions(raw_items(spark, source_dir)))
+    return overlap(positions(item_ids(spark, source_dir)))
 
 
 # ---------------------------------------------------------------------------

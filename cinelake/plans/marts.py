@@ -50,8 +50,7 @@ def output_order() -> list[Column]:
 def top_content(content: DataFrame, min_rating: float = MIN_RATING) -> DataFrame:
     """Rows rated ``min_rating`` or more with ``rank_by_type``, in output order."""
     rated = content.where(F.col("vote_average") >= min_rating)
-    ranked = number_rows(rated, ["content_type"], rating_order(), "rank_by_type",
-                         expected_groups=2)
+    ranked = number_rows(rated, ["content_type"], rating_order(), "rank_by_type")
     return ranked.select(*TOP_CONTENT_COLUMNS).orderBy(*output_order())
 
 

@@ -33,6 +33,11 @@ def raw_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.page_items(P.current_versions(read_feed_pages(spark, source_dir)))
 
 
+def item_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids of the same items, for jobs that need nothing else."""
+    return P.current_item_ids(read_feed_pages(spark, source_dir))
+
+
 def _per_entity(agg_cols: list, rows_by_entity: dict[str, list], items: DataFrame) -> DataFrame:
     wide = items.groupBy("entity").agg(*agg_cols)
     parts = []
@@ -166,8 +171,8 @@ def cross_list_value_conflicts(spark: SparkSession, source_dir: str) -> DataFram
 
 def list_ids(items: DataFrame) -> DataFrame:
     """Items with a non-null 64-bit id and their list position ((page - 1) * 20 + position)."""
-    typed = P.typed_items(items, columns=["id"]).where(F.col("id").isNotNull())
-    return typed.withColumn("list_position",
+    typed = items if "id" in items.columns else P.typed_items(items, columns=["id"])
+    return typed.where(F.col("id").isNotNull()).withColumn("list_position",
                             ((F.col("page") - 1) * ITEMS_PER_PAGE + F.col("position")).cast("int"))
 
 
@@ -182,7 +187,7 @@ def repeated_titles(items: DataFrame) -> DataFrame:
 
 
 def pagination_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return repeated_titles(raw_items(spark, source_dir))
+    return repeated_titles(item_ids(spark, source_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -18,13 +18,14 @@ simply gains ``snapshot_date``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.text_dates import cut_text, strict_date
 from cinelake.operators.dedup import first_per_key
-from cinelake.schemas import (ENTITY_CONTENT_TYPE, MAX_TEXT_CHARS, MIN_VOTES,
+from cinelake.schemas import (ENTITY_CONTENT_TYPE, LIST_PRIORITY, MAX_TEXT_CHARS, MIN_VOTES,
                               SILVER_MOVIE_COLUMNS, SILVER_SERIES_COLUMNS)
 from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
@@ -51,8 +52,8 @@ def latest_snapshot_date(pages: DataFrame) -> dt.date:
 
 
 def entity_pages(pages: DataFrame, entity: str, run_date=None) -> DataFrame:
-    """Raw page versions of one entity (and one date), filtered at the scan."""
-    out = pages.where(F.col("entity") == entity)
+    """Raw page versions of one entity's two lists (and one date), filtered at the scan."""
+    out = pages.where((F.col("entity") == entity) & F.col("list_name").isin(*LIST_PRIORITY))
     if run_date is not None:
         out = out.where(F.col("snapshot_date") == F.lit(resolve_date(run_date)))
     return out
@@ -210,10 +211,10 @@ def load_silver(spark: SparkSession, source_dir: str, entity: str, path: str, ru
     return int(obs.get["rows"])
 
 
-def write_backfill(df: DataFrame, path: str) -> None:
+def write_backfill(df: DataFrame, path: str, dates: Iterable[dt.date] = ()) -> None:
     """Write backfilled silver rows partitioned by snapshot_date, replacing only the
-    dates present in ``df`` (dynamic partition overwrite)."""
-    write_partitioned(df, path, ["snapshot_date"])
+    dates present in ``df`` and clearing other ``dates``, which gave no rows."""
+    write_partitioned(df, path, ["snapshot_date"], dates=dates)
 
 
 # ---------------------------------------------------------------------------

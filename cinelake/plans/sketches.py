@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.plans.history import daily_values
-from cinelake.plans.profiling import raw_items
+from cinelake.plans.profiling import item_ids, raw_items
 from cinelake.schemas import ENTITY_CONTENT_TYPE
-from cinelake.sources import pages as P
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -27,13 +26,13 @@ FREQUENT_SHARE = 0.01
 
 
 def distinct_titles(items: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    ids = P.typed_items(items, columns=["id"]).where(F.col("id").isNotNull())
-    return (ids.groupBy("snapshot_date", "entity", "list_name")
+    # Null ids don't count, but a list that holds nothing else still gets its row.
+    return (items.groupBy("snapshot_date", "entity", "list_name")
             .agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_titles")))
 
 
 def approx_distinct_titles_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_titles(raw_items(spark, source_dir))
+    return distinct_titles(item_ids(spark, source_dir))
 
 
 def popularity_quantiles(items: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -51,7 +50,7 @@ def approx_popularity_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def frequent_titles(items: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
-    ids = P.typed_items(items, columns=["id"]).where(
+    ids = items.where(
         F.col("id").isNotNull() & F.col("entity").isin(*ENTITY_CONTENT_TYPE))
     counts = ids.groupBy("entity", "id").agg(F.count(F.lit(1)).alias("_n"))
     # One row per known entity, so at most two rows: safe to broadcast.
@@ -63,4 +62,4 @@ def frequent_titles(items: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
 
 
 def approx_frequent_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return frequent_titles(raw_items(spark, source_dir))
+    return frequent_titles(item_ids(spark, source_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC session time (dates of instants are UTC),
 # adaptive execution (coalescing small shuffles, splitting skewed ones), RocksDB state
 # for streams, removal of checkpoint files once their data is no longer referenced,
+# JSON objects that repeat a key stay readable,
 # and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +26,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.text_dates import truncate_strings
 from cinelake.schemas import MAX_TEXT_CHARS
+from cinelake.sources.tables import read_silver
 
 # Declared text widths of the warehouse tables.
 WAREHOUSE_COLUMN_TYPES = ("title VARCHAR(2000), original_title VARCHAR(2000), "
@@ -44,6 +45,11 @@ def warehouse_rows(silver_movies: DataFrame, silver_series: DataFrame) -> DataFr
                          .select(F.lit("silver_series").alias("table_name"), "*")))
 
 
+def warehouse_load_prepared(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows that ``warehouse_load`` writes, without a database."""
+    return warehouse_rows(read_silver(spark, source_dir, "movies"), read_silver(spark, source_dir, "series"))
+
+
 def load_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
                column_types: str = WAREHOUSE_COLUMN_TYPES, truncate: bool = False,
                batchsize: int = 10_000, num_partitions: int | None = None) -> int:

@@ -63,6 +63,9 @@ def fetch_page(base_url: str, endpoint: str, language: str, page: int, api_key_e
                     return resp.read().decode("utf-8")
             except (urllib.error.URLError, TimeoutError) as exc:
                 last = exc
+                # Other client errors (a wrong key, an unknown page) don't go away by waiting.
+                if isinstance(exc, urllib.error.HTTPError) and 400 <= exc.code < 500 and exc.code not in (408, 429):
+                    break
                 time.sleep(min(2 ** attempt, 30))
         # The URL carries the key: report the endpoint and page only.
         raise RuntimeError(f"fetching {endpoint} page {page} failed: {type(last).__name__}")

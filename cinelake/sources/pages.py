@@ -53,6 +53,25 @@ def current_versions(pages: DataFrame, columns: Sequence[str] | None = None) ->
             .select("file_path", *[F.col(f"_v.{c}").alias(c) for c in out]))
 
 
+def current_facts(pages: DataFrame, **facts: Column) -> DataFrame:
+    """Current page versions with facts drawn from their payload instead of the payload.
+
+    Facts are computed per version, before the current one is chosen, so page texts are
+    never shuffled. Superseded versions are parsed too; they are few.
+    """
+    narrow = pages.select("file_path", *PAGE_META, *[fact.alias(name) for name, fact in facts.items()])
+    return current_versions(narrow, [*PAGE_META, *facts])
+
+
+def current_item_ids(pages: DataFrame) -> DataFrame:
+    """``position`` and 64-bit ``id`` of every item of every current page, with page
+    metadata: what ``typed_items`` reads as id, without shuffling page texts."""
+    ids = F.transform(results_array(F.col("payload")), lambda item: J.as_integer(J.json_member(item, "id")))
+    keep = ["snapshot_date", "entity", "list_name", "page", "fetched_at"]
+    return (current_facts(pages, ids=ids).select(*keep, F.posexplode("ids").alias("_pos", "id"))
+            .select(*keep, (F.col("_pos") + 1).alias("position"), "id"))
+
+
 def results_array(payload: Column) -> Column:
     """``payload.results`` as ARRAY<VARIANT>; null for invalid JSON or a missing or
     non-array ``results``."""

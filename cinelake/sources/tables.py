@@ -20,7 +20,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw landed page versions: one row per stored version of a page object."""
+    """Raw landed page versions: one row per stored version of a page object.
+
+    Pages may repeat a key inside an object; the session is told to keep the last value
+    instead of rejecting the page.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, source_dir, "feed_pages")
 
 

@@ -124,9 +124,8 @@ def clean_catalog(spark: SparkSession, source_dir: str, base: str,
         # Dates touched by this batch: re-clean them from the current raw layer.
         raw = read_raw_layer(spark, layer).join(dates, "snapshot_date", "left_semi")
         rows = backfill_catalog(raw, current=True).withColumnRenamed("id", "content_id")
-        # Versions are only ever added, so a date never loses a list: replacing the
-        # touched dates' partitions and rebuilding the catalogue is the whole update.
-        apply_catalog_dates(rows, dated, catalog)
+        # A page landed again as an error body can leave a date without rows.
+        apply_catalog_dates(rows, dated, catalog, [r.snapshot_date for r in dates.collect()])
 
     _run(stream.writeStream.foreachBatch(apply), f"{base}/checkpoint")
 

@@ -23,8 +23,7 @@ ROW = st.tuples(st.sampled_from(["movie", "series"]), st.integers(1, 60),
 def test_number_rows_matches_window(spark, rows):
     df = spark.createDataFrame(rows, "g string, id int, a double, b double")
     order = [F.col("a").desc_nulls_first(), F.col("b").desc_nulls_first(), F.col("id").asc()]
-    got = {(r.g, r.id): r.rank for r in number_rows(df, ["g"], order, "rank", num_partitions=5,
-                                                     expected_groups=2).collect()}
+    got = {(r.g, r.id): r.rank for r in number_rows(df, ["g"], order, "rank", num_partitions=5).collect()}
     w = Window.partitionBy("g").orderBy(*order)
     want = {(r.g, r.id): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want

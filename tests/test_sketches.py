@@ -23,8 +23,12 @@ def test_distinct_titles_within_five_percent(spark, data_root, folder):
              .agg(F.count_distinct("id").alias("n")).collect()}
     approx = {(r.snapshot_date, r.entity, r.list_name): r.approx_titles
               for r in sketches.approx_distinct_titles_daily(spark, src).collect()}
-    assert approx.keys() == exact.keys()
-    for key, n in exact.items():
+    # A list whose items all lack an id has a row too.
+    lists = {(r.snapshot_date, r.entity, r.list_name) for r in
+             raw_items(spark, src).select("snapshot_date", "entity", "list_name").distinct().collect()}
+    assert approx.keys() == lists
+    for key in lists:
+        n = exact.get(key, 0)
         assert abs(approx[key] - n) <= 0.05 * n, (key, approx[key], n)
 
 
