@@ -1,0 +1,239 @@
+"""Training-data operators against brute force, round trips and held-out accuracy.
+
+All rows are made up here; they include nulls, empty and long texts, ties and copies.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from cinelake.llm import (common, embedding_duplicates, html_text, mixing, packing, personal_data, simhash,
+                          token_counts, token_file, topk, toxicity)
+
+WORDS = "der die das and the of que para con alpha beta gamma delta omega".split()
+
+
+def make_texts(n: int, seed: int) -> list[str | None]:
+    random = np.random.default_rng(seed)
+    texts = [" ".join(random.choice(WORDS, random.integers(1, 60))) for _ in range(n)]
+    copies = [texts[0] + " end", texts[0], texts[0], texts[1].upper()]
+    return texts + copies + [None, "", " \n ", "word " * 30_000, "a\x1cb   c, été!"]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    rows = [(i, text, None if i % 11 == 0 else f"s{i % 3}", "x") for i, text in enumerate(make_texts(120, 1))]
+    return spark.createDataFrame(rows, "doc_id long, text string, source string, size string").repartition(3)
+
+
+def collected(df, key="doc_id"):
+    return {row[key]: row for row in df.collect()}
+
+
+def test_components_match_union_find(spark):
+    random = np.random.default_rng(2)
+    edges = [*map(tuple, random.integers(0, 300, (220, 2)).tolist()), *((i, i + 1) for i in range(400, 450)), (7, 7)]
+    root = {n: n for edge in edges for n in edge}
+
+    def find(n):
+        while root[n] != n:
+            n = root[n]
+        return n
+
+    for a, b in edges:
+        a, b = sorted((find(a), find(b)))
+        root[b] = a
+    found = {r.node: r.component for r in common.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert all(found.get(n, n) == find(n) for n in root)
+    assert not common.connected_components(spark.createDataFrame([], "a long, b long")).collect()
+
+
+def test_mix_comes_near_its_targets(docs):
+    found = mixing.mix_sources(docs, [3, 1, 2], 1.5).join(docs.select("doc_id", "source"), "doc_id")
+    rows = found.collect()
+    assert len(rows) == docs.count() and all(r.taken <= 2 * r["size"] for r in rows)
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r["size"] for r in own)
+    assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
+    repeated = mixing.repeat_documents(docs, [3, 1, 2], 1.5)
+    assert repeated.columns == docs.columns and repeated.count() == sum(r.copies for r in rows)
+    assert not mixing.mix_sources(docs.limit(0), [3, 1, 2], 1.5).collect()
+
+
+def test_packing_keeps_all_and_respects_conflicts(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, int(random.integers(0, 250)), f"s{i % 2}", None if i % 5 == 0 else int(random.integers(0, 40))) for i in range(900)]
+    rows += [(2000, 1000, None, 1), (2001, None, "s0", 1)] + [(3000, 7, "s0", 99)] * 20
+    sizes = spark.createDataFrame(rows, "doc_id long, size int, source string, cluster long")
+    found = packing.pack_sequences(sizes, 300, max_per_source=3).toPandas()
+    assert found.groupby("doc_id").length.sum().to_dict() == {k: sum(r[1] or 0 for r in rows if r[0] == k) for k in {r[0] for r in rows}}
+    placed = found.dropna(subset="sequence").merge(sizes.drop("size").distinct().toPandas(), on="doc_id")
+    for _, group in placed.groupby("sequence"):
+        group = group.sort_values("sequence_start")
+        assert (group.sequence_start + group.length).max() <= 300
+        assert (group.sequence_start.to_numpy()[1:] >= (group.sequence_start + group.length).to_numpy()[:-1]).all()
+        assert group.cluster.dropna().is_unique and group.source.value_counts(dropna=False).max() <= 3
+
+
+def test_best_fit_takes_the_tightest_compatible_sequence():
+    items = [(7, 0, 0), (6, 1, 1), (3, 2, 0), (3, 2, 2)]
+    # The first 3 conflicts with the fullest sequence and goes to the next; the second fills it.
+    assert list(packing.best_fit(items, 10, 1)) == [(0, 0), (1, 0), (1, 6), (0, 7)]
+
+
+@pytest.mark.parametrize("paired", [64, 1])
+def test_simhash_links_match_brute_force(spark, monkeypatch, paired):
+    monkeypatch.setattr(simhash, "PAIRED_KEY_ROWS", paired)
+    random = np.random.default_rng(4)
+    prints = list(random.integers(-2**63, 2**63, 40))
+    for _ in range(120):
+        prints.append(int(np.int64(prints[random.integers(len(prints))]) ^ np.int64(1 << int(random.integers(63)))))
+    prints = np.array(sorted(set(map(int, prints))), np.int64)
+    frame = spark.createDataFrame([(i, int(p)) for i, p in enumerate(prints)], "node long, fingerprint long")
+    for bits in (0, 1, 2):
+        near = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= bits
+        want = embedding_duplicates.roots_of(near)
+        found = {r.node: r.component for r in common.connected_components(simhash.link_fingerprints(frame, bits)).collect()}
+        assert [found.get(i, i) for i in range(len(prints))] == want.tolist()
+
+
+def test_simhash_of_odd_texts(docs, spark):
+    rows = collected(simhash.simhash_duplicates(docs))
+    assert rows[120 + 4].fingerprint == rows[120 + 5].fingerprint == 0
+    assert rows[0].component_id == rows[121].component_id == rows[122].component_id == 0
+    assert rows[1].fingerprint == rows[123].fingerprint       # letters' case doesn't matter
+    assert spark.sql("SELECT xxhash64('a b c') h").first().h % 2**64 == simhash.fingerprint("A b  c", 3) % 2**64
+    assert simhash.fingerprint("ab cd " * 9, 3) == simhash.fingerprint("ab cd " * 9, 3)
+
+
+def test_token_files_round_trip(docs, scratch_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    token_file.write_token_files(docs, f"{scratch_dir}/files", path, end_id=1)
+    found = sorted(token_file.read_token_files(docs.sparkSession, f"{scratch_dir}/files").collect(), key=lambda r: r.id)
+    start, texts = 0, collected(docs)
+    assert len(found) == len(texts)
+    for row in found:
+        tokens = np.frombuffer(row.tokens, "<u4").tolist()
+        assert tokens == library.encode(texts[row.id].text or "", add_special_tokens=False).ids + [1] and row.start == start
+        start += len(tokens)
+
+
+def test_numbers_of_all_lengths_round_trip():
+    numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 5], np.uint32)
+    assert (token_file.decode_numbers(*token_file.encode_numbers(numbers), len(numbers)) == numbers).all()
+
+
+def test_token_counts_with_and_without_splicing(docs, monkeypatch):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rows, texts = collected(token_counts.token_counts(docs, path, 4096)), collected(docs)
+    assert all(row.n_tokens == len(library.encode(texts[i].text or "")) for i, row in rows.items())
+    monkeypatch.setattr(token_counts, "CHUNK_CHARS", 90)
+    with open(path, "rb") as file:
+        model = file.read()
+    for text in ["abc def " * 60, "x" * 700, "  " * 200 + "y", "é漢 字" * 90, "ab" * 200 + " c " + "d" * 300]:
+        assert token_counts.count_tokens(text, model) == len(library.encode(text))
+
+
+def test_top_k_matches_brute_force(spark):
+    vectors = np.random.default_rng(5).integers(-3, 4, (200, 6))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1, None, 1, 1, 1, 1]), (902, [1])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    found = topk.top_k(frame.where("vec_id % 20 = 0"), frame, 5).toPandas()
+    for query in range(0, 200, 20):
+        scores = vectors @ vectors[query]
+        order = [i for i in np.lexsort((np.arange(200), -scores)) if i != query][:5]
+        own = found[found.query_id == query].sort_values("rank")
+        assert own.vec_id.tolist() == order and own.score.tolist() == scores[order].tolist()
+
+
+def test_embedding_links_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 20)
+    random = np.random.default_rng(6)
+    base = random.normal(size=(30, 8))
+    vectors = np.concatenate([base, base[random.integers(0, 5, 90)] + random.normal(0, 0.12, (90, 8)), base[:3], base[:3]])
+    rows = [(i, v.tolist(), i % 2) for i, v in enumerate(vectors)]
+    rows += [(500, None, 1), (501, [0.0] * 8, 1), (502, [float("nan")] * 8, 1), (503, vectors[0].tolist(), None)]
+    found = collected(embedding_duplicates.near_embeddings(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), recall=0.99999), "vec_id")
+    unit, label = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.arange(len(vectors)) % 2
+    links = (unit @ unit.T >= 0.93) & (label[:, None] == label)
+    roots = embedding_duplicates.roots_of(links)
+    assert all((found[i].n_links, found[i].component_id) == (links[i].sum() - 1, roots[i]) for i in range(len(vectors)))
+    assert all(found[i].n_links == 0 and found[i].kept for i in range(500, 504))
+
+
+def test_toxicity_on_held_out_texts(spark):
+    random = np.random.default_rng(7)
+    rows = [(i, " ".join([*random.choice(WORDS, 20), *(["nastyword", "vilething"][:1 + i % 2] if i % 4 == 0 else [])]), int(i % 4 == 0))
+            for i in range(600)]
+    frame = spark.createDataFrame(rows + [(900, None, 1), (901, "", None)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(frame, frame.where("doc_id % 3 <> 1"))
+    scores = collected(toxicity.score_toxicity(frame, model))
+    assert all((scores[i].score >= 0.7) == bool(toxic) for i, _, toxic in rows if i % 3 == 1)
+    assert all(0 <= row.score < 0.7 for i, row in scores.items() if i >= 900)
+    assert toxicity.drop_toxic(frame, model, 0.7).count() == sum(r.score < 0.7 for r in scores.values())
+
+
+def test_block_max_search_is_exact():
+    random = np.random.default_rng(8)
+    dense = random.random((700, 12)) * (random.random((700, 12)) < 0.4) + 1e-9
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index = toxicity.BlockMaxIndex([dict(enumerate(v)) for v in dense.tolist()])
+    for query in dense[:20]:
+        want = np.sort(dense @ query)[::-1][:9]
+        assert [s for s, _ in index.nearest(dict(enumerate(query.tolist())), 9)] == pytest.approx(want.tolist())
+
+
+def test_patterns_match_plain_regular_expressions():
+    import random
+    draw = random.Random(9)
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for _ in range(5000):
+        text = "".join(draw.choices("a@.-1 2+5(", k=60))
+        want = []
+        for kind, pattern in plain.items():
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m[0])
+                if {"email": True, "ip": all(int(p) <= 255 for p in m[0].split(".")) if kind == "ip" else True,
+                        "card": 12 <= len(digits) <= 19 and personal_data.passes_luhn(digits or "0"),
+                        "phone": 9 <= len(digits) <= 15}[kind]:
+                    want.append((m.start(), m.end(), kind))
+        assert personal_data.pattern_spans(text) == sorted(want, key=lambda s: (s[0], personal_data.KINDS.index(s[2])))
+
+
+def test_tagger_adds_what_patterns_miss(spark):
+    # Made-up numbers and reserved domains.
+    text = "call (523) 555-1055 or 4465758382889437 4465758382889437, x.y@mail.example.com 10.0.0.1"
+    frame = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "plain words only")], "doc_id long, text string")
+    rows = collected(personal_data.find_personal_data(frame))
+    assert [s.kind for s in rows[1].base] == ["email", "ip"]
+    assert [s.kind for s in rows[1].spans] == ["phone", "card", "card", "email", "ip"]
+    assert not any(rows[i].spans for i in (2, 3, 4))
+    clean = collected(personal_data.redact(frame))
+    assert clean[1].text == "call [PHONE] or [CARD] [CARD], [EMAIL] [IP]" and clean[2].text is None and clean[4].text == "plain words only"
+    ids, labels = personal_data.labelled_windows(300, 77)
+    assert (personal_data.trained_tagger().decode(ids) == labels).mean() > 0.97
+
+
+def test_main_text_of_pages(spark):
+    page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=x>Home</a></nav>"
+            "<article><h1>A &amp; B</h1><p>First  words\n here.<p>Second.</article><div class='comments'><p>Nice one!</p></div>"
+            "<footer>&copy; me</footer></body></html>")
+    rows = collected(html_text.extract_text(spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string"), ["page_id"]), "page_id")
+    assert [rows[i].text for i in (1, 2, 3)] == ["A & B\nFirst words here.\nSecond.", "", ""]
+    labeller, held_out = html_text.trained_labeller(), html_text.labelled_pages(200, 78)
+    exact = sum(labeller.main_text(page) == "\n".join(b.text for b, y in zip(html_text.leaf_blocks(page), labels) if y) for page, labels in held_out)
+    assert exact >= 190
