@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.common import TEXT_BATCH_ROWS
 
 BLOCK_TOKENS = 1 << 21      # a block ends with the document that reaches this
-CACHED_WORDS = 600_000     # words a worker remembers before it starts anew
+CACHED_WORDS = 1_000_000    # words a worker remembers before it starts anew
 #: For each control byte, which of the 4 x 4 bytes of four numbers are stored.
 STORED_BYTES = (np.arange(4) <= (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)[:, :, None]).reshape(256, 16)
 
@@ -50,11 +51,28 @@ def decode_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")[:count]
 
 
+class Growing:
+    """A numpy array that values are appended to."""
+
+    def __init__(self, kind: type):
+        self.held, self.size = np.zeros(1024, kind), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.held):
+            self.held = np.concatenate([self.held[:self.size], np.zeros(max(end, 2 * self.size) - self.size, self.held.dtype)])
+        self.held[self.size:end] = values
+        self.size = end
+
+
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file, each distinct word once.
 
     Only for tokenizers that drop white space and never join text across it; for others,
     ``encode`` hands whole texts to the library. Both ways give the library's ids.
+
+    A word is a core and a tail: "word," is "word" and ",". That gives fewer texts to encode
+    and the same ids, because a run of letters is always a token group of its own.
     """
 
     # Characters that str.split takes for white space and tokenizers don't.
@@ -75,67 +93,72 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat, self.starts, self.lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        self.size = 0
+        self.words: dict[str, int] = {}             # position in cores and tails
+        self.parts: dict[str, int] = {"": 0}        # position in starts and lengths
+        self.cores, self.tails = Growing(np.int32), Growing(np.int32)
+        self.ids, self.starts, self.lengths = Growing(np.uint32), Growing(np.int32), Growing(np.int32)
+        self._add_ids(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def _whole(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
-    def _words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word. Words of letters end in exactly one word-end token, so they
-        are encoded as one text and cut apart there."""
-        out: dict[str, np.ndarray] = {}
-        plain = [w for w in words if w.isalpha()]
-        ids = np.array(self._whole(" ".join(plain)), np.uint32)
+    def _add_ids(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.starts.extend(self.ids.size + np.cumsum(lengths) - lengths)
+        self.lengths.extend(lengths)
+        self.ids.extend(ids)
+
+    def _learn_parts(self, new: list[str]) -> None:
+        """Encode parts. Those of letters end in exactly one word-end token each, so they are
+        encoded as one text and cut apart there."""
+        plain = [part for part in new if part.isalpha()]
+        ids = np.array(self.library.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.is_end[ids]) + 1
         if len(ends) == len(plain) and (not plain or ends[-1] == len(ids)):
-            out.update(zip(plain, np.split(ids, ends)))
-        rest = [w for w in words if w not in out]
-        for word, found in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
-            out[word] = np.array(found.ids, np.uint32)
-        return [out[w] for w in words]
+            self._add_ids(ids, np.diff(ends, prepend=0))
+        else:
+            plain = []
+        known = set(plain)
+        rest = [part for part in new if part not in known]
+        found = [encoding.ids for encoding in self.library.encode_batch_fast(rest, add_special_tokens=False)]
+        self._add_ids(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int32, len(found)))
+        self.parts.update(zip(plain + rest, range(len(self.parts), len(self.parts) + len(new))))
 
     def _learn(self, new: set[str]) -> None:
-        # "word," is "word" and ",": fewer words to encode, and the same ids, because a
-        # run of letters is always a token group of its own.
-        cores, parts = {}, []
+        cores, tails = [], []
         for word in new:
-            core = word.rstrip(".,!?")
-            core = core if core and core.isalpha() else word
-            tail = word[len(core):]
-            core = core.lower() if core.isascii() else core
-            parts.append((cores.setdefault(core, len(cores)), cores.setdefault(tail, len(cores)) if tail else None))
-        ids = self._words(list(cores))
-        found = [ids[c] if t is None else np.concatenate([ids[c], ids[t]]) for c, t in parts]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.starts.append(self.size + np.cumsum(lengths) - lengths)
-        self.lengths.append(lengths)
-        self.flat.append(np.concatenate(found))
-        self.size += int(lengths.sum())
+            core = word if word.isalpha() else word.rstrip(".,!?")
+            if not core.isalpha():
+                core = word
+            tails.append(word[len(core):])
+            cores.append(core.lower() if core.isascii() else core)
+        unknown = (set(cores) | set(tails)) - self.parts.keys()
+        if unknown:
+            self._learn_parts(list(unknown))
+        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+        self.cores.extend(np.fromiter(map(self.parts.__getitem__, cores), np.int32, len(new)))
+        self.tails.extend(np.fromiter(map(self.parts.__getitem__, tails), np.int32, len(new)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.array(self._whole(text), np.uint32) for text in texts]
-        if len(self.known) > CACHED_WORDS:
+        if len(self.words) > CACHED_WORDS:
             self._forget()
         split = [None if self.CONTROLS.search(text) else text.split() for text in texts]
-        new = set().union(*(words for words in split if words)) - self.known.keys()
+        new = set().union(*(words for words in split if words)) - self.words.keys()
         if new:
             self._learn(new)
-        for name in ("flat", "starts", "lengths"):
-            setattr(self, name, [np.concatenate(getattr(self, name))])
-        flat, starts, lengths = self.flat[0], self.starts[0], self.lengths[0]
         out = []
         for text, words in zip(texts, split):
             if words is None:
                 out.append(np.array(self._whole(text), np.uint32))
                 continue
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            n = lengths[at]
-            shift = np.repeat(starts[at] - (np.cumsum(n) - n), n)
-            out.append(flat[shift + np.arange(len(shift))])
+            at = np.fromiter(map(self.words.__getitem__, words), np.int32, len(words))
+            parts = np.stack([self.cores.held[at], self.tails.held[at]], 1).ravel()
+            parts = parts[parts > 0]
+            n = self.lengths.held[parts]
+            at = np.repeat(self.starts.held[parts] - (np.cumsum(n, dtype=np.int32) - n), n)
+            at += np.arange(len(at), dtype=np.int32)
+            out.append(self.ids.held[at])
         return out
 
 
