@@ -2,7 +2,7 @@
 
 Built on ``daily_list_positions`` (one row per date, list and title). Comparisons
 with a list's previous date use a small table of list dates (lists x days, which
-grows with time, not with data volume) and equi-joins on (list, date, id).
+grows with time, not with data volume) and one window per list and title.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.profiling import item_ids, list_ids
 from cinelake.schemas import ITEMS_PER_PAGE
+from cinelake.session import ensure_checkpoint_dir
 from cinelake.sources.pages import TYPED_ITEMS_SQL
 
 LIST = ["entity", "list_name"]
@@ -30,6 +31,12 @@ def daily_list_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     return positions(item_ids(spark, source_dir))
 
 
+def parsed_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positions in a checkpoint, for plans that read them twice: pages are parsed once."""
+    ensure_checkpoint_dir(spark)
+    return positions(item_ids(spark, source_dir)).checkpoint()
+
+
 def list_dates(pos: DataFrame) -> DataFrame:
     """Each list's dates with the previous and next list date."""
     dates = pos.select(*LIST, "snapshot_date").distinct()
@@ -39,19 +46,24 @@ def list_dates(pos: DataFrame) -> DataFrame:
                         F.lead("snapshot_date").over(w).alias("next_snapshot_date"))
 
 
+def last_seen(pos: DataFrame) -> DataFrame:
+    """Positions with their list's neighbouring dates and the title's own: one window per
+    title and list, and a small table of list dates."""
+    w = Window.partitionBy(*LIST, "id").orderBy("snapshot_date")
+    return pos.select("*", F.lag(F.struct("snapshot_date", "list_position")).over(w).alias("_last"),
+                      F.lead("snapshot_date").over(w).alias("_next")).join(
+        list_dates(pos), [*LIST, "snapshot_date"])
+
+
 def movement(pos: DataFrame) -> DataFrame:
-    dated = pos.join(list_dates(pos).select(*LIST, "snapshot_date", "prev_snapshot_date"),
-                     [*LIST, "snapshot_date"], "inner")
-    prev = pos.select(*LIST, F.col("snapshot_date").alias("prev_snapshot_date"), "id",
-                      F.col("list_position").alias("prev_position"))
-    joined = dated.join(prev, [*LIST, "prev_snapshot_date", "id"], "left")
-    return joined.select("snapshot_date", *LIST, "id", "list_position", "prev_snapshot_date",
-                         "prev_position",
-                         (F.col("prev_position") - F.col("list_position")).cast("int").alias("change"))
+    before = F.when(F.col("_last.snapshot_date") == F.col("prev_snapshot_date"), F.col("_last.list_position"))
+    return (last_seen(pos).withColumn("prev_position", before)
+            .select("snapshot_date", *LIST, "id", "list_position", "prev_snapshot_date", "prev_position",
+                    (F.col("prev_position") - F.col("list_position")).cast("int").alias("change")))
 
 
 def rank_movement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return movement(positions(item_ids(spark, source_dir)))
+    return movement(parsed_positions(spark, source_dir))
 
 
 def life_on_list(pos: DataFrame) -> DataFrame:
@@ -71,27 +83,22 @@ def days_on_list(spark: SparkSession, source_dir: str) -> DataFrame:
 def entries_exits(pos: DataFrame) -> DataFrame:
     """Per list and list date: distinct ids, ids new since the previous list date, ids gone.
 
-    One full outer join of each date's ids with the previous date's ids moved
-    forward to this date.
+    An id that is missing on the list's next date counts there as gone.
     """
-    ids = pos.select(*LIST, "snapshot_date", "id")
-    nexts = list_dates(pos).select(*LIST, "snapshot_date", "next_snapshot_date")
-    moved = (ids.join(nexts, [*LIST, "snapshot_date"], "inner")
-             .where(F.col("next_snapshot_date").isNotNull())
-             .select(*LIST, F.col("next_snapshot_date").alias("snapshot_date"), "id",
-                     F.lit(True).alias("_before")))
-    both = ids.withColumn("_now", F.lit(True)).join(moved, [*LIST, "snapshot_date", "id"], "full")
-    return (both.groupBy("snapshot_date", *LIST)
-            .agg(F.count_if(F.col("_now").isNotNull()).alias("n_titles"),
-                 F.count_if(F.col("_now").isNotNull() & F.col("_before").isNull()).alias("n_entered"),
-                 F.count_if(F.col("_now").isNull()).alias("n_exited"))
-            .where(F.col("n_titles") > 0)
-            .select("snapshot_date", *LIST, F.col("n_titles").cast("long"),
-                    F.col("n_entered").cast("long"), F.col("n_exited").cast("long")))
+    seen = last_seen(pos)
+    entered = F.col("_last").isNull() | (F.col("_last.snapshot_date") != F.col("prev_snapshot_date"))
+    exited = F.col("next_snapshot_date").isNotNull() & ~F.col("_next").eqNullSafe(F.col("next_snapshot_date"))
+    events = F.array(F.struct("snapshot_date", F.lit(1).alias("here"), entered.cast("int").alias("entered"),
+                              F.lit(0).alias("exited")),
+                     F.when(exited, F.struct(F.col("next_snapshot_date").alias("snapshot_date"), F.lit(0).alias("here"),
+                                             F.lit(0).alias("entered"), F.lit(1).alias("exited"))))
+    return (seen.select(*LIST, F.explode(F.array_compact(events)).alias("e")).select(*LIST, "e.*")
+            .groupBy("snapshot_date", *LIST)
+            .agg(F.sum("here").alias("n_titles"), F.sum("entered").alias("n_entered"), F.sum("exited").alias("n_exited")))
 
 
 def list_entries_exits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return entries_exits(positions(item_ids(spark, source_dir)))
+    return entries_exits(parsed_positions(spark, source_dir))
 
 
 def overlap(pos: DataFrame) -> DataFrame:

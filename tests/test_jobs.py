@@ -170,12 +170,44 @@ def test_history_merge_of_new_dates(spark, data_root):
     rows = history.catalog_rows(spark, src)
     dates = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
     early = history.history_versions(rows.where(F.col("snapshot_date").isin(dates[:30])))
-    late = rows.where(F.col("snapshot_date").isin(dates[30:]))
-    merged = history.merge_history(early, late)
+    merged = history.merge_history(early, rows, dates[30:])
     assert _rows(merged) == _rows(history.history_versions(rows))
     # Merging the latest date again changes nothing.
-    again = history.merge_history(merged, rows.where(F.col("snapshot_date") == dates[-1]))
-    assert _rows(again) == _rows(merged)
+    assert _rows(history.merge_history(merged, rows, dates[-1:])) == _rows(merged)
+
+
+def test_history_merge_of_a_corrected_date(spark):
+    from cinelake.plans import history
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+
+    def catalogue(*seen):
+        """Made-up titles: (id, day number, title)."""
+        names = [c for c in history.HISTORY_ATTRS if c != "title"]
+        return spark.createDataFrame([(i, "movie", days[d], t) for i, d, t in seen],
+                                     "content_id long, content_type string, snapshot_date date, title string").select(
+            "*", *[F.lit(None).cast("string").alias(c) for c in names])
+
+    before = catalogue((1, 0, "a"), (1, 1, "b"), (1, 2, "b"), (2, 1, "x"), (3, 0, "k"), (3, 2, "k"))
+    # Day 2 corrected: title 1 never changed on it, title 2 wasn't there, title 3 was, renamed.
+    after = catalogue((1, 0, "a"), (1, 1, "a"), (1, 2, "b"), (3, 0, "k"), (3, 1, "m"), (3, 2, "k"))
+    merged = history.merge_history(history.history_versions(before), after, [days[1]])
+    got = sorted((r.content_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.title) for r in merged.collect())
+    assert got == [(1, 1, 3, "a"), (1, 3, None, "b"), (3, 1, 2, "k"), (3, 2, 3, "m"), (3, 3, None, "k")]
+
+
+def test_list_movement_worked_by_hand(spark):
+    from cinelake.plans import lists
+    day = [None] + [dt.date(2026, 1, d) for d in (1, 2, 5)]
+    pos = spark.createDataFrame(
+        [(day[d], "movies", "popular", i, p, 1) for d, i, p in [(1, 7, 1), (1, 8, 2), (2, 8, 1), (3, 7, 3), (3, 8, 4)]],
+        "snapshot_date date, entity string, list_name string, id long, list_position int, n_occurrences long")
+    moved = {(r.snapshot_date.day, r.id): (r.prev_snapshot_date and r.prev_snapshot_date.day, r.prev_position, r.change)
+             for r in lists.movement(pos).collect()}
+    # Title 7 missed a date, so its return has no previous position.
+    assert moved == {(1, 7): (None, None, None), (1, 8): (None, None, None), (2, 8): (1, 2, 1),
+                     (5, 7): (2, None, None), (5, 8): (2, 1, -3)}
+    counts = sorted((r.snapshot_date.day, r.n_titles, r.n_entered, r.n_exited) for r in lists.entries_exits(pos).collect())
+    assert counts == [(1, 2, 2, 0), (2, 1, 0, 1), (5, 2, 1, 0)]
 
 
 def test_staging_views_over_stored_silver(spark, data_root):
