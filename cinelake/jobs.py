@@ -1,4 +1,7 @@
-"""The catalogue's jobs by name, each a function of (spark, source_dir, **params)."""
+"""The catalogue's jobs by name, each a function of (spark, source_dir, **params).
+
+``JOBS`` return a table. ``WRITERS`` write theirs, to places named by their parameters.
+"""
 
 from __future__ import annotations
 
@@ -75,3 +78,12 @@ JOBS = {
     "stream_ingestion_counts": streams.stream_ingestion_counts,
     "stream_page_contract_alerts": streams.stream_page_contract_alerts,
 }
+
+WRITERS = {
+    "fetch_and_refresh": refresh.fetch_and_refresh,
+    "load_silver": silver.load_silver,
+    "publish_staging": staging.publish_staging,
+    "publish_marts": marts.publish_marts,
+    "merge_title_history": history.merge_title_history,
+    "retain_raw_layer": bronze.retain_raw_layer,
+}

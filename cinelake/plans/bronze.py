@@ -231,6 +231,12 @@ def write_retained_layer(pages: DataFrame, as_of, path: str, days: int = RAW_RET
     write_partitioned(retained_versions(pages, as_of, days), path, ["snapshot_date", "entity", "list_name"])
 
 
+def retain_raw_layer(spark: SparkSession, source_dir: str, path: str, as_of=None) -> None:
+    """Write the stored pages without expired versions to ``path``; ``as_of`` as in ``raw_retention``."""
+    pages = read_feed_pages(spark, source_dir)
+    write_retained_layer(pages, as_of or latest_snapshot_date(pages), path)
+
+
 # ---------------------------------------------------------------- gaps
 
 def page_gaps(pages: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ with ``Observation`` on the writes themselves, without a second pass.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import hashlib
 import logging
 
@@ -31,7 +32,8 @@ from cinelake.plans.silver import (CLEAN_MOVIES_SQL, CLEAN_SERIES_SQL, clean_ent
 from cinelake.plans.staging import publish_staging_view
 from cinelake.session import shared_dir
 from cinelake.sinks.tables import save_table
-from cinelake.sources.tables import read_feed_pages
+from cinelake.sources.feed_source import ingest
+from cinelake.sources.tables import read_feed_pages, read_feeds, table_path
 
 log = logging.getLogger("cinelake.refresh")
 
@@ -121,6 +123,16 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date=None,
     return run_daily_refresh(spark, source_dir, run_date, warehouse_dir).top_content
 
 
+def fetch_and_refresh(spark: SparkSession, source_dir: str, base_url: str, warehouse_dir: str,
+                      run_date=None) -> dict[str, int]:
+    """Fetch ``run_date``'s pages (default: today, UTC) of all ``feeds``, land them under
+    ``warehouse_dir`` and refresh its tables from them; returns the rows loaded per table."""
+    day = resolve_date(run_date or dt.datetime.now(dt.timezone.utc).date())
+    landing = f"{warehouse_dir.rstrip('/')}/landing"
+    ingest(spark, read_feeds(spark, source_dir), base_url, day, table_path(landing, "feed_pages"))
+    return run_daily_refresh(spark, landing, day, warehouse_dir).rows_loaded
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL: the refreshed top-content mart for the latest date.
 

@@ -20,14 +20,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.text_dates import cut_text, strict_date
 from cinelake.operators.dedup import first_per_key
 from cinelake.schemas import (ENTITY_CONTENT_TYPE, LIST_PRIORITY, MAX_TEXT_CHARS, MIN_VOTES,
                               SILVER_MOVIE_COLUMNS, SILVER_SERIES_COLUMNS)
-from cinelake.sinks.tables import write_partitioned
+from cinelake.sinks.tables import write_partitioned, write_sorted
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CLEAN_ITEMS_SQL, LIST_PRIORITY_SQL, strict_date_sql
 from cinelake.sources.tables import read_feed_pages
@@ -202,13 +202,12 @@ def backfill_catalog(pages: DataFrame, current: bool = False) -> DataFrame:
 
 
 def load_silver(spark: SparkSession, source_dir: str, entity: str, path: str, run_date=None) -> int:
-    """Replace the silver table of ``entity`` at ``path`` with ``run_date``'s clean rows;
-    returns the rows loaded, counted on the write itself."""
+    """Replace the silver table of ``entity`` at ``path`` with ``run_date``'s clean rows,
+    sorted by release date and rating; returns the rows loaded, from the files' footers."""
     pages = read_feed_pages(spark, source_dir)
     rows = clean_entity(pages, entity, run_date or latest_snapshot_date(pages))
-    obs = Observation(f"silver_{entity}")
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    write_sorted(rows, path, ["release_date", "vote_average"])
+    return spark.read.parquet(path).count()
 
 
 def write_backfill(df: DataFrame, path: str, dates: Iterable[dt.date] = ()) -> None:

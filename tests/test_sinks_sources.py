@@ -12,7 +12,8 @@ from cinelake.plans import silver
 from cinelake.sinks.tables import create_typed_table, load_into, save_table, write_partitioned, write_sorted
 from cinelake.sinks.warehouse import warehouse_rows
 from cinelake.sources.feed_source import ingest
-from fixtures import FEEDS_ROWS, FEEDS_SCHEMA, RUN_DATE, golden_pages, item, page_payload, write_tables
+from fixtures import (FEEDS_ROWS, FEEDS_SCHEMA, RUN_DATE, golden_pages, item, page_payload, page_row,
+                      write_tables)
 
 
 def test_partitioned_write_replaces_only_its_dates(spark, scratch_dir):
@@ -169,3 +170,62 @@ def test_job_writers_round_trip(spark, data_root, scratch_dir):
     expired = bronze.raw_retention(spark, src, as_of).where("expired")
     assert kept.count() == pages.count() - pages.join(expired.select("file_path", "version_id"),
                                                       ["file_path", "version_id"], "left_semi").count()
+
+
+def test_http_fetch(monkeypatch):
+    """A page is asked for with language, page and key; only passing faults are tried again."""
+    import io
+    import urllib.error
+    import urllib.request
+
+    import pytest
+    from cinelake.sources import feed_source
+    asked, answers = [], []
+
+    def answer(url, timeout):
+        asked.append(url)
+        found = answers.pop(0)
+        if isinstance(found, int):
+            raise urllib.error.HTTPError(url, found, "made up for the test", None, None)
+        return io.BytesIO(found.encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    monkeypatch.setattr(feed_source.time, "sleep", lambda seconds: None)
+    monkeypatch.setenv("CATALOG_API_KEY", "made-up-key")
+
+    def fetch():
+        return feed_source.fetch_page("https://catalog.invalid/3/", "/movie/popular", "fr-FR", 2, "CATALOG_API_KEY",
+                                      timeout=1, retries=2)
+
+    answers[:] = [503, '{"title": "Été"}']
+    assert fetch() == '{"title": "Été"}'
+    assert asked == ["https://catalog.invalid/3/movie/popular?language=fr-FR&page=2&api_key=made-up-key"] * 2
+    answers[:] = [404, "never asked for"]
+    with pytest.raises(RuntimeError):
+        fetch()
+    assert answers == ["never asked for"]
+
+
+def test_fetch_and_refresh(spark, tmp_path):
+    """One run takes the service's pages to silver and marts."""
+    from cinelake.plans.refresh import fetch_and_refresh
+    from fixtures import GOLDEN
+    service = tmp_path / "service"
+    for _, entity, list_name, endpoint, *_ in FEEDS_ROWS:
+        os.makedirs(f"{service}{endpoint}", exist_ok=True)
+        for page in (1, 2, 3):
+            found = [item(entity, row) for row in GOLDEN[entity, list_name]] if page == 1 else []
+            (service / endpoint.lstrip("/") / f"page_{page}.json").write_text(page_payload(found, page), encoding="utf-8")
+    folder = write_tables(spark, str(tmp_path / "tables"), [], None)
+    loaded = fetch_and_refresh(spark, folder, f"file://{service}", str(tmp_path / "warehouse"), "2026-05-06")
+    assert loaded == {"silver_movies": 7, "silver_series": 3}
+    top = spark.read.parquet(f"{tmp_path}/warehouse/mart/fct_top_content")
+    assert {r.content_id for r in top.where("content_type = 'series'").collect()} == {1, 3}
+
+
+def test_raw_layer_without_expired_versions(spark, tmp_path):
+    from cinelake.plans.bronze import retain_raw_layer
+    old, new = RUN_DATE - dt.timedelta(days=90), RUN_DATE - dt.timedelta(days=89)
+    folder = write_tables(spark, str(tmp_path), [page_row("movies", "popular", "{}", day=day) for day in (old, new, RUN_DATE)])
+    retain_raw_layer(spark, folder, f"{folder}/kept")
+    assert {r[0] for r in spark.read.parquet(f"{folder}/kept").select("snapshot_date").collect()} == {new, RUN_DATE}
