@@ -5,8 +5,8 @@
 
 from __future__ import annotations
 
-from cinelake.plans import (audit, bronze, history, lists, marts, profiling, quality, refresh,
-                            silver, sketches, staging)
+from cinelake.plans import (audit, bronze, corrections, genres, history, lists, marts, profiling, quality,
+                            refresh, repair, silver, sketches, staging)
 from cinelake.sinks import warehouse
 from cinelake.streaming import jobs as streams
 
@@ -67,6 +67,11 @@ JOBS = {
     "not_null_failing_rows": quality.not_null_failing_rows,
     "unique_failing_rows": quality.unique_failing_rows,
     "language_code_audit": quality.language_code_audit,
+    "genre_share_daily": genres.genre_share_daily,
+    "silver_provenance": corrections.silver_provenance,
+    "late_load_corrections": corrections.late_load_corrections,
+    "repair_silver_tables": repair.repair_silver_tables,
+    "publish_models": refresh.publish_models,
     "warehouse_load_prepared": warehouse.warehouse_load_prepared,
     # sketches
     "approx_distinct_titles_daily": sketches.approx_distinct_titles_daily,
@@ -85,5 +90,8 @@ WRITERS = {
     "publish_staging": staging.publish_staging,
     "publish_marts": marts.publish_marts,
     "merge_title_history": history.merge_title_history,
+    "publish_genre_share": genres.publish_genre_share,
+    "correct_silver": corrections.correct_silver,
+    "replace_silver_tables": repair.replace_silver_tables,
     "retain_raw_layer": bronze.retain_raw_layer,
 }

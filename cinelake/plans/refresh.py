@@ -10,8 +10,8 @@
    marts as tables in namespace ``mart``.
 
 Every write replaces its target, so running a date twice, or again after a stop at
-any step, leaves the same tables and returns the same rows. Row counts are taken
-with ``Observation`` on the writes themselves, without a second pass.
+any step, leaves the same tables and returns the same rows. Row counts
+come from the footers of the written files.
 """
 
 from __future__ import annotations
@@ -21,17 +21,18 @@ import datetime as dt
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.plans.bronze import ingestion_counts, raw_layer, write_raw_layer
-from cinelake.plans.marts import language_share, stack_content, top_content
-from cinelake.plans.quality import silver_tests
+from cinelake.plans.marts import (DIM_LANGUAGES_SQL, FCT_TOP_CONTENT_SQL, language_share, stack_content,
+                                  top_content)
+from cinelake.plans.quality import SILVER_QUALITY_TESTS_SQL, silver_quality_tests, silver_tests
 from cinelake.plans.silver import (CLEAN_MOVIES_SQL, CLEAN_SERIES_SQL, clean_entity,
                                    latest_snapshot_date, resolve_date)
-from cinelake.plans.staging import publish_staging_view
+from cinelake.plans.staging import STG_MOVIES_SQL, STG_SERIES_SQL, publish_staging, publish_staging_view
 from cinelake.session import shared_dir
-from cinelake.sinks.tables import save_table
+from cinelake.sinks.tables import save_table, write_sorted
 from cinelake.sources.feed_source import ingest
 from cinelake.sources.tables import read_feed_pages, read_feeds, table_path
 
@@ -59,12 +60,6 @@ def default_warehouse(spark: SparkSession, source_dir: str) -> str:
     return f"{shared_dir(spark)}/cinelake/warehouse/{tag}"
 
 
-def _write_counted(df: DataFrame, path: str, name: str) -> int:
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
-
-
 def run_daily_refresh(spark: SparkSession, source_dir: str, run_date=None,
                       warehouse_dir: str | None = None) -> RefreshResult:
     pages = read_feed_pages(spark, source_dir)
@@ -89,7 +84,8 @@ def run_daily_refresh(spark: SparkSession, source_dir: str, run_date=None,
     rows_loaded = {}
     for entity, table in (("movies", "silver_movies"), ("series", "silver_series")):
         silver = clean_entity(landed, entity, day, check=False)
-        rows_loaded[table] = _write_counted(silver, f"{wh}/silver/{table}", table)
+        write_sorted(silver, f"{wh}/silver/{table}", ["release_date", "vote_average"])
+        rows_loaded[table] = spark.read.parquet(f"{wh}/silver/{table}").count()
     log.info("rows loaded: %s", rows_loaded)
     movies = spark.read.parquet(f"{wh}/silver/silver_movies")
     series = spark.read.parquet(f"{wh}/silver/silver_series")
@@ -133,7 +129,57 @@ def fetch_and_refresh(spark: SparkSession, source_dir: str, base_url: str, wareh
     return run_daily_refresh(spark, landing, day, warehouse_dir).rows_loaded
 
 
+MODELS = [("staging", "view", "stg_movies"), ("staging", "view", "stg_series"),
+          ("mart", "table", "fct_top_content"), ("mart", "table", "dim_languages")]
+
+
+def _model_counts(spark: SparkSession) -> list[tuple[str, str, str, int]]:
+    """``MODELS`` with the number of rows read back from each."""
+    return [(*model, spark.table(f"{model[0]}.{model[2]}").count()) for model in MODELS]
+
+
+def fetch_to_marts(spark: SparkSession, feeds: DataFrame, base_url: str, warehouse_dir: str, run_date,
+                   max_pages: int | None = None) -> DataFrame:
+    """Fetch one date's pages of all ``feeds``, land them, refresh all tables from them, and
+    report the rows of each stage: ``stage``, ``name``, ``n_rows``.
+
+    A page that can't be fetched stops the run before anything is landed, a failed data
+    test before the marts change. Every write replaces its target, so a rerun agrees.
+    """
+    day, landing = resolve_date(run_date), f"{warehouse_dir.rstrip('/')}/landing"
+    ingest(spark, feeds, base_url, day, table_path(landing, "feed_pages"), max_pages)
+    result = run_daily_refresh(spark, landing, day, warehouse_dir)
+    rows = [("landed", r.feed_key, result.items_per_list.get(r.feed_key, 0)) for r in feeds.select("feed_key").collect()]
+    rows += [("silver", name, n) for name, n in result.rows_loaded.items()]
+    rows += [(stage, name, n) for stage, _, name, n in _model_counts(spark)]
+    return spark.createDataFrame(rows, "stage string, name string, n_rows bigint")
+
+
+def publish_models(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the staging views and both marts from the stored silver tables, then run the
+    data tests. One row per model and test: ``kind``, ``name``, ``n_rows`` (a test's
+    failures) and ``passed`` (null for models). A failed test withdraws no model."""
+    location = f"{warehouse_dir or default_warehouse(spark, source_dir)}/models"
+    movies, series = (spark.table(name) for name in publish_staging(spark, source_dir))
+    content = stack_content(movies, series)
+    save_table(top_content(content), "fct_top_content", "mart", f"{location}/fct_top_content")
+    save_table(language_share(content), "dim_languages", "mart", f"{location}/dim_languages")
+    models = spark.createDataFrame([(kind, name, n, None) for _, kind, name, n in _model_counts(spark)],
+                                   "kind string, name string, n_rows bigint, passed boolean")
+    tests = silver_quality_tests(spark, source_dir).select(
+        F.lit("test").alias("kind"), F.concat_ws(".", "table_name", "column_name", "check_name").alias("name"),
+        F.col("failures").alias("n_rows"), "passed")
+    return models.unionByName(tests)
+
+
 # ---------------------------------------------------------------------------
+# DuckDB SQL: each published model's rows, and the failures of the six data tests.
+PUBLISH_MODELS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{kind}' AS kind, '{name}' AS name, count(*) AS n_rows, CAST(NULL AS BOOLEAN) AS passed FROM ({sql})"
+     for (_, kind, name), sql in zip(MODELS, [STG_MOVIES_SQL, STG_SERIES_SQL, FCT_TOP_CONTENT_SQL, DIM_LANGUAGES_SQL])]
+    + [f"SELECT 'test', concat_ws('.', table_name, column_name, check_name), failures, passed FROM ({SILVER_QUALITY_TESTS_SQL})"])
+
+
 # DuckDB SQL: the refreshed top-content mart for the latest date.
 
 def _refresh_sql() -> str:

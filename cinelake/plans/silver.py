@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.text_dates import cut_text, strict_date
@@ -67,10 +67,14 @@ def clean_items(pages: DataFrame, current: bool = False) -> DataFrame:
     return P.typed_items(items, id_bits=32, columns=ITEM_FIELDS)
 
 
+def item_priority() -> list[Column]:
+    """Order in which the dedup prefers an id's items: popular first, then page, then position."""
+    return [P.list_priority(F.col("list_name")), F.col("page"), F.col("position")]
+
+
 def dedup_items(items: DataFrame) -> DataFrame:
-    """One item per (snapshot_date, entity, id): popular first, then page, then position."""
-    priority = [P.list_priority(F.col("list_name")), F.col("page"), F.col("position")]
-    return first_per_key(items, ["snapshot_date", "entity", "id"], priority, ITEM_FIELDS)
+    """One item per (snapshot_date, entity, id), by ``item_priority``."""
+    return first_per_key(items, ["snapshot_date", "entity", "id"], item_priority(), ITEM_FIELDS)
 
 
 def valid_rows(col_id="id", col_title="title", col_votes="vote_count", min_votes=MIN_VOTES):
@@ -174,6 +178,19 @@ def complete_entity_dates(pages: DataFrame) -> DataFrame:
             .where(F.col("_lists") == 2).select("snapshot_date", "entity"))
 
 
+def catalog_pages(pages: DataFrame) -> DataFrame:
+    """Page versions that the clean rule reads: both lists of both entities, on the dates
+    that have both lists of the entity."""
+    known = pages.where(F.col("entity").isin(*ENTITY_CONTENT_TYPE) & F.col("list_name").isin(*LIST_PRIORITY))
+    return known.join(complete_entity_dates(pages), ["snapshot_date", "entity"], "left_semi")
+
+
+def content_type() -> Column:
+    """'movie' or 'series', from the entity."""
+    return (F.when(F.col("entity") == "movies", F.lit(ENTITY_CONTENT_TYPE["movies"]))
+            .otherwise(F.lit(ENTITY_CONTENT_TYPE["series"])))
+
+
 def backfill_catalog(pages: DataFrame, current: bool = False) -> DataFrame:
     """Both entities' backfilled rows stacked under the common schema, with
     ``content_type`` 'movie' or 'series' and ``adult`` null for series.
@@ -182,13 +199,8 @@ def backfill_catalog(pages: DataFrame, current: bool = False) -> DataFrame:
     scanned, versioned, parsed and deduplicated once, and the entity only decides the
     tags at the end. ``current=True`` skips versioning for a raw layer.
     """
-    known = pages.where(F.col("entity").isin(*ENTITY_CONTENT_TYPE))
-    kept = dedup_items(clean_items(known.join(complete_entity_dates(pages),
-                                              ["snapshot_date", "entity"], "left_semi"), current))
-    rows = kept.where(valid_rows())
+    rows = dedup_items(clean_items(catalog_pages(pages), current)).where(valid_rows())
     is_movie = F.col("entity") == "movies"
-    content_type = F.when(is_movie, F.lit(ENTITY_CONTENT_TYPE["movies"])).otherwise(
-        F.lit(ENTITY_CONTENT_TYPE["series"]))
     return rows.select(
         "snapshot_date", F.col("id").cast("int").alias("id"),
         cut_text(F.col("title"), MAX_TEXT_CHARS).alias("title"),
@@ -198,7 +210,7 @@ def backfill_catalog(pages: DataFrame, current: bool = False) -> DataFrame:
         "vote_average", "vote_count", "popularity",
         F.when(is_movie, F.col("adult").cast("int")).alias("adult"),
         cut_text(F.col("original_language"), MAX_TEXT_CHARS).alias("original_language"),
-        F.col("snapshot_date").alias("ingested_at"), content_type.alias("content_type"))
+        F.col("snapshot_date").alias("ingested_at"), content_type().alias("content_type"))
 
 
 def load_silver(spark: SparkSession, source_dir: str, entity: str, path: str, run_date=None) -> int:
