@@ -68,7 +68,7 @@ class Growing:
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file, each distinct word once.
 
-    Only for tokenizers that drop white space and never join text across it; for others,
+    Only for tokenizers that drop white space, never join text across it and ignore case; for others,
     ``encode`` hands whole texts to the library. Both ways give the library's ids.
 
     A word is a core and a tail: "word," is "word" and ",". That gives fewer texts to encode
@@ -86,7 +86,8 @@ class WordTokenizer:
                       if p["type"] == "Split"), {})
         apart = self._whole("it's 1 a")
         self.by_word = split.get("behavior") == "Removed" and bool(split.get("invert")) \
-            and not self._whole(" \n") and apart == self._whole("it's") + self._whole("1") + self._whole("a")
+            and not self._whole(" \n") and apart == self._whole("it's") + self._whole("1") + self._whole("a") \
+            and self._whole("Ab") == self._whole("ab")
         ends = [i for token, i in self.library.get_vocab().items() if token.endswith("</w>")]
         self.is_end = np.zeros(self.library.get_vocab_size() + 1, bool)
         self.is_end[ends] = True
