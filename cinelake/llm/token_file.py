@@ -132,7 +132,7 @@ class WordTokenizer:
                 core = word
             tails.append(word[len(core):])
             cores.append(core.lower() if core.isascii() else core)
-        unknown = (set(cores) | set(tails)) - self.parts.keys()
+        unknown = set(cores).union(tails).difference(self.parts)
         if unknown:
             self._learn_parts(list(unknown))
         self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
@@ -145,7 +145,7 @@ class WordTokenizer:
         if len(self.words) > CACHED_WORDS:
             self._forget()
         split = [None if self.CONTROLS.search(text) else text.split() for text in texts]
-        new = set().union(*(words for words in split if words)) - self.words.keys()
+        new = set().union(*(words for words in split if words)).difference(self.words)
         if new:
             self._learn(new)
         out = []
