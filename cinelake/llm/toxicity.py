@@ -1,19 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over word stems that tell toxic examples from others. A text's
-nearest examples by exact cosine vote with their similarity, and the vote is calibrated on
-the examples themselves. An inverted index keeps each stem's postings in blocks with their
-highest weight, so blocks that can't reach the current k-th similarity are never read.
+Texts become TF-IDF vectors. Word stems that are evidence of toxic examples have a dimension
+each, and all ordinary words share one, so a weak stem counts by how much of a text it makes
+up: one in a long text means little, several in a short one a lot. A text's nearest examples
+by exact cosine vote with their similarity, and the vote is calibrated on the examples
+themselves.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,6 @@ STEM_LETTERS = (4, 6, 9)    # crude stems: a word's first letters, for inflected
 MAX_EXAMPLES = 20_000   # labelled texts that a model is fitted on at most
 MAX_TERMS = 4_000       # stems kept at most, by evidence
 CHANCE_TERMS = 0.05     # stems expected to pass the test of evidence by chance
-MIN_LIFT = 30.0         # times as frequent in toxic examples as in others
-BLOCK_POSTINGS = 64
 
 
 def stems(word: str) -> list[str]:
@@ -37,92 +34,79 @@ def stems(word: str) -> list[str]:
 
 
 class Stems(dict):
-    """Number of a word's most telling stem, or -1; remembers words it has seen."""
+    """Numbers of a word's telling stems, none for ordinary words; remembers words it has seen."""
 
     def __init__(self, terms: list[str]):
         super().__init__()
         self.number = {term: i for i, term in enumerate(terms)}
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) > 500_000:
             self.clear()
-        # Terms are numbered by falling evidence.
-        found = self[word] = min((self.number[s] for s in stems(word) if s in self.number), default=-1)
+        found = self[word] = tuple(self.number[s] for s in stems(word) if s in self.number)
         return found
 
     def counts(self, text: str) -> dict[int, int]:
-        """How often the text has each known stem."""
-        found = Counter(map(self.__getitem__, LETTERS.findall(text.lower())))
-        found.pop(-1, None)
+        """How often the text has each telling stem and, under the next number, ordinary words.
+
+        Texts without telling stems point the same way whatever their length, so they count
+        as one ordinary word.
+        """
+        words = Counter(map(self.__getitem__, LETTERS.findall(text.lower())))
+        ordinary, found = words.pop((), 0), Counter()
+        for terms, n in words.items():
+            for term in terms:
+                found[term] += n
+        if ordinary or not found:
+            found[len(self.number)] = ordinary if found else 1
         return dict(found)
 
 
-@dataclass
-class BlockMaxIndex:
+class CosineIndex:
     """Exact cosine search over unit vectors, given as ``{term: weight}``."""
 
-    vectors: list[dict[int, float]]
-    blocks: dict[int, list[tuple[float, list[tuple[int, float]]]]] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
+    def __init__(self, vectors: list[dict[int, float]]):
+        self.vectors = vectors
         postings: dict[int, list[tuple[int, float]]] = {}
-        for i, vector in enumerate(self.vectors):
+        for i, vector in enumerate(vectors):
             for term, weight in vector.items():
                 postings.setdefault(term, []).append((i, weight))
-        for term, found in postings.items():
-            found.sort(key=lambda p: (-p[1], p[0]))
-            self.blocks[term] = [(found[at][1], found[at:at + BLOCK_POSTINGS])
-                                 for at in range(0, len(found), BLOCK_POSTINGS)]
+        self.postings = {term: (np.array([i for i, _ in found]), np.array([w for _, w in found]))
+                         for term, found in postings.items()}
 
-    def nearest(self, query: dict[int, float], k: int, skip: int = -1) -> list[tuple[float, int]]:
+    def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The k most similar vectors as (similarity, number), ties to smaller numbers."""
-        # Blocks of a term come by falling maximum. An unseen vector can reach at most the
-        # sum of the next blocks' maxima, so search ends when that is below the k-th best.
-        lists = [(weight, self.blocks[term]) for term, weight in query.items() if term in self.blocks]
-        at = [0] * len(lists)
-        top: list[tuple[float, int]] = []
-        seen = {skip}
-        while True:
-            reach = [w * blocks[n][0] if n < len(blocks) else 0.0 for n, (w, blocks) in zip(at, lists)]
-            total = sum(reach)
-            if not total or len(top) == k and total < top[0][0] - 1e-12:
-                return sorted(((s, -i) for s, i in top), key=lambda x: (-x[0], x[1]))
-            best = reach.index(max(reach))
-            for i, _ in lists[best][1][at[best]][1]:
-                if i not in seen:
-                    seen.add(i)
-                    vector = self.vectors[i]
-                    entry = (sum(w * vector.get(t, 0.0) for t, w in query.items()), -i)
-                    if len(top) < k:
-                        heapq.heappush(top, entry)
-                    elif entry > top[0]:
-                        heapq.heapreplace(top, entry)
-            at[best] += 1
+        scores = np.zeros(len(self.vectors))
+        for term, weight in query.items():
+            if term in self.postings:
+                numbers, weights = self.postings[term]
+                scores[numbers] += weight * weights
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        near = near[np.argsort(-scores[near], kind="stable")][:k]
+        return list(zip(scores[near].tolist(), near.tolist()))
 
 
 class ToxicityModel:
     """Labelled examples, ready to score texts. Build it with ``fit_toxicity``."""
 
     def __init__(self, terms: list[str], idf: list[float], examples: list[tuple[int, dict[int, int], int]], k: int):
-        self.k, self.idf = k, idf
+        self.k, self.idf, self.ordinary = k, idf, len(terms)
         self.stems = Stems(terms)
         # Examples with equal vectors become one with all their votes.
         groups: dict[tuple, list[int]] = {}
-        self.blank = [1.0, 1.0]      # labels of examples without any known stem, smoothed
         for example_id, counts, toxic in sorted(examples, key=lambda e: e[0]):
-            if counts:
-                group = groups.setdefault(tuple(sorted(counts.items())), [0, 0, example_id])
-                group[toxic] += 1
-            else:
-                self.blank[toxic] += 1
+            group = groups.setdefault(tuple(sorted(counts.items())), [0, 0, example_id])
+            group[toxic] += 1
         self.groups = list(groups.values())
-        self.index = BlockMaxIndex([self._vector(dict(key)) for key in groups])
+        self.index = CosineIndex([self._vector(dict(key)) for key in groups])
         self.slope, self.shift = 1.0, 0.0
         self._known: dict[tuple, tuple[float, list[int]]] = {}
         self._calibrate()
 
     def _vector(self, counts: dict[int, int]) -> dict[int, float]:
-        raw = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
+        # The shared dimension is as long as the vector of n different words would be.
+        raw = {t: math.sqrt(n) if t == self.ordinary else n * self.idf[t] for t, n in counts.items()}
         norm = math.sqrt(sum(w * w for w in raw.values()))
         return {t: w / norm for t, w in raw.items()}
 
@@ -160,8 +144,6 @@ class ToxicityModel:
     def score(self, text: str) -> tuple[float, list[int]]:
         """Probability that a text is toxic, and the ids of the examples it rests on."""
         counts = self.stems.counts(text)
-        if not counts:
-            return self.blank[1] / sum(self.blank), []
         key = tuple(sorted(counts.items()))
         if key not in self._known:
             if len(self._known) > 100_000:
@@ -206,9 +188,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 15, max_examples:
     base, n = toxic / (toxic + clean), F.col("a") + F.col("b")
     evidence = (F.col("a") * F.log(F.col("a") / (n * base))
                 + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (n * (1 - base)))).otherwise(0))
-    lift = (F.col("a") / toxic) / ((F.col("b") + 0.5) / clean)
     kept = (found.where("a > 0").withColumn("evidence", evidence)
-            .where((F.col("evidence") >= math.log(max(1, found.count()) / CHANCE_TERMS)) & (lift >= MIN_LIFT))
+            .where((F.col("evidence") >= math.log(max(1, found.count()) / CHANCE_TERMS)) & (F.col("a") > n * base))
             .orderBy(F.desc("evidence"), "stem").limit(MAX_TERMS).collect())
     terms = [r["stem"] for r in kept]
     idf = [math.log((1 + toxic + clean) / (1 + r["a"] + r["b"])) + 1 for r in kept]
@@ -231,8 +212,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 15, max_examples:
 def score_toxicity(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) per row.
 
-    Whole texts are read. Null and empty texts, and texts without any known stem, score the
-    share of toxic examples among such texts. Rows that repeat an id are scored each; other
+    Whole texts are read. Null and empty texts score like texts of ordinary words only. Rows that repeat an id are scored each; other
     columns are ignored. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -186,11 +186,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.drop_toxic(frame, model, 0.7).count() == sum(r.score < 0.7 for r in scores.values())
 
 
-def test_block_max_search_is_exact():
+def test_toxicity_weighs_weak_stems_by_use(spark):
+    # Made-up words: "gromblin" is in half the clean texts of one rare language, once, and fills its toxic ones.
+    random = np.random.default_rng(10)
+    rows = []
+    for i in range(900):
+        rare, toxic = i % 4 == 0, i % 12 == 0
+        own = ["gromblin"] * (6 if toxic else i % 8 == 4) if rare else []
+        rows.append((i, " ".join([*random.choice(WORDS, 20), *own]), int(toxic)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = collected(toxicity.score_toxicity(frame, toxicity.fit_toxicity(frame, frame.where("doc_id % 5 <> 1"))))
+    assert all((scores[i].score >= 0.7) == bool(toxic) for i, _, toxic in rows if i % 5 == 1)
+
+
+def test_cosine_search_is_exact():
     random = np.random.default_rng(8)
     dense = random.random((700, 12)) * (random.random((700, 12)) < 0.4) + 1e-9
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    index = toxicity.BlockMaxIndex([dict(enumerate(v)) for v in dense.tolist()])
+    index = toxicity.CosineIndex([dict(enumerate(v)) for v in dense.tolist()])
     for query in dense[:20]:
         want = np.sort(dense @ query)[::-1][:9]
         assert [s for s, _ in index.nearest(dict(enumerate(query.tolist())), 9)] == pytest.approx(want.tolist())
