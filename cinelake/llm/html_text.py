@@ -26,13 +26,17 @@ from cinelake.llm.common import TEXT_BATCH_ROWS
 # Elements whose content is never shown as text, comments, declarations, and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|math)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|annotation(?:-xml)?)\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"      # ends at once
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|annotation-xml|annotation)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+(?:[\"'][^>]*+)?)>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr".split())
+                   "strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes".split())   # any other tag ends the head
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 CLOSED_BY_SIBLING = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 
@@ -69,6 +73,9 @@ def leaf_blocks(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
+        nonlocal hidden
+        if hidden and text.strip():
+            hidden = 0      # text can't stand in a head either
         if text and not hidden:
             parts.append(text)
             linked += len(text) if links else 0
@@ -82,11 +89,11 @@ def leaf_blocks(page: str) -> list[Block]:
             continue
         if tag == "head":
             hidden = not match[2]
-        elif tag == "body":
+        elif tag not in IN_HEAD:
             hidden = 0
         if tag == "a":
             links = not match[2]
-        elif tag == "br":
+        elif tag in ("br", "mtd"):
             add(" ")
         if tag in INLINE or tag == "br":
             continue

@@ -250,3 +250,14 @@ def test_main_text_of_pages(spark):
     labeller, held_out = html_text.trained_labeller(), html_text.labelled_pages(200, 78)
     exact = sum(labeller.main_text(page) == "\n".join(b.text for b, y in zip(html_text.leaf_blocks(page), labels) if y) for page, labels in held_out)
     assert exact >= 190
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<p>One <svg class='x' />two</p><p>Three</p>", ["One two", "Three"]),
+    ("<p>One <svg><path d=x /><text>no</text></svg>two</p>", ["One two"]),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p><math /><p>Next</p>", ["So x=2 holds", "Next"]),
+    ("<head><meta charset=utf-8><title>T</title>\n<p>One<p>Two", ["One", "Two"]),
+    ("<head><title>T</title>One<p>Two", ["One", "Two"]),
+])
+def test_blocks_of_short_forms(page, want):
+    assert [block.text for block in html_text.leaf_blocks(page)] == want
