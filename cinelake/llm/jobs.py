@@ -11,9 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import (embedding_duplicates, html_text, mixing, packing, personal_data, simhash,
-                          token_counts, token_file, topk, toxicity)
-from cinelake.llm.common import read_table
+from cinelake.llm import (contamination, embedding_duplicates, html_text, infilling, mixing, packing, personal_data,
+                          prefix_trie, simhash, token_counts, token_file, topk, toxicity)
+from cinelake.llm.common import read_table, stored
 from cinelake.session import job_dir
 
 SOURCE_WEIGHTS = [3, 1, 2]      # sources in name order take these in turn
@@ -109,6 +109,26 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for infilling between lines: its form, its parts' lengths, and
+    digests of the new text and of the text restored from it."""
+    store = infilling.store_frames(read_table(spark, source_dir, "documents"))
+    return infilling.output_digests(infilling.fill_in_middle(store))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark passages of ten words in every document: words hit, and a digest of the items."""
+    found = contamination.find_contamination(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_items")
+
+
+def conversation_trie(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What conversations share when forks of a group begin with up to eight common turns."""
+    turns = stored(prefix_trie.ordered_turns(read_table(spark, source_dir, "conversations")), "ordered_turns")
+    return prefix_trie.prefix_trie(prefix_trie.graft_starts(turns, F.crc32(F.col("conv").cast("string")) % 9, group=5))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that score below the toxicity limit."""
     return toxicity.drop_toxic(docs, _toxicity_model(docs, source_dir), TOXIC_SCORE)
