@@ -84,13 +84,15 @@ def phrase_matches(index: DataFrame, places: DataFrame, anchors: DataFrame, wind
     lists = index.select("term", "row", F.col("place").alias("at"))
     begun = (anchors.join(lists.withColumnRenamed("term", "first_term"), "first_term")
              .select("item", "version", "row", (F.col("at") - F.col("first")).alias("shift"), "second", "second_term").where("shift >= 0").distinct())
+    # Only the lists that are looked up take part in the joins on places.
+    second = lists.join(anchors.select(F.col("second_term").alias("term")).distinct(), "term", "left_semi")
     met = (begun.withColumn("at", F.col("shift") + F.col("second"))
-           .join(lists.withColumnRenamed("term", "second_term"), ["second_term", "row", "at"])
+           .join(second.withColumnRenamed("term", "second_term"), ["second_term", "row", "at"])
            .select("item", "version", "row", "shift").distinct())
     met = stored(met, "benchmark_candidates")
     equal = (met.join(places.select("item", "version", "place", "term"), ["item", "version"])
              .withColumn("at", F.col("shift") + F.col("place"))
-             .join(lists, ["term", "row", "at"]))
+             .join(lists.join(met.select("row").distinct(), "row", "left_semi"), ["term", "row", "at"]))
     length = places.groupBy("item", "version").agg(F.count("*").alias("length"))
     overlay = Window.partitionBy("row", "item", "version", "shift").orderBy("place")
     full = (equal.join(length, ["item", "version"])
@@ -111,7 +113,8 @@ def near_matches(index: DataFrame, anchors: DataFrame, distance: int) -> DataFra
     one = (anchors.where("first <> second").select("item", "first_term", "second_term").distinct()
            .join(lists.withColumnRenamed("term", "first_term"), "first_term")
            .withColumn("block", F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1))))
-    other = lists.select(F.col("term").alias("second_term"), "row", "block", F.col("at").alias("other"))
+    other = (lists.select(F.col("term").alias("second_term"), "row", "block", F.col("at").alias("other"))
+             .join(anchors.select("second_term").distinct(), "second_term", "left_semi"))
     return (one.join(other, ["second_term", "row", "block"])
             .where((F.abs(F.col("at") - F.col("other")) <= distance) & (F.col("at") != F.col("other")))
             .select("row", "item", "at").distinct()
