@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cinelake.functions import json_values as J
 from cinelake.plans.silver import clean_items, latest_snapshot_date, resolve_date, valid_rows
 from cinelake.operators.skew import attach_key_summary
-from cinelake.schemas import MIN_VOTES
+from cinelake.schemas import ENTITY_CONTENT_TYPE, LIST_PRIORITY, MIN_VOTES
+from cinelake.session import ensure_checkpoint_dir
 from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CLEAN_ITEMS_SQL, LIST_PRIORITY_SQL, RAW_ITEMS_SQL, item_column_sql
@@ -26,6 +27,11 @@ from cinelake.sources.tables import read_feed_pages
 KEY = ["snapshot_date", "entity", "id"]
 
 
+def catalog_lists(pages: DataFrame) -> DataFrame:
+    """Pages of the lists that the clean rules read; others may land beside them."""
+    return pages.where(F.col("entity").isin(*ENTITY_CONTENT_TYPE) & F.col("list_name").isin(*LIST_PRIORITY))
+
+
 def winners(items: DataFrame) -> DataFrame:
     """Per (snapshot_date, entity, id): the (list, page, position) of the kept item and
     the number of items of the key."""
@@ -43,11 +49,13 @@ def quarantine(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     onto many pages is looked up from a broadcast table and its items are spread over
     many tasks, while ordinary keys take a shuffle join.
     """
-    current = P.current_versions(pages)
+    current = P.current_versions(catalog_lists(pages))
     items = P.page_items(current, keep=("snapshot_date", "entity", "list_name", "page"))
     raw_id = J.as_integer(P.item_value(F.col("entity"), "id"), 64)
-    typed = P.typed_items(items.withColumn("raw_id", raw_id), id_bits=32,
-                          columns=["id", "title", "vote_count"])
+    typed = P.typed_items(items.withColumn("raw_id", raw_id), id_bits=32, columns=["id", "title", "vote_count"])
+    # The winners and the join read the items: a checkpoint of the few columns parses pages once.
+    ensure_checkpoint_dir(typed.sparkSession)
+    typed = typed.withColumn("title", F.substring("title", 1, 0)).checkpoint()
     cols = ["snapshot_date", "entity", "list_name", "page", "position", "raw_id"]
     # Items without an id are all dropped for it, whoever wins their group: they skip the
     # join instead of forming one hot null key in it.
@@ -80,7 +88,7 @@ def reconcile(pages: DataFrame, run_date) -> DataFrame:
     One pass: the dedup aggregate also counts the items of each key, so the funnel
     is summed from the per-key rows without a second read.
     """
-    day_pages = pages.where(F.col("snapshot_date") == F.lit(resolve_date(run_date)))
+    day_pages = catalog_lists(pages).where(F.col("snapshot_date") == F.lit(resolve_date(run_date)))
     items = clean_items(day_pages)
     priority = F.struct(P.list_priority(F.col("list_name")).alias("_l"), F.col("page").alias("_pg"),
                         F.col("position").alias("_ps"), "title", "vote_count")
@@ -119,7 +127,8 @@ q AS (SELECT snapshot_date, entity, list_name, page, position,
              {item_column_sql('vote_count', 32)}
       FROM raw_items),
 r AS (SELECT *, row_number() OVER (PARTITION BY snapshot_date, entity, id
-                                   ORDER BY {LIST_PRIORITY_SQL}, page, position) AS rn FROM q),
+                                   ORDER BY {LIST_PRIORITY_SQL}, page, position) AS rn
+      FROM q WHERE list_name IN ('popular', 'top_rated')),
 t AS (SELECT *, CASE WHEN id IS NULL THEN 'null_id' WHEN rn > 1 THEN 'duplicate'
                      WHEN title IS NULL THEN 'null_title'
                      WHEN vote_count IS NULL OR vote_count < {MIN_VOTES} THEN 'low_votes' END AS reason
@@ -132,7 +141,7 @@ d AS (SELECT max(snapshot_date) AS d FROM feed_pages),
 r AS (SELECT *, row_number() OVER (PARTITION BY entity, id ORDER BY {LIST_PRIORITY_SQL}, page, position) AS rn,
              (id IS NOT NULL AND title IS NOT NULL AND vote_count IS NOT NULL
               AND vote_count >= {MIN_VOTES}) AS ok
-      FROM clean_items WHERE snapshot_date = (SELECT d FROM d)),
+      FROM clean_items WHERE snapshot_date = (SELECT d FROM d) AND list_name IN ('popular', 'top_rated')),
 e AS (SELECT * FROM (VALUES ('movies'), ('series')) t(entity))
 SELECT e.entity, count(r.entity) AS n_items, count(*) FILTER (WHERE r.rn > 1) AS n_dedup_dropped,
        count(*) FILTER (WHERE r.rn = 1 AND NOT r.ok) AS n_filter_dropped,

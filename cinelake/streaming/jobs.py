@@ -4,13 +4,13 @@ Page versions are read with the file stream source in landing order; every job
 keeps its progress in a checkpoint under the shared folder, so a restart resumes
 where the last committed micro-batch ended.
 
-* ``land_pages``: upserts each page's current version into the raw layer. A batch
-  rewrites only the (snapshot_date, entity, list_name) partitions it touches, and the
-  merge (latest fetched_at, then greater version_id) is idempotent and order-free,
-  so a replayed batch or an out-of-order arrival changes nothing.
-* ``clean_catalog``: on top of the same raw layer, recomputes the clean rows of the
-  snapshot dates a batch touched, stores them per date, and rebuilds the current
-  catalogue (latest snapshot date wins) from the stored dated rows.
+* ``land_pages``: adds each batch to the raw layer in one step, under its number, so a
+  stop at any point loses nothing and a replayed batch changes nothing. Readers take each
+  page's current version (latest fetched_at, then greater version_id), whatever the order
+  of arrival.
+* ``clean_catalog``: on top of the same raw layer, cleans the snapshot dates a batch
+  touched again and merges the titles that changed there into the current catalogue
+  (latest snapshot date wins).
 * ``ingestion_counts``: streaming dedup of versions, then counts per feed and hourly
   tumbling window of ``fetched_at``; every window is kept, however late a version is.
 * ``contract_alerts``: one alert per distinct failing version, appended through the
@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.bronze import (LAND_RAW_SNAPSHOT_SQL, RAW_LAYER_COLUMNS, contract_failure,
                                    item_count)
-from cinelake.plans.history import CURRENT_CATALOG_UPSERT_SQL, apply_catalog_dates
+from cinelake.plans.catalog_store import CatalogStore
+from cinelake.plans.history import CURRENT_CATALOG_UPSERT_SQL
 from cinelake.plans.silver import backfill_catalog
-from cinelake.session import ensure_checkpoint_dir, job_dir
-from cinelake.sinks.tables import write_partitioned
+from cinelake.session import job_dir
+from cinelake.sinks.versioned import VersionedTable
 from cinelake.sources import pages as P
 from cinelake.sources.tables import feed_key, table_path
 
 RAW_LAYER_SCHEMA = ("file_path string, snapshot_date date, entity string, list_name string, "
                     "page int, fetched_at timestamp, version_id string, payload string")
-RAW_PARTITIONS = ["snapshot_date", "entity", "list_name"]
+MOST_PARTS = 16     # batches that add to a date before its files are merged
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -43,13 +44,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_pages_stream(spark: SparkSession, source_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """``feed_pages`` as a stream of page versions (a dataset folder or a single file)."""
@@ -69,38 +63,37 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------- raw layer upserts
+# ---------------------------------------------------------------- raw layer
 
-def merge_raw_layer(spark: SparkSession, layer_path: str, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of page versions into the raw layer; returns the snapshot dates the
-    batch touched. Only the partitions the batch touches are read and rewritten."""
-    incoming = P.current_versions(batch, RAW_LAYER_COLUMNS).select(*RAW_LAYER_COLUMNS)
-    merged = incoming
-    if _exists(spark, layer_path):
-        ensure_checkpoint_dir(spark)
-        touched = batch.select(*RAW_PARTITIONS).distinct()
-        existing = (spark.read.schema(RAW_LAYER_SCHEMA).parquet(layer_path)
-                    .join(touched, RAW_PARTITIONS, "left_semi"))
-        merged = P.current_versions(existing.unionByName(incoming), RAW_LAYER_COLUMNS) \
-            .select(*RAW_LAYER_COLUMNS)
-        # Pin the merged rows before overwriting the partitions they were read from.
-        merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, layer_path, RAW_PARTITIONS)
-    return batch.select("snapshot_date").distinct()
+def current_layer(spark: SparkSession, layer_path: str) -> VersionedTable:
+    """The streamed raw layer: page versions in the order of their batches, by snapshot date."""
+    return VersionedTable(spark, layer_path, RAW_LAYER_SCHEMA, "snapshot_date")
+
+
+def current_pages(pages: DataFrame) -> DataFrame:
+    return P.current_versions(pages, RAW_LAYER_COLUMNS).select(*RAW_LAYER_COLUMNS)
+
+
+def land_batch(layer: VersionedTable, batch: DataFrame, source: str, batch_id: int) -> None:
+    """Append a batch's page versions. The current version is chosen on reading; superseded
+    ones leave a date's files when enough batches have added to it."""
+    layer.append(current_pages(batch), source, batch_id)
+    layer.compact(current_pages, MOST_PARTS)
 
 
 def read_raw_layer(spark: SparkSession, layer_path: str) -> DataFrame:
-    return spark.read.schema(RAW_LAYER_SCHEMA).parquet(layer_path).select(*RAW_LAYER_COLUMNS)
+    return current_pages(current_layer(spark, layer_path).read())
 
 
 def land_pages(spark: SparkSession, source_dir: str, layer_path: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
     stream = read_pages_stream(spark, source_dir, max_files_per_trigger)
+    layer = current_layer(spark, layer_path)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_raw_layer(spark, layer_path, batch)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_batch(layer, batch, checkpoint, batch_id)
 
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    _run(stream.writeStream.foreachBatch(land), checkpoint)
 
 
 def stream_land_pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,25 +108,29 @@ def stream_land_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_catalog(spark: SparkSession, source_dir: str, base: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Maintain ``base``/raw, ``base``/dated (clean rows per snapshot date) and
-    ``base``/catalog from the page stream."""
+    ``base``/catalog from the page stream.
+
+    A batch cleans the dates that it touches again and merges what changed there into the
+    catalogue. The catalogue is published before the dated rows it was derived from are
+    replaced, so a batch that is repeated after a stop finds the same differences or none.
+    """
     stream = read_pages_stream(spark, source_dir, max_files_per_trigger)
-    layer, dated, catalog = f"{base}/raw", f"{base}/dated", f"{base}/catalog"
+    layer, checkpoint = current_layer(spark, f"{base}/raw"), f"{base}/checkpoint"
+    store = CatalogStore(spark, base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dates = merge_raw_layer(spark, layer, batch)
-        # Dates touched by this batch: re-clean them from the current raw layer.
-        raw = read_raw_layer(spark, layer).join(dates, "snapshot_date", "left_semi")
-        rows = backfill_catalog(raw, current=True).withColumnRenamed("id", "content_id")
-        # A page landed again as an error body can leave a date without rows.
-        apply_catalog_dates(rows, dated, catalog, [r.snapshot_date for r in dates.collect()])
+        days = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
+        land_batch(layer, batch, checkpoint, batch_id)
+        rows = backfill_catalog(current_pages(layer.read(days)), current=True).withColumnRenamed("id", "content_id")
+        store.merge(rows, days, checkpoint, batch_id)
 
-    _run(stream.writeStream.foreachBatch(apply), f"{base}/checkpoint")
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def stream_clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     base = job_dir(spark, "stream_clean_catalog")
     clean_catalog(spark, source_dir, base)
-    return spark.read.parquet(f"{base}/catalog")
+    return CatalogStore(spark, base).read()
 
 
 # ---------------------------------------------------------------- hourly counts

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinelake.plans import bronze, history
+from cinelake.plans.catalog_store import CatalogStore
+from cinelake.sinks.versioned import VersionedTable
 from cinelake.streaming import jobs as streams
+from fixtures import FEED_PAGES_SCHEMA, RUN_DATE, item, page_payload, page_row, write_tables
 
 
 def _split_source(spark, data_root: str, folder: str, parts: int = 4) -> str:
@@ -39,10 +44,49 @@ def test_land_pages_over_batches_and_restart(spark, data_root, scratch_dir):
 def test_clean_catalog_over_batches(spark, data_root, scratch_dir):
     src = _split_source(spark, data_root, f"{scratch_dir}/src", parts=3)
     streams.clean_catalog(spark, src, f"{scratch_dir}/cat", max_files_per_trigger=1)
-    got = spark.read.parquet(f"{scratch_dir}/cat/catalog")
+    got = CatalogStore(spark, f"{scratch_dir}/cat").read()
     assert _rows(got) == _rows(history.current_catalog_upsert(spark, src))
 
 
+@pytest.mark.parametrize("stop_at", [4, 5, 6])
+def test_clean_catalog_restarts_after_a_stop(spark, scratch_dir, monkeypatch, stop_at):
+    """Stopped before any publishing step of a batch, the stream goes on to the same catalogue.
+
+    The made-up pages bring a new day, corrections of an old one that withdraw a title from its
+    first and from its last day, and an emptied date.
+    """
+    days = [RUN_DATE - dt.timedelta(days=n) for n in (2, 1, 0)]
+
+    def page(day, ids, version="v1", hour=6, title="Alpha"):
+        body = page_payload([item("movies", (i, title, "2020-01-05", 8.0, 50, 1.0, "en")) for i in ids]) if ids else "{}"
+        return [page_row("movies", name, body, day=day, version=version, fetched=dt.datetime.combine(days[2], dt.time(hour)))
+                for name in ("popular", "top_rated")]
+
+    batches = [page(days[0], [1, 2, 3]) + page(days[1], [1, 2]), page(days[2], [2, 3]) + page(days[0], [2, 3], "v2", 7, "Beta"),
+               page(days[2], [], "v2", 8) + page(days[1], [2], "v2", 8)]
+    source = f"{scratch_dir}/src"
+    write_tables(spark, source, batches[0])
+    done, publish = [0], VersionedTable.publish
+
+    def stopping(self, *args, **kwargs):
+        done[0] += 1
+        if done[0] == stop_at:
+            raise RuntimeError("stopped before publishing")
+        return publish(self, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "publish", stopping)
+    for number, batch in enumerate(batches):
+        if number:
+            spark.createDataFrame(batch, FEED_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{source}/feed_pages.parquet")
+        try:
+            streams.clean_catalog(spark, source, f"{scratch_dir}/cat")
+        except Exception as error:
+            assert "stopped before publishing" in str(error)
+            streams.clean_catalog(spark, source, f"{scratch_dir}/cat")
+        assert _rows(CatalogStore(spark, f"{scratch_dir}/cat").read()) == _rows(history.current_catalog_upsert(spark, source))
+    assert done[0] > stop_at
+
+
 def test_counts_and_alerts_over_batches(spark, data_root, scratch_dir):
     src = _split_source(spark, data_root, f"{scratch_dir}/src", parts=3)
     streams.ingestion_counts(spark, src, f"{scratch_dir}/counts", max_files_per_trigger=1)
