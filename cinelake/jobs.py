@@ -5,10 +5,11 @@
 
 from __future__ import annotations
 
-from cinelake.plans import (audit, bronze, corrections, genres, history, lists, marts, profiling, quality,
-                            refresh, repair, silver, sketches, staging)
+from cinelake.plans import (audit, bronze, catalog_feed, corrections, genres, history, jumps, lists, marts, periods,
+                            profiling, quality, raw_upkeep, refresh, renumbering, repair, silver, sketches, staging)
 from cinelake.sinks import warehouse
 from cinelake.streaming import jobs as streams
+from cinelake.streaming import overdue
 
 JOBS = {
     # raw layer and page checks
@@ -23,6 +24,7 @@ JOBS = {
     "missing_list_snapshots": bronze.missing_list_snapshots,
     "feed_freshness": bronze.feed_freshness,
     "raw_retention": bronze.raw_retention,
+    "maintain_raw_layer": raw_upkeep.maintain_raw_layer,
     "raw_expired_partitions": bronze.raw_expired_partitions,
     "plan_page_requests": bronze.plan_page_requests,
     "short_pages": bronze.short_pages,
@@ -41,6 +43,7 @@ JOBS = {
     "daily_refresh": refresh.daily_refresh,
     # history and lists
     "current_catalog_upsert": history.current_catalog_upsert,
+    "catalog_change_feed": catalog_feed.catalog_change_feed,
     "title_history_scd2": history.title_history_scd2,
     "catalog_growth_daily": history.catalog_growth_daily,
     "snapshot_diff": history.snapshot_diff,
@@ -48,11 +51,15 @@ JOBS = {
     "vote_growth": history.vote_growth,
     "vote_count_drops": history.vote_count_drops,
     "language_changes": history.language_changes,
+    "popularity_jumps": jumps.popularity_jumps,
+    "renumbered_titles": renumbering.renumbered_titles,
     "daily_list_positions": lists.daily_list_positions,
     "rank_movement": lists.rank_movement,
     "days_on_list": lists.days_on_list,
     "list_entries_exits": lists.list_entries_exits,
     "list_overlap_daily": lists.list_overlap_daily,
+    "list_runs": lists.list_runs,
+    "distinct_titles_by_period": periods.distinct_titles_by_period,
     # profiling, audits, tests
     "item_field_errors": profiling.item_field_errors,
     "item_key_profile": profiling.item_key_profile,
@@ -82,6 +89,7 @@ JOBS = {
     "stream_clean_catalog": streams.stream_clean_catalog,
     "stream_ingestion_counts": streams.stream_ingestion_counts,
     "stream_page_contract_alerts": streams.stream_page_contract_alerts,
+    "overdue_list_alerts": overdue.overdue_list_alerts,
 }
 
 WRITERS = {

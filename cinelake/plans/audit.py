@@ -53,9 +53,10 @@ def quarantine(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     items = P.page_items(current, keep=("snapshot_date", "entity", "list_name", "page"))
     raw_id = J.as_integer(P.item_value(F.col("entity"), "id"), 64)
     typed = P.typed_items(items.withColumn("raw_id", raw_id), id_bits=32, columns=["id", "title", "vote_count"])
-    # The winners and the join read the items: a checkpoint of the few columns parses pages once.
+    # The winners and the join both read the items: a checkpoint of these few columns, with an
+    # empty text for any title, parses pages once.
     ensure_checkpoint_dir(typed.sparkSession)
-    typed = typed.withColumn("title", F.substring("title", 1, 0)).checkpoint()
+    typed = typed.withColumn("title", F.when(F.col("title").isNotNull(), F.lit(""))).checkpoint()
     cols = ["snapshot_date", "entity", "list_name", "page", "position", "raw_id"]
     # Items without an id are all dropped for it, whoever wins their group: they skip the
     # join instead of forming one hot null key in it.

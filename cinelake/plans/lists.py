@@ -118,6 +118,24 @@ def list_overlap_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return overlap(positions(item_ids(spark, source_dir)))
 
 
+def runs(pos: DataFrame) -> DataFrame:
+    """Each title's unbroken runs on a list, over the dates on which the list has any title."""
+    numbered = pos.select(*LIST, "snapshot_date").distinct().select(
+        *LIST, "snapshot_date", F.row_number().over(Window.partitionBy(*LIST).orderBy("snapshot_date")).alias("number"),
+        F.max("snapshot_date").over(Window.partitionBy(*LIST)).alias("latest"))
+    # Within a run, the list's date number and the title's own rise together.
+    own = F.row_number().over(Window.partitionBy(*LIST, "id").orderBy("snapshot_date"))
+    return (pos.join(numbered, [*LIST, "snapshot_date"]).withColumn("run", F.col("number") - own)
+            .groupBy(*LIST, "id", "run")
+            .agg(F.min("snapshot_date").alias("first_date"), F.max("snapshot_date").alias("last_date"), F.count("*").alias("n_dates"),
+                 F.min("list_position").alias("best_position"), F.max("latest").alias("latest"))
+            .select(*LIST, "id", "first_date", "last_date", "n_dates", "best_position", (F.col("last_date") == F.col("latest")).alias("is_open")))
+
+
+def list_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs(parsed_positions(spark, source_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results, used to test the jobs above.
 
@@ -186,3 +204,18 @@ SELECT snapshot_date, entity, count(*) FILTER (WHERE p) AS n_popular,
        count(*) FILTER (WHERE t) AS n_top_rated, count(*) FILTER (WHERE p AND t) AS n_both,
        CAST(count(*) FILTER (WHERE p AND t) AS DOUBLE) / count(*) FILTER (WHERE p OR t) AS jaccard
 FROM per GROUP BY ALL"""
+
+# Unbroken runs: a title's date starts one where the list's date before lacks the title.
+LIST_RUNS_SQL = f"""WITH {POSITIONS_SQL},
+starts AS (
+  SELECT p.*, q.id IS NULL AS starts
+  FROM positions p JOIN list_days d USING (entity, list_name, snapshot_date)
+  LEFT JOIN positions q ON q.entity = p.entity AND q.list_name = p.list_name AND q.id = p.id
+                       AND q.snapshot_date = d.prev_snapshot_date),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY entity, list_name, id ORDER BY snapshot_date) AS run FROM starts)
+SELECT entity, list_name, id, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date, count(*) AS n_dates,
+       min(list_position) AS best_position,
+       max(snapshot_date) = (SELECT max(snapshot_date) FROM list_days l
+                             WHERE l.entity = n.entity AND l.list_name = n.list_name) AS is_open
+FROM numbered n GROUP BY entity, list_name, id, run"""

@@ -58,7 +58,7 @@ def read_pages_stream(spark: SparkSession, source_dir: str,
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -93,7 +93,7 @@ def land_pages(spark: SparkSession, source_dir: str, layer_path: str, checkpoint
     def land(batch: DataFrame, batch_id: int) -> None:
         land_batch(layer, batch, checkpoint, batch_id)
 
-    _run(stream.writeStream.foreachBatch(land), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(land), checkpoint)
 
 
 def stream_land_pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def clean_catalog(spark: SparkSession, source_dir: str, base: str,
         rows = backfill_catalog(current_pages(layer.read(days)), current=True).withColumnRenamed("id", "content_id")
         store.merge(rows, days, checkpoint, batch_id)
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def stream_clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def ingestion_counts(spark: SparkSession, source_dir: str, base: str,
                            F.col("n_versions").cast("long"), F.col("n_items").cast("long"))
         out.write.mode("overwrite").parquet(table)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{base}/checkpoint")
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{base}/checkpoint")
 
 
 def stream_ingestion_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def contract_alerts(spark: SparkSession, source_dir: str, base: str,
               .select("file_path", "version_id", "snapshot_date", "entity", "list_name", "page",
                       "fetched_at", "reason"))
     writer = alerts.writeStream.format("parquet").option("path", f"{base}/alerts")
-    _run(writer, f"{base}/checkpoint")
+    run_to_end(writer, f"{base}/checkpoint")
 
 
 def stream_page_contract_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

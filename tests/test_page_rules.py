@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from cinelake.plans import bronze, silver, sketches
+from cinelake.plans import audit, bronze, silver, sketches
 from cinelake.sinks.tables import write_partitioned
 from cinelake.sources import pages as P
 
@@ -39,6 +39,12 @@ def test_silver_reads_the_two_lists_only(spark):
     assert [r.id for r in silver.clean_entity(pages, "movies", DAY).collect()] == [1]
 
 
+def test_audits_read_the_two_lists_only(spark):
+    pages = feed(spark, ("popular", GOOD), ("top_rated", GOOD), ("upcoming", GOOD))
+    assert [(r.list_name, r.reason) for r in audit.quarantine(pages).collect()] == [("top_rated", "duplicate")]
+    assert [r.n_items for r in audit.reconcile(pages, DAY).orderBy("entity").collect()] == [2, 0]
+
+
 def test_lists_without_ids_keep_their_row(spark):
     pages = feed(spark, ("popular", '{"results": [{"id": null}, {"id": "7"}]}'))
     assert [r.approx_titles for r in sketches.distinct_titles(P.current_item_ids(pages)).collect()] == [0.0]
