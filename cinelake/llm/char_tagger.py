@@ -1,8 +1,8 @@
 """A character-level bidirectional LSTM with CRF transitions, in numpy.
 
 Labels every character of short windows. Training maximises the CRF likelihood of labelled
-windows with Adam; decoding is Viterbi. Everything is computed for a batch of windows at
-once, one time step after the other.
+windows with Adam. Everything is computed for a batch of windows at once, one time step after
+the other. Decoding is Viterbi, over stretches of any length.
 """
 
 from __future__ import annotations
@@ -71,20 +71,48 @@ class CharTagger:
         states = np.concatenate([np.stack([s[-1] for s in ahead]), np.stack([s[-1] for s in back[::-1]])], 2)
         return states @ self.weights["out"] + self.weights["bias"], states, ahead, back
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """Best labels of windows; ``ids`` and the result are (window, character)."""
-        scores = self._emissions(ids.T)[0]
-        move = self.weights["next"]
-        best, came = scores[0], []
-        for emission in scores[1:]:
-            ways = best[:, :, None] + move
-            came.append(ways.argmax(1))
-            best = ways.max(1) + emission
-        label = best.argmax(1)
-        labels = [label]
+    def scores(self, ids: np.ndarray) -> np.ndarray:
+        """Scores of windows' labels, without the transitions: (window, character, label)."""
+        return self._emissions(ids.T)[0].transpose(1, 0, 2)
+
+    def decode(self, scores: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """Best labels of pieces of text, as (piece, character).
+
+        A piece whose ``follows`` is true goes on where the one before ends, and the labels of
+        all such pieces together are the best ones. First, the best way through each piece is
+        found for every pair of labels at its ends, for all pieces at once; then the pieces are
+        joined in order.
+        """
+        move, each = self.weights["next"], np.arange(self.labels)
+        best = np.full((len(scores), self.labels, self.labels), -np.inf, np.float32)     # piece, first label, last label
+        best[:, each, each] = scores[:, 0]
+        came = []
+        for emission in scores.transpose(1, 0, 2)[1:]:
+            ways = best[..., None] + move
+            came.append(ways.argmax(2).astype(np.uint8))
+            best = ways.max(2) + emission[:, None]
+        first, last = np.zeros(len(scores), np.intp), np.zeros(len(scores), np.intp)
+        origins, start = [], 0
+        total = np.zeros(self.labels, np.float32)
+        for piece, ways in enumerate(best):
+            if follows[piece]:
+                joined = total[:, None] + move
+                before = joined.argmax(0)
+                ways = joined.max(0)[:, None] + ways
+            else:
+                before = each
+            origins.append((before, ways.argmax(0)))
+            total = ways.max(0)
+            if piece + 1 == len(best) or not follows[piece + 1]:
+                label = total.argmax()
+                for at in range(piece, start - 1, -1):
+                    before, entry = origins[at]
+                    last[at], first[at] = label, entry[label]
+                    label = before[first[at]]
+                start = piece + 1
+        labels, every = [last], np.arange(len(scores))
         for step in reversed(came):
-            label = step[np.arange(len(label)), label]
-            labels.append(label)
+            labels.append(step[every, first, labels[-1]])
         return np.stack(labels[::-1], 1)
 
     def _gradients(self, ids: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:

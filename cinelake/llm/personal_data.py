@@ -147,17 +147,17 @@ def trained_tagger(examples: int = 5000, steps: int = 250, batch: int = 144, hid
 
 
 def _windows(text: str) -> list[int]:
-    """Starts of overlapping windows over every part of the text that the tagger can mark."""
-    starts: list[int] = []
-    covered = 0
+    """Numbers of the overlapping windows over every part of the text that the tagger can mark.
+    Window n begins at n strides."""
+    numbers: list[int] = []
+    following = 0
     for cue in CUES.finditer(text):
         if len(_digits(cue[0])) >= 4 or AT.search(cue[0]):
-            at = max(covered - STRIDE, cue.start() - STRIDE, 0)
-            while covered < min(len(text), cue.end() + STRIDE) or at + WINDOW <= cue.end():
-                starts.append(at)
-                covered = at + WINDOW
-                at += STRIDE
-    return starts
+            first = max(0, cue.start() - STRIDE) // STRIDE
+            last = (min(len(text), cue.end() + STRIDE) - 1) // STRIDE
+            numbers += range(max(following, first), max(first + 1, last))
+            following = max(following, first + 1, last)
+    return numbers
 
 
 def _plausible(piece: str, kind: str) -> bool:
@@ -172,46 +172,53 @@ def _plausible(piece: str, kind: str) -> bool:
     return 10 <= len(digits) <= 15 and not re.search(r"[^0-9 ().+-]", piece) and len(piece) > len(digits)
 
 
-def tagger_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
-    """Spans that the tagger marks in each text.
+def _labels(texts: list[str], tagger: CharTagger) -> dict[int, list[tuple[int, np.ndarray]]]:
+    """By text, the labels of its pieces of one stride, each with its number.
 
-    Windows overlap by half; where two disagree, the one that has the character further from
-    its edge decides. Equal labels in a row make a span over window borders, however long.
+    A piece lies in up to two windows, and takes each character's scores from the one whose
+    edge is further away. Pieces side by side are decoded as one, over all window borders.
     """
-    places = [(t, start) for t, text in enumerate(texts) for start in _windows(text)]
-    windows: list[list[tuple[int, np.ndarray]]] = [[] for _ in texts]
+    places = [(t, number) for t, text in enumerate(texts) for number in _windows(text)]
+    pieces, scores = [], []
     for at in range(0, len(places), 1024):
         part = places[at:at + 1024]
-        codes = [np.frombuffer(texts[t][s:s + WINDOW].ljust(WINDOW).encode("utf-32-le", "replace"), "<u4") for t, s in part]
-        for (t, start), labels in zip(part, tagger.decode(character_ids(np.stack(codes)))):
-            windows[t].append((start, labels))
-    out = []
-    for text, decoded in zip(texts, windows):
-        found: dict[int, tuple[int, int]] = {}      # position: depth in its window, label
-        if any(labels.any() for _, labels in decoded):
-            for start, labels in decoded:
-                for column, label in enumerate(labels.tolist()):
-                    depth = min(column, WINDOW - 1 - column)
-                    if found.get(start + column, (-1, 0))[0] < depth:
-                        found[start + column] = (depth, label)
-        spans: list[Span] = []
-        begin = last = label = 0
-        for position in [*sorted(found), len(text) + 2]:
-            now = found.get(position, (0, 0))[1]
-            if label and (position != last + 1 or now != label):
-                piece = text[begin:last + 1]
-                start = begin + len(piece) - len(piece.lstrip(" ,.:;"))
-                piece = piece.strip(" ,.:;")
-                if label == 1:      # a name has no spaces
-                    lead = NAME.search(piece)
-                    start, piece = (start + lead.start(), piece[lead.start():]) if lead else (start, piece)
-                if piece and _plausible(piece, KINDS[label - 1]):
-                    spans.append((start, start + len(piece), KINDS[label - 1]))
-                label = 0
-            if now and not label:
-                begin, label = position, now
-            last = position
-        out.append(spans)
+        codes = [np.frombuffer(texts[t][n * STRIDE:n * STRIDE + WINDOW].ljust(WINDOW).encode("utf-32-le", "replace"), "<u4") for t, n in part]
+        for (t, n), window in zip(part, tagger.scores(character_ids(np.stack(codes)))):
+            if pieces and pieces[-1] == (t, n):
+                scores[-1] = np.concatenate([scores[-1][:STRIDE // 2], window[STRIDE // 2:STRIDE]])
+            else:
+                pieces.append((t, n))
+                scores.append(window[:STRIDE])
+            pieces.append((t, n + 1))
+            scores.append(window[STRIDE:])
+    found: dict[int, list[tuple[int, np.ndarray]]] = {}
+    if pieces:
+        follows = np.array([False, *((t, n - 1) == before for before, (t, n) in zip(pieces, pieces[1:]))])
+        for (t, n), labels in zip(pieces, tagger.decode(np.stack(scores), follows)):
+            if labels.any():
+                found.setdefault(t, []).append((n, labels))
+    return found
+
+
+def tagger_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
+    """Spans that the tagger marks in each text: equal labels in a row, however long."""
+    out: list[list[Span]] = [[] for _ in texts]
+    for t, pieces in _labels(texts, tagger).items():
+        text = texts[t]
+        at = np.concatenate([n * STRIDE + np.arange(STRIDE) for n, _ in pieces])
+        labels = np.concatenate([labels for _, labels in pieces])
+        at, labels = at[labels > 0], labels[labels > 0]
+        edges = np.flatnonzero((np.diff(at) != 1) | (np.diff(labels) != 0)) + 1
+        for first, end in zip([0, *edges.tolist()], [*edges.tolist(), len(at)]):
+            begin, kind = int(at[first]), KINDS[labels[first] - 1]
+            piece = text[begin:at[end - 1] + 1]
+            start = begin + len(piece) - len(piece.lstrip(" ,.:;"))
+            piece = piece.strip(" ,.:;")
+            if kind == "email":      # a name has no spaces
+                lead = NAME.search(piece)
+                start, piece = (start + lead.start(), piece[lead.start():]) if lead else (start, piece)
+            if piece and _plausible(piece, kind):
+                out[t].append((start, start + len(piece), kind))
     return out
 
 
@@ -219,7 +226,15 @@ def all_spans(texts: list[str], tagger: CharTagger) -> Iterator[tuple[list[Span]
     """For each text, the pattern spans, and all spans: the tagger's join where they touch none."""
     for text, more in zip(texts, tagger_spans(texts, tagger)):
         base = pattern_spans(text)
-        free = [m for m in more if not any(m[0] < end and start < m[1] for start, end, _ in base)]
+        # Both lists are in order. The furthest end of the pattern spans that begin before a
+        # tagger span's end says whether any of them touches it.
+        free, reach, at = [], 0, 0
+        for span in more:
+            while at < len(base) and base[at][0] < span[1]:
+                reach = max(reach, base[at][1])
+                at += 1
+            if reach <= span[0]:
+                free.append(span)
         yield base, sorted(base + free, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -103,6 +104,12 @@ class WordTokenizer:
     def _whole(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
+    @staticmethod
+    def _is_letters(text: str) -> bool:
+        """Whether a text is letters only, also as the tokenizer sees it. "İ" in lower case, for
+        one, is a letter and a mark, which punctuation behind it joins."""
+        return text.isalpha() and (text.isascii() or unicodedata.normalize("NFC", text).lower().isalpha())
+
     def _add_ids(self, ids: np.ndarray, lengths: np.ndarray) -> None:
         self.starts.extend(self.ids.size + np.cumsum(lengths) - lengths)
         self.lengths.extend(lengths)
@@ -111,7 +118,7 @@ class WordTokenizer:
     def _learn_parts(self, new: list[str]) -> None:
         """Encode parts. Those of letters end in exactly one word-end token each, so they are
         encoded as one text and cut apart there."""
-        plain = [part for part in new if part.isalpha()]
+        plain = [part for part in new if self._is_letters(part)]
         ids = np.array(self.library.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.is_end[ids]) + 1
         if len(ends) == len(plain) and (not plain or ends[-1] == len(ids)):
@@ -128,7 +135,7 @@ class WordTokenizer:
         cores, tails = [], []
         for word in new:
             core = word if word.isalpha() else word.rstrip(".,!?")
-            if not core.isalpha():
+            if not self._is_letters(core):
                 core = word
             tails.append(word[len(core):])
             cores.append(core.lower() if core.isascii() else core)

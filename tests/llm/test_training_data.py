@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -127,6 +128,16 @@ def test_token_files_round_trip(docs, scratch_dir):
         start += len(tokens)
 
 
+def test_token_ids_of_odd_letters():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = token_file.WordTokenizer(file.read())
+    random = np.random.default_rng(12)
+    letters = [*"abXY", *"éÉßİıΐǰ\ufb2e\u0958漢한", *".,!?1-'😀", "\u0307", "\u0301"]
+    texts = [" ".join("".join(random.choice(letters, random.integers(1, 6))) for _ in range(12)) for _ in range(3000)]
+    texts += ["TARİHİ. ALİ, ALİ", "a\x1cb"]
+    assert [ids.tolist() for ids in tokenizer.encode(texts)] == [tokenizer._whole(text) for text in texts]
+
+
 def test_numbers_of_all_lengths_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 5], np.uint32)
     assert (token_file.decode_numbers(*token_file.encode_numbers(numbers), len(numbers)) == numbers).all()
@@ -238,7 +249,48 @@ def test_tagger_adds_what_patterns_miss(spark):
     clean = collected(personal_data.redact(frame))
     assert clean[1].text == "call [PHONE] or [CARD] [CARD], [EMAIL] [IP]" and clean[2].text is None and clean[4].text == "plain words only"
     ids, labels = personal_data.labelled_windows(300, 77)
-    assert (personal_data.trained_tagger().decode(ids) == labels).mean() > 0.97
+    tagger = personal_data.trained_tagger()
+    assert (tagger.decode(tagger.scores(ids), np.zeros(len(ids), bool)) == labels).mean() > 0.97
+
+
+def test_tagger_decodes_stretches_as_one():
+    tagger, random = personal_data.trained_tagger(), np.random.default_rng(11)
+    scores, follows = random.normal(0, 2, (9, 4, tagger.labels)), np.array([0, 1, 1, 0, 0, 1, 1, 1, 1], bool)
+    found = tagger.decode(scores.astype(np.float32), follows)
+    for first, end in [(0, 3), (3, 4), (4, 9)]:
+        best, came = scores[first:end].reshape(-1, tagger.labels), []
+        total = best[0]
+        for emission in best[1:]:
+            ways = total[:, None] + tagger.weights["next"]
+            came.append(ways.argmax(0))
+            total = ways.max(0) + emission
+        path = [int(total.argmax())]
+        for step in reversed(came):
+            path.append(int(step[path[-1]]))
+        assert found[first:end].ravel().tolist() == path[::-1]
+
+
+def test_tagger_windows_miss_no_span(monkeypatch):
+    # Made-up numbers and reserved domains between words without any.
+    tagger, filler = personal_data.trained_tagger(), "der alte Mann, the old road. " * 9
+    found = ["523-555-1055", "x.y (at) mail.example (dot) com", "4465758382889437 4465758382889437", "10.0.0.1", "in 2024 and 1999", "$42.50"]
+    texts = [f"{filler[:n]} {piece} {filler[n:]}" for piece in found for n in (0, 30, 68, 150)]
+    some = personal_data.tagger_spans(texts, tagger)
+    monkeypatch.setattr(personal_data, "_windows", lambda text: list(range(-(-len(text) // personal_data.STRIDE))))
+    assert personal_data.tagger_spans(texts, tagger) == some and sum(map(len, some)) >= 12
+
+
+def test_personal_data_in_long_texts_takes_linear_time():
+    tagger = personal_data.trained_tagger()
+
+    def seconds(n: int) -> float:
+        text, start = "call 523-555-1055 or a@b.example " * n, time.process_time()
+        base, spans = next(personal_data.all_spans([text], tagger))
+        assert len(base) == n and len(spans) == 2 * n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 10 * seconds(4_000)
 
 
 def test_main_text_of_pages(spark):
