@@ -59,14 +59,17 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Sizes for packing: UTF-8 bytes and one end mark; equal texts form a cluster."""
+    """Sizes for packing: UTF-8 bytes and one end mark; equal texts form a cluster, empty ones none."""
     return docs.select("doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"),
-                       F.xxhash64("text").alias("cluster"))
+                       F.when(F.col("text") != "", F.xxhash64("text")).alias("cluster"))
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Place of every document in byte-level training sequences."""
-    return packing.pack_sequences(document_sizes(read_table(spark, source_dir, "documents")), SEQUENCE_BYTES)
+    """Place of every document in byte-level training sequences, near-duplicates apart."""
+    docs = read_table(spark, source_dir, "documents")
+    groups = (simhash.simhash_duplicates(docs, shingle_words=3, max_bits=2).where("fingerprint <> 0")
+              .groupBy("doc_id").agg(F.min("component_id").alias("cluster")))
+    return packing.pack_sequences(document_sizes(docs).drop("cluster").join(groups, "doc_id", "left"), SEQUENCE_BYTES)
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

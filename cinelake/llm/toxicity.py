@@ -3,8 +3,8 @@
 Texts become TF-IDF vectors. Word stems that are evidence of toxic examples have a dimension
 each, and all ordinary words share one, so a weak stem counts by how much of a text it makes
 up: one in a long text means little, several in a short one a lot. A text's nearest examples
-by exact cosine vote with their similarity, and the vote is calibrated on the examples
-themselves.
+by exact cosine, found in a block-max inverted index, vote with their similarity, and the vote
+is calibrated on the examples themselves.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from cinelake.llm.common import stored
 LETTERS = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = (4, 6, 9)    # crude stems: a word's first letters, for inflected forms
 MAX_EXAMPLES = 20_000   # labelled texts that a model is fitted on at most
-MAX_TERMS = 4_000       # stems kept at most, by evidence
 CHANCE_TERMS = 0.05     # stems expected to pass the test of evidence by chance
 
 
@@ -63,28 +62,49 @@ class Stems(dict):
 
 
 class CosineIndex:
-    """Exact cosine search over unit vectors, given as ``{term: weight}``."""
+    """Exact cosine search over unit vectors, given as ``{term: weight}``, by block maxima.
+
+    Vectors with the same heaviest term lie together in blocks of ``BLOCK``. Each term's
+    postings know their highest weight in every block, which bounds the similarity of all its
+    vectors. Blocks are read from the highest bound on, until none can hold a nearer vector.
+    """
+
+    BLOCK = 32
 
     def __init__(self, vectors: list[dict[int, float]]):
         self.vectors = vectors
+        self.order = np.array(sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=vectors[i].get, default=-1), i)), np.int64)
+        self.blocks_read = 0        # over all searches
         postings: dict[int, list[tuple[int, float]]] = {}
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                postings.setdefault(term, []).append((i, weight))
-        self.postings = {term: (np.array([i for i, _ in found]), np.array([w for _, w in found]))
-                         for term, found in postings.items()}
+        for place, i in enumerate(self.order.tolist()):
+            for term, weight in vectors[i].items():
+                postings.setdefault(term, []).append((place, weight))
+        self.postings = {}
+        for term, found in postings.items():
+            places, weights = np.array([p for p, _ in found]), np.array([w for _, w in found])
+            blocks, starts = np.unique(places // self.BLOCK, return_index=True)
+            self.postings[term] = places, weights, blocks, np.append(starts, len(places)), np.maximum.reduceat(weights, starts)
 
     def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The k most similar vectors as (similarity, number), ties to smaller numbers."""
-        scores = np.zeros(len(self.vectors))
-        for term, weight in query.items():
-            if term in self.postings:
-                numbers, weights = self.postings[term]
-                scores[numbers] += weight * weights
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        known = [(weight, *self.postings[term]) for term, weight in query.items() if term in self.postings]
+        bounds = np.zeros(-(-len(self.vectors) // self.BLOCK))
+        for weight, _, _, blocks, _, highest in known:
+            bounds[blocks] += weight * highest
+        queue = np.argsort(-bounds, kind="stable")[:np.count_nonzero(bounds)]
+        scores, least, at, size = np.zeros(len(self.vectors)), 0.0, 0, 2
+        while at < len(queue) and bounds[queue[at]] * (1 + 1e-9) >= least:
+            chosen = np.sort(queue[at:at + size])
+            for weight, places, weights, blocks, starts, _ in known:
+                for b in np.flatnonzero(np.isin(blocks, chosen, assume_unique=True)):
+                    part = slice(starts[b], starts[b + 1])
+                    scores[places[part]] += weight * weights[part]
+            self.blocks_read += len(chosen)
+            at, size = at + size, 2 * size
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
         near = np.flatnonzero((scores >= least) & (scores > 0))
-        near = near[np.argsort(-scores[near], kind="stable")][:k]
-        return list(zip(scores[near].tolist(), near.tolist()))
+        found = sorted(zip((-scores[near]).tolist(), self.order[near].tolist()))[:k]
+        return [(-score, i) for score, i in found]
 
 
 class ToxicityModel:
@@ -190,7 +210,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 15, max_examples:
                 + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (n * (1 - base)))).otherwise(0))
     kept = (found.where("a > 0").withColumn("evidence", evidence)
             .where((F.col("evidence") >= math.log(max(1, found.count()) / CHANCE_TERMS)) & (F.col("a") > n * base))
-            .orderBy(F.desc("evidence"), "stem").limit(MAX_TERMS).collect())
+            .orderBy(F.desc("evidence"), "stem").collect())     # at most the stems of max_examples texts
     terms = [r["stem"] for r in kept]
     idf = [math.log((1 + toxic + clean) / (1 + r["a"] + r["b"])) + 1 for r in kept]
 

@@ -85,7 +85,34 @@ def test_packing_keeps_all_and_respects_conflicts(spark):
 def test_best_fit_takes_the_tightest_compatible_sequence():
     items = [(7, 0, 0), (6, 1, 1), (3, 2, 0), (3, 2, 2)]
     # The first 3 conflicts with the fullest sequence and goes to the next; the second fills it.
-    assert list(packing.best_fit(items, 10, 1)) == [(0, 0), (1, 0), (1, 6), (0, 7)]
+    assert list(packing.best_fit(items, 10, [1, 1, 1])) == [(0, 0), (1, 0), (1, 6), (0, 7)]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_best_fit_matches_a_search_of_all_sequences(seed):
+    random = np.random.default_rng(seed)
+    items = sorted(((int(random.integers(1, 40)), int(random.integers(3)), None if random.random() < 0.3 else int(random.integers(9)))
+                    for _ in range(150)), key=lambda item: (-item[0], item[2] is None, item[2] or 0, item[1]))
+    limits, held, want = [2, 3, 1], [], []
+    for size, source, cluster in items:
+        fits = [(40 - sum(i[0] for i in bin), n) for n, bin in enumerate(held)
+                if sum(i[0] for i in bin) + size <= 40 and sum(i[1] == source for i in bin) < limits[source]
+                and (cluster is None or all(i[2] != cluster for i in bin))]
+        number = min(fits)[1] if fits else len(held)
+        if not fits:
+            held.append([])
+        want.append((number, sum(i[0] for i in held[number])))
+        held[number].append((size, source, cluster))
+    assert list(packing.best_fit(items, 40, limits)) == want
+
+
+@pytest.mark.parametrize("sources, longest", [(1, 9000), (20, 600), (3, 3000)])
+def test_sequences_fill_up_whatever_the_sources(sources, longest):
+    random = np.random.default_rng(13)
+    sizes = sorted(random.integers(20, longest, 4096).tolist(), reverse=True)
+    source = random.integers(0, sources, 4096).tolist()
+    places = list(packing.best_fit(zip(sizes, source, range(4096)), 32_768, packing.source_limits(sizes, source, 32_768)))
+    assert sum(sizes) >= 0.95 * 32_768 * (1 + max(number for number, _ in places))
 
 
 @pytest.mark.parametrize("paired", [64, 1])
@@ -210,14 +237,19 @@ def test_toxicity_weighs_weak_stems_by_use(spark):
     assert all((scores[i].score >= 0.7) == bool(toxic) for i, _, toxic in rows if i % 5 == 1)
 
 
-def test_cosine_search_is_exact():
+def test_cosine_search_is_exact_and_skips_blocks():
     random = np.random.default_rng(8)
-    dense = random.random((700, 12)) * (random.random((700, 12)) < 0.4) + 1e-9
+    dense = random.random((900, 30)) * (random.random((900, 30)) < 0.1) + 1e-9 * (np.arange(30) == 0)
+    dense[np.arange(600), np.arange(600) % 30] += 3
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    index = toxicity.CosineIndex([dict(enumerate(v)) for v in dense.tolist()])
-    for query in dense[:20]:
-        want = np.sort(dense @ query)[::-1][:9]
-        assert [s for s, _ in index.nearest(dict(enumerate(query.tolist())), 9)] == pytest.approx(want.tolist())
+    dense[850:] = dense[:50]        # ties
+    index = toxicity.CosineIndex([{t: w for t, w in enumerate(v) if w} for v in dense.tolist()])
+    for query in dense[:60]:
+        want = np.lexsort((np.arange(900), -np.round(dense @ query, 12)))[:9]
+        found = index.nearest({t: w for t, w in enumerate(query.tolist()) if w}, 9)
+        assert [s for s, _ in found] == pytest.approx((dense @ query)[want].tolist())
+        assert {i for s, i in found if s > found[-1][0] + 1e-9} == {i for i in want.tolist() if dense[i] @ query > found[-1][0] + 1e-9}
+    assert index.blocks_read < 0.5 * 60 * 29        # of 29 blocks a search
 
 
 def test_patterns_match_plain_regular_expressions():
