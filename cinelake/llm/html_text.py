@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,28 +26,46 @@ from cinelake.llm.common import TEXT_BATCH_ROWS
 
 # Elements whose content is never shown as text, comments, declarations, and tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
     r"|<(?:svg|annotation(?:-xml)?)\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"      # ends at once
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|annotation-xml|annotation)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(?P<unseen>script|style|title|textarea|noscript|template|iframe|svg|annotation-xml|annotation)\b.*?(?:</(?P=unseen)\s*>|(?P<open_end>\Z))"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*+)([^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+(?:[\"'][^>]*+)?)>", re.S | re.I)
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>[^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+(?:[\"'][^>]*+)?)>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr "
                    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
                    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+CONTROLS = frozenset("button select datalist optgroup option".split())      # parts of forms that show text
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes".split())   # any other tag ends the head
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 CLOSED_BY_SIBLING = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An open element: its own features, and the element around it."""
+
+    tag: str
+    names: tuple[str, ...]
+    parent: Element | None
+    score: float | None = None      # of the features of this element and all around it
+
+
 @dataclass
 class Block:
     text: str
-    around: tuple[str, ...]     # features of the elements around it, outermost first
+    around: Element | None
     linked: float               # share of the text inside links
 
+    def features(self) -> list[str]:
+        found, element = text_features(self), self.around
+        while element:
+            found += element.names
+            element = element.parent
+        return found
+
 
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
     found = [f"<{tag}>"]
@@ -58,16 +77,18 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
 def leaf_blocks(page: str) -> list[Block]:
     """Text blocks in page order, with references decoded and white space joined."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[Element] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = hidden = 0
+    control = ""        # the part of a form that the text is in
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, stack[-1][1] if stack else (), min(1.0, linked / len(text))))
+                blocks.append(Block(text, stack[-1] if stack else None, min(1.0, linked / len(text))))
             parts.clear()
         linked = 0
 
@@ -76,39 +97,54 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal hidden
         if hidden and text.strip():
             hidden = 0      # text can't stand in a head either
-        if text and not hidden:
+        if text and not hidden and not control:
             parts.append(text)
             linked += len(text) if links else 0
 
-    end = 0
-    for match in MARKUP.finditer(page):
+    end, last = 0, page.rfind(">") + 1      # no tag ends behind the last ">"
+    for match in MARKUP.finditer(page, 0, last):
         add(page[end:match.start()])
         end = match.end()
-        tag = match[3] and match[3].lower()
+        if match["open_comment"] is not None or match["open_end"] is not None:
+            end = len(page)
+        tag, closing = match["tag"] and match["tag"].lower(), match["close"]
         if not tag:
             continue
+        if control:
+            if closing and tag == control:
+                control = ""
+                continue
+            if tag in INLINE or tag in CONTROLS:
+                continue
+            control = ""        # left open: a block can't stand in it
+        elif tag in CONTROLS:
+            control = "" if closing else tag
+            add(" ")
+            continue
         if tag == "head":
-            hidden = not match[2]
+            hidden = not closing
         elif tag not in IN_HEAD:
             hidden = 0
         if tag == "a":
-            links = not match[2]
+            links = not closing
         elif tag in ("br", "mtd"):
             add(" ")
         if tag in INLINE or tag == "br":
             continue
         end_block()
-        if match[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+        if closing:
+            while opened[tag]:
+                ended = stack.pop().tag
+                opened[ended] -= 1
+                if ended == tag:
                     break
         elif tag not in VOID:
             # An open paragraph, item or cell ends where the next one starts.
-            if stack and tag in CLOSED_BY_SIBLING and CLOSED_BY_SIBLING.get(stack[-1][0]) == CLOSED_BY_SIBLING[tag]:
-                stack.pop()
-            stack.append((tag, (stack[-1][1] if stack else ()) + _names(tag, match[4])))
-    add(page[end:])
+            if stack and tag in CLOSED_BY_SIBLING and CLOSED_BY_SIBLING.get(stack[-1].tag) == CLOSED_BY_SIBLING[tag]:
+                opened[stack.pop().tag] -= 1
+            stack.append(Element(tag, _names(tag, match["attributes"]), stack[-1] if stack else None))
+            opened[tag] += 1
+    add(page[end:].partition("<!--")[0])
     end_block()
     return blocks
 
@@ -195,7 +231,7 @@ class BlockLabeller:
 
     def __init__(self, pages: list[tuple[str, list[int]]], steps: int = 200):
         blocks = [leaf_blocks(page) for page, _ in pages]
-        features = [[[*b.around, *text_features(b)] for b in page] for page in blocks]
+        features = [[b.features() for b in page] for page in blocks]
         self.number = {f: i for i, f in enumerate(sorted({f for page in features for b in page for f in b}))}
         longest = max(map(len, features))
         x = np.zeros((longest, len(pages), len(self.number)), np.float32)
@@ -207,7 +243,7 @@ class BlockLabeller:
                 np.add.at(x[b, p], [self.number[f] for f in found], 1)
                 y[b, p], known[b, p] = label, True
         self._train(x, y, known, steps)
-        self._around: dict[tuple[str, ...], float] = {}
+        self._known: dict[tuple[str, ...], float] = {}
 
     def _train(self, x: np.ndarray, y: np.ndarray, known: np.ndarray, steps: int) -> None:
         """Maximise the likelihood with a ridge penalty, by Adam on all pages at once. A
@@ -238,6 +274,22 @@ class BlockLabeller:
         self.weight = dict(zip(self.number, weights.tolist()))
         self.move = move.tolist()
 
+    def _around(self, element: Element | None) -> float:
+        """Score of all features around a block; each element is scored once."""
+        path = []
+        while element and element.score is None:
+            path.append(element)
+            element = element.parent
+        total = element.score if element else 0.0
+        for element in reversed(path):
+            own = self._known.get(element.names)
+            if own is None:
+                if len(self._known) > 100_000:
+                    self._known.clear()
+                own = self._known[element.names] = sum(self.weight.get(f, 0.0) for f in element.names)
+            total = element.score = total + own
+        return total
+
     def main_text(self, page: str) -> str:
         """The article's blocks, joined by line breaks."""
         blocks = leaf_blocks(page)
@@ -245,12 +297,7 @@ class BlockLabeller:
         came: list[tuple[int, int]] = []
         zero = one = 0.0
         for block in blocks:
-            score = self._around.get(block.around)
-            if score is None:
-                if len(self._around) > 100_000:
-                    self._around.clear()
-                score = self._around[block.around] = sum(self.weight.get(f, 0.0) for f in block.around)
-            score += sum(self.weight.get(f, 0.0) for f in text_features(block))
+            score = self._around(block.around) + sum(self.weight.get(f, 0.0) for f in text_features(block))
             if came:
                 ways = (zero + stay0, one + to0), (zero + to1, one + stay1)
                 came.append(tuple(int(b > a) for a, b in ways))

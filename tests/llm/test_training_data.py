@@ -342,6 +342,24 @@ def test_main_text_of_pages(spark):
     ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p><math /><p>Next</p>", ["So x=2 holds", "Next"]),
     ("<head><meta charset=utf-8><title>T</title>\n<p>One<p>Two", ["One", "Two"]),
     ("<head><title>T</title>One<p>Two", ["One", "Two"]),
+    ("<p>One <button type=b><b>Buy</b></button>two <select><option>A<option>B</select></p>", ["One two"]),
+    ("<p>One <option>A</p><p>Two <button>Buy<p>Three", ["One", "Two", "Three"]),
+    ("<p>One <!-- two", ["One"]),
+    ("<p>One <script>two", ["One"]),
+    ("<p>One < two <b", ["One < two <b"]),
 ])
 def test_blocks_of_short_forms(page, want):
     assert [block.text for block in html_text.leaf_blocks(page)] == want
+
+
+@pytest.mark.parametrize("part", ["<a href=x ", "<div class=a>", "</p></div>", "<div>x", "<a 'b ", "<p>x</b>"])
+def test_pages_take_linear_time(part):
+    labeller = html_text.trained_labeller()
+
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        labeller.main_text("<p>first</p>" + part * n)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 0.2 + 10 * seconds(10_000)
