@@ -6,8 +6,9 @@
 from __future__ import annotations
 
 from cinelake.plans import (audit, bronze, catalog_feed, corrections, genres, history, jumps, lists, marts, periods,
-                            profiling, quality, raw_upkeep, refresh, renumbering, repair, silver, sketches, staging)
-from cinelake.sinks import warehouse
+                            profiling, quality, raw_upkeep, refresh, renumbering, repair, silver, silver_audit,
+                            sketches, staging)
+from cinelake.sinks import warehouse, warehouse_fit
 from cinelake.streaming import jobs as streams
 from cinelake.streaming import overdue
 
@@ -79,7 +80,9 @@ JOBS = {
     "late_load_corrections": corrections.late_load_corrections,
     "repair_silver_tables": repair.repair_silver_tables,
     "publish_models": refresh.publish_models,
+    "silver_raw_audit": silver_audit.silver_raw_audit,
     "warehouse_load_prepared": warehouse.warehouse_load_prepared,
+    "warehouse_fit_check": warehouse_fit.warehouse_fit_check,
     # sketches
     "approx_distinct_titles_daily": sketches.approx_distinct_titles_daily,
     "approx_popularity_quantiles": sketches.approx_popularity_quantiles,
