@@ -82,24 +82,25 @@ class CosineIndex:
         self.postings = {}
         for term, found in postings.items():
             places, weights = np.array([p for p, _ in found]), np.array([w for _, w in found])
-            blocks, starts = np.unique(places // self.BLOCK, return_index=True)
-            self.postings[term] = places, weights, blocks, np.append(starts, len(places)), np.maximum.reduceat(weights, starts)
+            block = places // self.BLOCK
+            blocks, starts = np.unique(block, return_index=True)
+            self.postings[term] = places, weights, block, blocks, np.maximum.reduceat(weights, starts)
 
     def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The k most similar vectors as (similarity, number), ties to smaller numbers."""
         known = [(weight, *self.postings[term]) for term, weight in query.items() if term in self.postings]
         bounds = np.zeros(-(-len(self.vectors) // self.BLOCK))
-        for weight, _, _, blocks, _, highest in known:
+        for weight, _, _, _, blocks, highest in known:
             bounds[blocks] += weight * highest
         queue = np.argsort(-bounds, kind="stable")[:np.count_nonzero(bounds)]
-        scores, least, at, size = np.zeros(len(self.vectors)), 0.0, 0, 2
+        scores, least, at, size = np.zeros(len(self.vectors)), 0.0, 0, 4
         while at < len(queue) and bounds[queue[at]] * (1 + 1e-9) >= least:
-            chosen = np.sort(queue[at:at + size])
-            for weight, places, weights, blocks, starts, _ in known:
-                for b in np.flatnonzero(np.isin(blocks, chosen, assume_unique=True)):
-                    part = slice(starts[b], starts[b + 1])
-                    scores[places[part]] += weight * weights[part]
-            self.blocks_read += len(chosen)
+            chosen = np.zeros(len(bounds), bool)
+            chosen[queue[at:at + size]] = True
+            for weight, places, weights, block, _, _ in known:
+                read = chosen[block]
+                scores[places[read]] += weight * weights[read]
+            self.blocks_read += int(chosen.sum())
             at, size = at + size, 2 * size
             least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
         near = np.flatnonzero((scores >= least) & (scores > 0))
@@ -110,7 +111,8 @@ class CosineIndex:
 class ToxicityModel:
     """Labelled examples, ready to score texts. Build it with ``fit_toxicity``."""
 
-    def __init__(self, terms: list[str], idf: list[float], examples: list[tuple[int, dict[int, int], int]], k: int):
+    def __init__(self, terms: list[str], idf: list[float], examples: list[tuple[int, dict[int, int], int]], k: int,
+                 calibration: tuple[float, float] | None = None):
         self.k, self.idf, self.ordinary = k, idf, len(terms)
         self.stems = Stems(terms)
         # Examples with equal vectors become one with all their votes.
@@ -120,9 +122,10 @@ class ToxicityModel:
             group[toxic] += 1
         self.groups = list(groups.values())
         self.index = CosineIndex([self._vector(dict(key)) for key in groups])
-        self.slope, self.shift = 1.0, 0.0
+        self.slope, self.shift = calibration or (1.0, 0.0)
         self._known: dict[tuple, tuple[float, list[int]]] = {}
-        self._calibrate()
+        if not calibration:
+            self._calibrate()
 
     def _vector(self, counts: dict[int, int]) -> dict[int, float]:
         # The shared dimension is as long as the vector of n different words would be.
@@ -225,8 +228,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 15, max_examples:
     id_type = texts.schema["id"].dataType.simpleString()
     rows = texts.select("id", "toxic", "text").mapInArrow(
         count_stems, f"id {id_type}, toxic int, terms array<long>, counts array<long>").collect()
-    return {"terms": terms, "idf": idf, "k": k,
-            "examples": [(r["id"], dict(zip(r["terms"], r["counts"])), r["toxic"]) for r in rows]}
+    model = {"terms": terms, "idf": idf, "k": k,
+             "examples": [(r["id"], dict(zip(r["terms"], r["counts"])), r["toxic"]) for r in rows]}
+    fitted = ToxicityModel(**model)
+    return model | {"calibration": (float(fitted.slope), float(fitted.shift))}
 
 
 def score_toxicity(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
