@@ -83,7 +83,7 @@ def phrase_matches(index: DataFrame, places: DataFrame, anchors: DataFrame, wind
     """
     lists = index.select("term", "row", F.col("place").alias("at"))
     begun = (anchors.join(lists.withColumnRenamed("term", "first_term"), "first_term")
-             .select("item", "version", "row", (F.col("at") - F.col("first")).alias("shift"), "second", "second_term").where("shift >= 0").distinct())
+             .select("item", "version", "row", (F.col("at") - F.col("first")).alias("shift"), "second", "second_term").distinct())
     # Only the lists that are looked up take part in the joins on places.
     second = lists.join(anchors.select(F.col("second_term").alias("term")).distinct(), "term", "left_semi")
     met = (begun.withColumn("at", F.col("shift") + F.col("second"))
