@@ -5,9 +5,9 @@
 
 from __future__ import annotations
 
-from cinelake.plans import (audit, bronze, catalog_feed, corrections, genres, history, jumps, lists, marts, periods,
-                            profiling, quality, raw_upkeep, refresh, renumbering, repair, silver, silver_audit,
-                            sketches, staging)
+from cinelake.plans import (audit, bronze, catalog_feed, corrections, forecast, genres, history, jumps, lists, marts,
+                            periods, profiling, quality, raw_upkeep, refresh, renumbering, repair, silver, silver_audit,
+                            similar, sketches, staging)
 from cinelake.sinks import warehouse, warehouse_fit
 from cinelake.streaming import jobs as streams
 from cinelake.streaming import overdue
@@ -53,6 +53,8 @@ JOBS = {
     "vote_count_drops": history.vote_count_drops,
     "language_changes": history.language_changes,
     "popularity_jumps": jumps.popularity_jumps,
+    "popularity_forecast": forecast.popularity_forecast,
+    "similar_titles": similar.similar_titles,
     "renumbered_titles": renumbering.renumbered_titles,
     "daily_list_positions": lists.daily_list_positions,
     "rank_movement": lists.rank_movement,

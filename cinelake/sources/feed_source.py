@@ -71,7 +71,7 @@ def fetch_page(base_url: str, endpoint: str, language: str, page: int, api_key_e
         raise RuntimeError(f"fetching {endpoint} page {page} failed: {type(last).__name__}")
     folder = base_url[len("file://"):] if base_url.startswith("file://") else base_url
     path = f"{folder.rstrip('/')}{endpoint}/page_{page}.json"
-    with open(path, encoding="utf-8") as fh:
+    with open(path, encoding="utf-8", newline="") as fh:
         return fh.read()
 
 
