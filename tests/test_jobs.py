@@ -120,9 +120,10 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     assert "BroadcastHashJoin" in top or "BroadcastExchange" in top
 
 
-def test_hot_key_plans_combine_map_side(spark, data_root):
+def test_hot_key_plans_combine_map_side(spark, data_root, monkeypatch):
     """Dedups on keys that can be hot (a re-landed page, a promoted title, null ids)
-    must aggregate partially before their shuffle and never use a window on those keys."""
+    must aggregate partially before their shuffle and never use a window on those keys.
+    Steps that a job checkpoints count as part of its plan."""
     from cinelake.plans import audit, lists, profiling
     src = os.path.join(data_root, "sf0.01")
     current = _plan(bronze.land_raw_snapshot(spark, src))
@@ -131,9 +132,17 @@ def test_hot_key_plans_combine_map_side(spark, data_root):
     assert "partial_min" in clean and "Window" not in clean
     versions = _plan(bronze.page_versions_report(spark, src))
     assert "count(distinct" not in versions.lower()
-    for df in (profiling.pagination_drift(spark, src), lists.daily_list_positions(spark, src),
-               audit.item_quarantine(spark, src)):
-        plan = _plan(df)
+    frame, steps = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args, **kwargs):
+        steps.append(_plan(df))
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    for job in (profiling.pagination_drift, lists.daily_list_positions, audit.item_quarantine):
+        steps.clear()
+        plan = "\n".join([_plan(job(spark, src)), *steps])
         assert "Window" not in plan
         assert "partial_" in plan
 
