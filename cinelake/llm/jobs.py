@@ -139,8 +139,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    found = simhash.simhash_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

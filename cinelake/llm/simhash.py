@@ -91,14 +91,17 @@ def golay_keys(fingerprints: np.ndarray) -> np.ndarray:
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``id`` and ``fingerprint`` (long, the 64 bits as a signed number) of every row."""
+    """``id``, ``digest`` (a hash of the text) and ``fingerprint`` (long, the 64 bits as a
+    signed number) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))],
+                                             ["id", "digest", "fingerprint"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, f"id {id_type}, fingerprint long")
+    return (docs.select(F.col(id_col), F.xxhash64(text_col), F.col(text_col))
+            .mapInArrow(run, f"id {id_type}, digest long, fingerprint long"))
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -151,7 +154,7 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    found = stored(fingerprints(docs, shingle_words, id_col, text_col), "simhash_fingerprints")
+    found = stored(fingerprints(docs, shingle_words, id_col, text_col).drop("digest"), "simhash_fingerprints")
     prints = found.groupBy("fingerprint").agg(F.min("id").cast("long").alias("node"))
     prints = stored(prints, "simhash_distinct")
     edges = link_fingerprints(prints.where("node IS NOT NULL"), max_bits)
@@ -159,3 +162,35 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     classes = (prints.join(components, "node", "left")
                .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return found.join(classes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near-duplicate texts: the one with the smallest id.
+
+    Rows are judged by their own text, so a row stays if no other text is close to its own,
+    whatever its id: ids may repeat or be null (such rows stay only where no row of the group
+    has an id). Of rows that repeat both id and text, one stays. Null, empty and blank
+    texts are one group. Returns the columns of ``docs``.
+    """
+    found = stored(fingerprints(docs, shingle_words, id_col, text_col), "simhash_rows")
+    prints = found.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    components = connected_components(link_fingerprints(stored(prints, "simhash_distinct"), max_bits))
+    rows = (found.groupBy("id", "digest", "fingerprint").agg(F.count("*").alias("copies"))
+            .select("fingerprint", F.struct(F.col("id").isNull().alias("no_id"), "id", "digest", "copies").alias("row")))
+    # Copies share a fingerprint, so each fingerprint's first row is found before the join.
+    first = (rows.groupBy("fingerprint").agg(F.min("row").alias("row"))
+             .join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+             .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("row").alias("row")))
+    first = stored(first.select("row.*"), "simhash_first")
+
+    def kept(which: DataFrame) -> DataFrame:
+        same = docs[id_col].eqNullSafe(which["id"]) & (F.xxhash64(docs[text_col]) == which["digest"])
+        return docs.join(which, same, "left_semi")
+
+    single, repeated = kept(first.where("copies = 1")), first.where("copies > 1")
+    if repeated.isEmpty():
+        return single
+    digest = F.xxhash64(text_col)
+    once = kept(repeated).withColumn("__digest", digest).dropDuplicates([id_col, "__digest"]).drop("__digest")
+    return single.unionByName(once)

@@ -140,6 +140,17 @@ def test_simhash_of_odd_texts(docs, spark):
     assert simhash.fingerprint("ab cd " * 9, 3) == simhash.fingerprint("ab cd " * 9, 3)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    own, other, third = ("alpha beta gamma delta", "one two three four five", "red green blue white black")
+    rows = [(5, own), (5, other), (3, other), (3, other), (7, third), (7, third), (None, third), (None, "only without id here"),
+            (None, None), (9, ""), (8, " "), (4, other.upper())]
+    docs = spark.createDataFrame([(i, text, "x", n) for n, (i, text) in enumerate(rows)], "doc_id long, text string, digest string, copies int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "only without id here"), (3, other), (5, own), (7, third), (8, " ")]
+    assert not simhash.drop_near_duplicates(docs.limit(0)).collect()
+
+
 def test_token_files_round_trip(docs, scratch_dir):
     from tokenizers import Tokenizer
 
