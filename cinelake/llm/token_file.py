@@ -19,10 +19,11 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,6 +67,30 @@ class Growing:
         self.size = end
 
 
+class Sequences:
+    """Ids of many short texts: added at the end, taken by position."""
+
+    def __init__(self):
+        self.ids, self.starts, self.lengths = Growing(np.uint32), Growing(np.int32), Growing(np.int32)
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.starts.extend(self.ids.size + np.cumsum(lengths) - lengths)
+        self.lengths.extend(lengths)
+        self.ids.extend(ids)
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts at ``at``, one after another, and how many each has."""
+        n = self.lengths.held[at]
+        ids = np.repeat(self.starts.held[at] - (np.cumsum(n, dtype=np.int32) - n), n)
+        ids += np.arange(len(ids), dtype=np.int32)
+        return self.ids.held[ids], n
+
+
+def strings(column: pa.Array) -> list[str]:
+    """The column's strings, several times faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file, each distinct word once.
 
@@ -95,11 +120,10 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.words: dict[str, int] = {}             # position in cores and tails
-        self.parts: dict[str, int] = {"": 0}        # position in starts and lengths
-        self.cores, self.tails = Growing(np.int32), Growing(np.int32)
-        self.ids, self.starts, self.lengths = Growing(np.uint32), Growing(np.int32), Growing(np.int32)
-        self._add_ids(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        self.words: dict[str, int] = {}             # positions in word_ids
+        self.parts: dict[str, int] = {"": 0}        # positions in part_ids
+        self.word_ids, self.part_ids = Sequences(), Sequences()
+        self.part_ids.add(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
     def _whole(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
@@ -110,64 +134,58 @@ class WordTokenizer:
         one, is a letter and a mark, which punctuation behind it joins."""
         return text.isalpha() and (text.isascii() or unicodedata.normalize("NFC", text).lower().isalpha())
 
-    def _add_ids(self, ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.starts.extend(self.ids.size + np.cumsum(lengths) - lengths)
-        self.lengths.extend(lengths)
-        self.ids.extend(ids)
-
-    def _learn_parts(self, new: list[str]) -> None:
-        """Encode parts. Those of letters end in exactly one word-end token each, so they are
-        encoded as one text and cut apart there."""
-        plain = [part for part in new if self._is_letters(part)]
+    def _learn_parts(self, plain: list[str], rest: list[str]) -> None:
+        """Encode parts. The ``plain`` ones are letters only and end in exactly one word-end token
+        each, so they are encoded as one text and cut apart there."""
         ids = np.array(self.library.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.is_end[ids]) + 1
         if len(ends) == len(plain) and (not plain or ends[-1] == len(ids)):
-            self._add_ids(ids, np.diff(ends, prepend=0))
+            self.part_ids.add(ids, np.diff(ends, prepend=0))
         else:
-            plain = []
-        known = set(plain)
-        rest = [part for part in new if part not in known]
+            plain, rest = [], plain + rest
         found = [encoding.ids for encoding in self.library.encode_batch_fast(rest, add_special_tokens=False)]
-        self._add_ids(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int32, len(found)))
-        self.parts.update(zip(plain + rest, range(len(self.parts), len(self.parts) + len(new))))
-
-    def _learn(self, new: set[str]) -> None:
-        cores, tails = [], []
-        for word in new:
-            core = word if word.isalpha() else word.rstrip(".,!?")
-            if not self._is_letters(core):
-                core = word
-            tails.append(word[len(core):])
-            cores.append(core.lower() if core.isascii() else core)
-        unknown = set(cores).union(tails).difference(self.parts)
-        if unknown:
-            self._learn_parts(list(unknown))
-        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-        self.cores.extend(np.fromiter(map(self.parts.__getitem__, cores), np.int32, len(new)))
-        self.tails.extend(np.fromiter(map(self.parts.__getitem__, tails), np.int32, len(new)))
+        self.part_ids.add(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int32, len(found)))
+        self.parts.update(zip(plain + rest, range(len(self.parts), len(self.parts) + len(plain) + len(rest))))
+
+    def _learn(self, new: pa.Array) -> np.ndarray:
+        """Split distinct new words into cores and tails, and encode those not seen before.
+        Returns the words' positions."""
+        trimmed = pc.utf8_rtrim(new, ".,!?")
+        letters = pc.ascii_is_alpha(trimmed).to_numpy(zero_copy_only=False).copy()
+        other = np.flatnonzero(~letters & pc.utf8_is_alpha(trimmed).to_numpy(zero_copy_only=False))
+        letters[other] = [self._is_letters(core) for core in strings(trimmed.take(pa.array(other)))]
+        cores = strings(pc.if_else(pa.array(letters), pc.ascii_lower(trimmed), new))
+        tails = [""] * len(new)
+        cut = np.flatnonzero(letters & (pc.binary_length(trimmed).to_numpy() < pc.binary_length(new).to_numpy()))
+        for i, word in zip(cut.tolist(), strings(new.take(pa.array(cut)))):
+            tails[i] = word[len(cores[i]):]
+        plain = set(compress(cores, letters)).difference(self.parts)
+        rest = set(compress(cores, ~letters)).union(tails).difference(self.parts)
+        if plain or rest:
+            self._learn_parts(list(plain), list(rest))
+        both = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(zip(cores, tails))), np.int32, 2 * len(new))
+        ids, lengths = self.part_ids.take(both)
+        self.word_ids.add(ids, lengths.reshape(-1, 2).sum(1))
+        at = np.arange(len(self.words), len(self.words) + len(new), dtype=np.int32)
+        self.words.update(zip(strings(new), at.tolist()))
+        return at
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.array(self._whole(text), np.uint32) for text in texts]
         if len(self.words) > CACHED_WORDS:
             self._forget()
-        split = [None if self.CONTROLS.search(text) else text.split() for text in texts]
-        new = set().union(*(words for words in split if words)).difference(self.words)
-        if new:
-            self._learn(new)
-        out = []
-        for text, words in zip(texts, split):
-            if words is None:
-                out.append(np.array(self._whole(text), np.uint32))
-                continue
-            at = np.fromiter(map(self.words.__getitem__, words), np.int32, len(words))
-            parts = np.stack([self.cores.held[at], self.tails.held[at]], 1).ravel()
-            parts = parts[parts > 0]
-            n = self.lengths.held[parts]
-            at = np.repeat(self.starts.held[parts] - (np.cumsum(n, dtype=np.int32) - n), n)
-            at += np.arange(len(at), dtype=np.int32)
-            out.append(self.ids.held[at])
-        return out
+        whole = [bool(self.CONTROLS.search(text)) for text in texts]
+        split = pc.utf8_split_whitespace(pa.array(["" if odd else text for text, odd in zip(texts, whole)], pa.string()))
+        coded = split.flatten().dictionary_encode()
+        distinct = strings(coded.dictionary)
+        found = np.fromiter(map(self.words.get, distinct, repeat(-1)), np.int32, len(distinct))
+        new = found < 0
+        if new.any():
+            found[new] = self._learn(coded.dictionary.filter(pa.array(new)))
+        words, bounds = coded.indices.to_numpy(), split.offsets.to_numpy()
+        return [np.array(self._whole(text), np.uint32) if odd else self.word_ids.take(found[words[start:end]])[0]
+                for text, odd, start, end in zip(texts, whole, bounds, bounds[1:])]
 
 
 @lru_cache(2)
