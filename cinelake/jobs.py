@@ -5,10 +5,10 @@
 
 from __future__ import annotations
 
-from cinelake.plans import (audit, bronze, catalog_feed, corrections, forecast, genres, history, jumps, lists, marts,
+from cinelake.plans import (audit, bronze, catalog_feed, corrections, dependencies, forecast, genres, history, jumps, lists, marts,
                             periods, profiling, quality, raw_upkeep, refresh, renumbering, repair, silver, silver_audit,
                             similar, sketches, staging)
-from cinelake.sinks import warehouse, warehouse_fit
+from cinelake.sinks import clustering, warehouse, warehouse_fit
 from cinelake.streaming import jobs as streams
 from cinelake.streaming import overdue
 
@@ -85,6 +85,8 @@ JOBS = {
     "silver_raw_audit": silver_audit.silver_raw_audit,
     "warehouse_load_prepared": warehouse.warehouse_load_prepared,
     "warehouse_fit_check": warehouse_fit.warehouse_fit_check,
+    "silver_column_dependencies": dependencies.silver_column_dependencies,
+    "silver_layout_report": clustering.silver_layout_report,
     # sketches
     "approx_distinct_titles_daily": sketches.approx_distinct_titles_daily,
     "approx_popularity_quantiles": sketches.approx_popularity_quantiles,
@@ -100,6 +102,7 @@ JOBS = {
 WRITERS = {
     "fetch_and_refresh": refresh.fetch_and_refresh,
     "load_silver": silver.load_silver,
+    "cluster_silver": clustering.cluster_silver,
     "publish_staging": staging.publish_staging,
     "publish_marts": marts.publish_marts,
     "merge_title_history": history.merge_title_history,
