@@ -27,13 +27,13 @@ def tokenizer_file(name: str) -> str:
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Personal data per document: counts by kind, a digest of the pattern spans, all spans."""
+    """Personal data per document: counts by kind and a digest of the pattern spans, and all spans."""
     def joined(spans: str) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
     found = personal_data.find_personal_data(read_table(spark, source_dir, "documents"))
-    kinds = F.transform("spans", lambda s: s["kind"])
-    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 

@@ -5,6 +5,7 @@ All rows are made up here; they include nulls, empty and long texts, ties and co
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import time
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.llm import (common, embedding_duplicates, html_text, mixing, packing, personal_data, simhash,
+from cinelake.llm import (common, embedding_duplicates, html_text, jobs, mixing, packing, personal_data, simhash,
                           token_counts, token_file, topk, toxicity)
 
 WORDS = "der die das and the of que para con alpha beta gamma delta omega".split()
@@ -296,6 +297,16 @@ def test_tagger_adds_what_patterns_miss(spark):
     assert (tagger.decode(tagger.scores(ids), np.zeros(len(ids), bool)) == labels).mean() > 0.97
 
 
+def test_personal_data_counts_are_those_of_the_patterns(spark, scratch_dir):
+    # Made-up numbers and reserved domains.
+    text = "call (523) 555-1055 or 4465758382889437 4465758382889437, x.y@mail.example.com 10.0.0.1"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = collected(jobs.personal_data_spans(spark, scratch_dir))
+    assert [tuple(rows[i][1:5]) for i in (1, 2)] == [(1, 1, 0, 0), (0, 0, 0, 0)]
+    assert rows[1].base_sha256 == hashlib.sha256(b"email:58:78,ip:79:87").hexdigest()
+    assert rows[1].spans.count("card:") == 2 and rows[1].spans.count("phone:") == 1
+
+
 def test_tagger_decodes_stretches_as_one():
     tagger, random = personal_data.trained_tagger(), np.random.default_rng(11)
     scores, follows = random.normal(0, 2, (9, 4, tagger.labels)), np.array([0, 1, 1, 0, 0, 1, 1, 1, 1], bool)
