@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.text_dates import utc_date
 from cinelake.plans.history import CATALOG_SQL
-from cinelake.plans.silver import (backfill_catalog, catalog_pages, content_type, item_priority,
+from cinelake.plans.silver import (ITEM_FIELDS, catalog_pages, content_type, finish_catalog, item_priority,
                                    valid_rows, write_backfill)
+from cinelake.schemas import ENTITY_CONTENT_TYPE, LIST_PRIORITY
 from cinelake.sources import pages as P
 from cinelake.sources.pages import CLEAN_ITEMS_SQL, LIST_PRIORITY_SQL
 from cinelake.sources.tables import read_feed_pages
@@ -36,21 +37,54 @@ def silver_provenance(spark: SparkSession, source_dir: str) -> DataFrame:
     return provenance(read_feed_pages(spark, source_dir))
 
 
+def _shown_pages(pages: DataFrame) -> DataFrame:
+    """Page versions that were current when the daily job had run (``loaded``), or are ``now``,
+    on the dates and for the entities with a late version."""
+    in_time = F.coalesce(utc_date(F.col("fetched_at")) <= F.col("snapshot_date"), F.lit(False))
+
+    def landed(name: str, among: Column) -> Column:
+        return F.bool_or((F.col("list_name") == name) & among)
+
+    every = F.lit(True)
+    days = (pages.groupBy("snapshot_date", "entity")
+            .agg(F.bool_or(~in_time).alias("_late"), (landed("popular", every) & landed("top_rated", every)).alias("_complete"),
+                 (landed("popular", in_time) & landed("top_rated", in_time)).alias("_loaded"))
+            .where("_late AND _complete").select("snapshot_date", "entity", "_loaded"))
+    known = pages.where(F.col("entity").isin(*ENTITY_CONTENT_TYPE) & F.col("list_name").isin(*LIST_PRIORITY))
+    version = F.struct("fetched_at", "version_id", "snapshot_date", "entity", "list_name", "page", "payload", "_loaded")
+    # A version is in one of the two aggregates, so its text is shuffled once.
+    newest = (known.join(F.broadcast(days), ["snapshot_date", "entity"])       # a row per date and entity
+              .groupBy("file_path").agg(F.max(F.when(in_time, version)).alias("before"), F.max(F.when(~in_time, version)).alias("after")))
+    replaced = F.coalesce(F.col("after") > F.col("before"), F.lit(False))
+    shown = F.explode(F.array(
+        F.struct(F.col("before").alias("v"), F.col("before._loaded").alias("loaded"), (~replaced).alias("now")),
+        F.struct(F.col("after").alias("v"), F.lit(False).alias("loaded"), (F.col("before").isNull() | replaced).alias("now"))))
+    return newest.select(shown.alias("s")).where("s.v IS NOT NULL AND (s.loaded OR s.now)").select("s.v.*", "s.loaded", "s.now")
+
+
 def late_corrections(pages: DataFrame) -> DataFrame:
     """Clean rows that pages landed after their snapshot day add, change or remove.
 
     Compares the rows built from versions landed in time with those built from all. Only
-    dates and entities with a late version can differ, so only their pages are parsed.
+    dates and entities with a late version can differ, so only their pages are parsed. Most
+    pages and items belong to both states; each is shuffled once, not once per state.
     """
-    late = utc_date(F.col("fetched_at")) > F.col("snapshot_date")
-    touched = pages.where(late).select("snapshot_date", "entity").distinct()
-    pages = pages.join(touched, ["snapshot_date", "entity"], "left_semi")
-
-    def state(versions: DataFrame, name: str) -> DataFrame:
-        rows = backfill_catalog(versions).withColumnRenamed("id", "content_id")
-        return rows.select(*KEYS, F.struct(*VALUES).alias(name))
-
-    both = state(pages.where(~late), "loaded").join(state(pages, "now"), KEYS, "full")
+    items = P.typed_items(P.page_items(_shown_pages(pages), keep=("snapshot_date", "entity", "list_name", "page", "loaded", "now")),
+                          id_bits=32, columns=ITEM_FIELDS)
+    pick = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(item_priority())],
+                    F.struct(*[c for c in ITEM_FIELDS if c != "id"]).alias("item"))
+    first = items.groupBy("snapshot_date", "entity", "id").agg(
+        F.min(F.when(F.col("loaded") & F.col("now"), pick)).alias("_both"),
+        F.min(F.when(F.col("loaded") & ~F.col("now"), pick)).alias("_loaded"),
+        F.min(F.when(~F.col("loaded") & F.col("now"), pick)).alias("_now"))
+    kept = first.select("snapshot_date", "entity", "id", F.least("_both", "_loaded")["item"].alias("loaded"),
+                        F.least("_both", "_now")["item"].alias("now")).where("NOT loaded <=> now")
+    states = kept.select("snapshot_date", "entity", "id", F.explode(F.array(
+        F.struct(F.lit(False).alias("is_now"), F.col("loaded").alias("item")),
+        F.struct(F.lit(True).alias("is_now"), F.col("now").alias("item")))).alias("state"))
+    rows = finish_catalog(states.select("snapshot_date", "entity", "id", "state.is_now", "state.item.*"), "is_now")
+    both = rows.withColumnRenamed("id", "content_id").groupBy(*KEYS).agg(
+        F.max(F.when(~F.col("is_now"), F.struct(*VALUES))).alias("loaded"), F.max(F.when(F.col("is_now"), F.struct(*VALUES))).alias("now"))
     change = (F.when(F.col("loaded").isNull(), "added").when(F.col("now").isNull(), "removed")
               .when(~F.col("loaded").eqNullSafe(F.col("now")), "changed"))
     return (both.withColumn("change", change).where("change IS NOT NULL")

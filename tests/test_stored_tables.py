@@ -38,6 +38,12 @@ def test_corrections_turn_loaded_rows_into_current_ones(spark, data_root):
         assert not rows.exceptAll(now).count() and not now.exceptAll(rows).count()
 
 
+def test_corrections_shuffle_page_texts_once(spark, data_root):
+    found = corrections.late_corrections(read_feed_pages(spark, os.path.join(data_root, "odd")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(file_path") == 1 and "SortMergeJoin" not in plan
+
+
 def test_import_keeps_bodies_as_they_are(spark, scratch_dir):
     # Made-up bodies: Windows line breaks, a broken one, an empty one.
     bodies = {1: '{\r\n "results": [{"id": 1}, {}]\r\n}\n', 2: '{"results": [', 3: "", 4: ' {"page": 4, "title": "été"} '}
