@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.dedup import last_per_key
 from cinelake.plans.history import CATALOG_VALUES, KEY, upsert_catalog
 from cinelake.session import ensure_checkpoint_dir
-from cinelake.sinks.versioned import VersionedTable
+from cinelake.sinks.versioned import Listing, VersionedTable
 
 VALUES_SCHEMA = ("title string, original_title string, overview string, release_date date, vote_average double, "
                  "vote_count int, popularity double, original_language string")
@@ -32,11 +32,14 @@ def catalog_changes(catalog: DataFrame, before: DataFrame, after: DataFrame, dat
     other days, and is read for few titles.
     """
     days = list(days)
-    old = before.select("snapshot_date", *KEY, F.struct(*CATALOG_VALUES).alias("was"))
-    new = after.select("snapshot_date", *KEY, F.struct(*CATALOG_VALUES).alias("is"))
-    changed = old.join(new, ["snapshot_date", *KEY], "full").where(~F.col("was").eqNullSafe(F.col("is")))
-    here = (changed.select(KEY).distinct().join(new, KEY, "left").groupBy(KEY)
-            .agg(F.min("snapshot_date").alias("first_here"), F.max(F.struct("snapshot_date", "is")).alias("last_here"), F.count("snapshot_date").alias("n_here")))
+    # Rows are compared by digest, which is much shorter to shuffle than their texts.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*CATALOG_VALUES)), 256))
+    old = before.select("snapshot_date", *KEY, digest.alias("was"))
+    new = after.select("snapshot_date", *KEY, digest.alias("is"))
+    changed = old.join(new, ["snapshot_date", *KEY], "full").where(~F.col("was").eqNullSafe(F.col("is"))).select(KEY).distinct()
+    here = changed.join(after.groupBy(KEY).agg(
+        F.min("snapshot_date").alias("first_here"), F.max(F.struct("snapshot_date", F.struct(*CATALOG_VALUES).alias("is"))).alias("last_here"),
+        F.count("*").alias("n_here")), KEY, "left")
     gone = old.groupBy(KEY).agg(F.count("*").alias("n_gone"))
     rows = here.join(gone, KEY, "left").join(catalog, KEY, "left")
     first, last = F.col("first_here"), F.col("last_here.snapshot_date")
@@ -50,7 +53,7 @@ def catalog_changes(catalog: DataFrame, before: DataFrame, after: DataFrame, dat
     merged = rows.where("known").select(
         *KEY, *[F.when(newer, F.col(f"last_here.is.{c}")).otherwise(F.col(c)).alias(c) for c in CATALOG_VALUES],
         F.least(first, "first_seen").alias("first_seen"), F.greatest(last, "last_seen").alias("last_seen"),
-        (F.coalesce("n_snapshots", F.lit(0)) - F.coalesce("n_gone", F.lit(0)) + F.col("n_here")).alias("n_snapshots"))
+        (F.coalesce("n_snapshots", F.lit(0)) - F.coalesce("n_gone", F.lit(0)) + F.coalesce("n_here", F.lit(0))).alias("n_snapshots"))
     unknown = rows.where("NOT known").select(KEY)
     history = dated.unionByName(after.select(dated.columns)).join(unknown, KEY, "left_semi")
     again = unknown.join(upsert_catalog(history), KEY, "left").withColumn("n_snapshots", F.coalesce("n_snapshots", F.lit(0)))
@@ -76,14 +79,19 @@ class CatalogStore:
     def merge(self, rows: DataFrame, days: Iterable, source: str, batch: int) -> None:
         """Replace the dated rows of ``days`` by ``rows`` and update the catalogue to match."""
         days, listing = list(days), self.dated.listing()
-        rows = rows.select("snapshot_date", *KEY, *CATALOG_VALUES)
+        if self.dated.applied(source, batch):
+            return
+        # Stored first, because the rows are read several times.
+        new = self.dated.stage(rows)
+        rows = self.dated.read(listing=Listing(parts=tuple(new)))
+        others = {value for value, _ in listing.parts} - set(map(str, days))
         if not self.catalog.applied(source, batch):
-            others = {value for value, _ in listing.parts} - set(map(str, days))
             changes = catalog_changes(self.read(), self.dated.read(days, listing), rows, self.dated.read(others, listing), days)
             before = self.catalog.listing()
             staged = self.catalog.stage(changes.withColumn("batch", F.lit(before.number + 1).cast("long")))
             self.catalog.publish(before, [*before.parts, *staged], source, batch)
-        self.dated.replace(rows, days, source, batch)
+        kept = [part for part in listing.parts if part[0] in others]
+        self.dated.publish(listing, [*kept, *new], source, batch)
         before = self.catalog.listing()
         if len(before.parts) > self.most_batches:
             self.catalog.publish(before, self.catalog.stage(self.read().withColumn("batch", F.lit(before.number + 1).cast("long"))))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import json_values as J
 from cinelake.schemas import ITEM_KEYS, ITEM_KINDS, LIST_PRIORITY
+from cinelake.session import ensure_checkpoint_dir
 
 PAGE_META = ["snapshot_date", "entity", "list_name", "page", "fetched_at", "version_id"]
 
@@ -53,6 +54,21 @@ def current_versions(pages: DataFrame, columns: Sequence[str] | None = None) ->
             .select("file_path", *[F.col(f"_v.{c}").alias(c) for c in out]))
 
 
+def without_superseded(pages: DataFrame, most: int = 250_000) -> DataFrame:
+    """``pages`` without superseded versions; copies of a current version stay.
+
+    Only pages with several versions need a look, so their current versions are sent to all
+    tasks if there are at most ``most``, and page texts are not shuffled.
+    """
+    version = F.struct("fetched_at", "version_id")
+    ensure_checkpoint_dir(pages.sparkSession)
+    contested = (pages.groupBy("file_path").agg(F.max(version).alias("_newest"), F.min(version).alias("_oldest"))
+                 .where("_newest <> _oldest").select("file_path", "_newest").checkpoint())
+    few = contested.count() <= most
+    return (pages.join(F.broadcast(contested) if few else contested, "file_path", "left")
+            .where(F.col("_newest").isNull() | (version == F.col("_newest"))).select(pages.columns))
+
+
 def current_facts(pages: DataFrame, **facts: Column) -> DataFrame:
     """Current page versions with facts drawn from their payload instead of the payload.
 

@@ -75,9 +75,9 @@ def current_pages(pages: DataFrame) -> DataFrame:
 
 
 def land_batch(layer: VersionedTable, batch: DataFrame, source: str, batch_id: int) -> None:
-    """Append a batch's page versions. The current version is chosen on reading; superseded
-    ones leave a date's files when enough batches have added to it."""
-    layer.append(current_pages(batch), source, batch_id)
+    """Append a batch's page versions as they came. The current version is chosen on reading;
+    superseded ones leave a date's files when enough batches have added to it."""
+    layer.append(batch, source, batch_id)
     layer.compact(current_pages, MOST_PARTS)
 
 
@@ -121,7 +121,7 @@ def clean_catalog(spark: SparkSession, source_dir: str, base: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
         land_batch(layer, batch, checkpoint, batch_id)
-        rows = backfill_catalog(current_pages(layer.read(days)), current=True).withColumnRenamed("id", "content_id")
+        rows = backfill_catalog(P.without_superseded(layer.read(days)), current=True).withColumnRenamed("id", "content_id")
         store.merge(rows, days, checkpoint, batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(apply), checkpoint)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.plans import bronze, history
-from cinelake.plans.catalog_store import CatalogStore
+from cinelake.plans.catalog_store import DATED_SCHEMA, CatalogStore
+from cinelake.sources import pages as P
 from cinelake.sinks.versioned import VersionedTable
 from cinelake.streaming import jobs as streams
 from fixtures import FEED_PAGES_SCHEMA, RUN_DATE, item, page_payload, page_row, write_tables
@@ -87,6 +88,28 @@ def test_clean_catalog_restarts_after_a_stop(spark, scratch_dir, monkeypatch, st
     assert done[0] > stop_at
 
 
+def test_catalog_store_computes_a_batch_once(spark, scratch_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        computed.add(1)
+        return RUN_DATE, "movie", i, f"Title {i}", None, "made up", None, 8.0, 50, 1.0, "en"
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(50), 2).map(counted), DATED_SCHEMA)
+    store = CatalogStore(spark, scratch_dir)
+    store.merge(rows, [RUN_DATE], "test", 0)
+    assert store.read().count() == 50 and computed.value == 50
+
+
+def test_superseded_versions_leave_without_shuffling_texts(spark, data_root):
+    pages = spark.read.parquet(os.path.join(data_root, "odd", "feed_pages.parquet"))
+    want = _rows(P.current_versions(pages).select("file_path", "version_id", "payload"))
+    for most in (0, 250_000):
+        found = P.without_superseded(pages, most)
+        assert _rows(found.select("file_path", "version_id", "payload").distinct()) == want
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_counts_and_alerts_over_batches(spark, data_root, scratch_dir):
     src = _split_source(spark, data_root, f"{scratch_dir}/src", parts=3)
     streams.ingestion_counts(spark, src, f"{scratch_dir}/counts", max_files_per_trigger=1)
