@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cinelake.plans import corrections, repair
 from cinelake.plans.quality import silver_tests
 from cinelake.plans.silver import backfill_catalog
+from cinelake.sources import page_files
 from cinelake.sources.page_files import import_page_files
 from cinelake.sources.tables import read_feed_pages, read_silver
 
@@ -44,6 +45,17 @@ def test_corrections_shuffle_page_texts_once(spark, data_root):
     assert plan.count("Exchange hashpartitioning(file_path") == 1 and "SortMergeJoin" not in plan
 
 
+def test_search_for_empty_files_is_spread(spark, scratch_dir, monkeypatch):
+    folder = f"{scratch_dir}/raw/movies/popular/2026-01-06"
+    os.makedirs(folder)
+    for page in range(12):
+        with open(f"{folder}/page_{page}.json", "w") as file:
+            file.write("{}" * 500 if page else "")
+    monkeypatch.setattr(page_files, "EMPTY_SEARCH_BYTES", 1000)
+    found = page_files.read_empty_files(spark, scratch_dir)
+    assert [row.page for row in found.collect()] == [0] and found.rdd.getNumPartitions() >= 10
+
+
 def test_import_keeps_bodies_as_they_are(spark, scratch_dir):
     # Made-up bodies: Windows line breaks, a broken one, an empty one.
     bodies = {1: '{\r\n "results": [{"id": 1}, {}]\r\n}\n', 2: '{"results": [', 3: "", 4: ' {"page": 4, "title": "été"} '}
