@@ -101,8 +101,10 @@ def test_catalog_store_computes_a_batch_once(spark, scratch_dir):
     assert store.read().count() == 50 and computed.value == 50
 
 
-def test_superseded_versions_leave_without_shuffling_texts(spark, data_root):
-    pages = spark.read.parquet(os.path.join(data_root, "odd", "feed_pages.parquet"))
+def test_superseded_versions_leave_without_shuffling_texts(spark):
+    rows = [page_row("movies", name, f'{{"made up": "{name} {version}"}}', version=version, fetched=dt.datetime.combine(RUN_DATE, dt.time(hour)))
+            for name, version, hour in [("popular", "v1", 6), ("popular", "v3", 7), ("popular", "v2", 7), ("top_rated", "v1", 6), ("top_rated", "v1", 6)]]
+    pages = spark.createDataFrame(rows, FEED_PAGES_SCHEMA)
     want = _rows(P.current_versions(pages).select("file_path", "version_id", "payload"))
     for most in (0, 250_000):
         found = P.without_superseded(pages, most)
