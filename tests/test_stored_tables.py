@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from cinelake.plans.silver import backfill_catalog
 from cinelake.sources import page_files
 from cinelake.sources.page_files import import_page_files
 from cinelake.sources.tables import read_feed_pages, read_silver
+from fixtures import FEED_PAGES_SCHEMA, RUN_DATE, item, page_payload, page_row
 
 
 def test_repaired_tables_pass_and_account_for_every_row(spark, data_root, scratch_dir):
@@ -39,10 +41,17 @@ def test_corrections_turn_loaded_rows_into_current_ones(spark, data_root):
         assert not rows.exceptAll(now).count() and not now.exceptAll(rows).count()
 
 
-def test_corrections_shuffle_page_texts_once(spark, data_root):
-    found = corrections.late_corrections(read_feed_pages(spark, os.path.join(data_root, "odd")))
+def test_corrections_shuffle_page_texts_once(spark):
+    def page(name, ids, version="v1", days_late=0):
+        body = page_payload([item("movies", (i, f"Title {i}", "2020-01-05", 8.0, 50, 1.0, "en")) for i in ids])
+        fetched = dt.datetime.combine(RUN_DATE + dt.timedelta(days=days_late), dt.time(6))
+        return page_row("movies", name, body, version=version, fetched=fetched)
+
+    rows = [page("popular", [1, 2]), page("popular", [2, 3], "v2", days_late=1), page("top_rated", [4])]
+    found = corrections.late_corrections(spark.createDataFrame(rows, FEED_PAGES_SCHEMA))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(file_path") == 1 and "SortMergeJoin" not in plan
+    assert {(row.content_id, row.change) for row in found.collect()} == {(1, "removed"), (3, "added")}
 
 
 def test_search_for_empty_files_is_spread(spark, scratch_dir, monkeypatch):
